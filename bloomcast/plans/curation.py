@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bloomcast import config as C
 from bloomcast.operators import fills, imputation, monthly, records, thermal, weather
+from bloomcast.runtime import cut_lineage
 from bloomcast.sources.ingest import clean_lab_results
 
 
@@ -32,9 +33,16 @@ def dated_records(clean: DataFrame) -> DataFrame:
     return monthly.fill_level(monthly.from_cutoff(records.record_rows(clean)))
 
 
-def monthly_records(clean: DataFrame) -> DataFrame:
-    """The representative record of each network, site and month, with its values."""
+def monthly_records(clean: DataFrame, materialize: bool = True) -> DataFrame:
+    """The representative record of each network, site and month, with its values.
+
+    The dated record table feeds the level fill, the day counts, the missing shares and
+    the final semi-join; it is materialised once (record grain, far smaller than the long
+    lab table) so those branches read it instead of re-aggregating the lab rows.
+    """
     dated = dated_records(clean)
+    if materialize:
+        dated = cut_lineage(dated)
     chosen = monthly.monthly_representative(dated).select("record_id")
     return dated.join(chosen, "record_id", "left_semi")
 
@@ -58,8 +66,9 @@ def pre_imputation_rows(src: Sources) -> DataFrame:
     rows = with_weather(rows, src)
     rows = fills.with_calendar(rows)
     rows = fills.fill_water_temperature(rows).drop("water_temp_filled")
-    rows = fills.has_biology(rows)
-    return fills.fill_air_temperature(rows)
+    # Monthly grain: materialised before the air fill, whose grouped means join back.
+    rows = cut_lineage(fills.has_biology(rows))
+    return cut_lineage(fills.fill_air_temperature(rows))
 
 
 def finish(chain: DataFrame) -> DataFrame:

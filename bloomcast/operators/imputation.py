@@ -66,24 +66,24 @@ def with_nitrate_ug(rows: DataFrame) -> DataFrame:
 
 
 def _median_step(rows: DataFrame, variable: str) -> DataFrame:
-    """Fill ``variable`` with its group median; add ``<variable>_method`` and the group's
-    ``<variable>_n``, ``_median`` and ``_mae`` over complete rows."""
+    """Fill ``variable`` with its group median; add ``<variable>_method``, the row's
+    ``<variable>_complete`` flag and the group's ``<variable>_n``, ``_median`` and ``_mae``
+    over complete rows."""
     w = Window.partitionBy(*GROUP_KEYS)
     target = F.col(variable)
     sited = F.col("site").isNotNull()
     preds = predictors_present(variable)
     complete = sited & target.isNotNull() & preds
-    done = rows.withColumn(f"_{variable}_complete", complete)
-    value = F.when(F.col(f"_{variable}_complete"), target)
+    done = rows.withColumn(f"{variable}_complete", complete)
+    value = F.when(F.col(f"{variable}_complete"), target)
     done = done.withColumn(f"{variable}_n", F.count(value).over(w)) \
         .withColumn(f"{variable}_median", F.median(value).over(w))
-    err = F.when(F.col(f"_{variable}_complete"), F.abs(target - F.col(f"{variable}_median")))
+    err = F.when(F.col(f"{variable}_complete"), F.abs(target - F.col(f"{variable}_median")))
     done = done.withColumn(f"{variable}_mae", F.avg(err).over(w))
     fill = sited & target.isNull() & preds & (F.col(f"{variable}_n") >= C.MIN_COMPLETE_ROWS)
     return done.withColumn(f"{variable}_method",
                            F.when(target.isNotNull(), F.lit("observed")).when(fill, F.lit("mediana"))) \
-        .withColumn(variable, F.when(fill, F.col(f"{variable}_median")).otherwise(target)) \
-        .drop(f"_{variable}_complete")
+        .withColumn(variable, F.when(fill, F.col(f"{variable}_median")).otherwise(target))
 
 
 def impute_median_chain(rows: DataFrame) -> DataFrame:

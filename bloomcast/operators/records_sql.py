@@ -12,7 +12,7 @@ clean AS (
          CAST(try_strptime(sample_date, '%Y-%m-%d') AS DATE) AS sample_date,
          thermal_state, stratification_note,
          regexp_replace(parameter, '^\s+|\s+$', '', 'g') AS parameter,
-         CASE WHEN isnan(value) THEN NULL ELSE value END AS value, loaded_at
+         CASE WHEN CAST(value AS VARCHAR) NOT ILIKE '%nan%' THEN value END AS value, loaded_at
   FROM (SELECT DISTINCT ON (reading_id) * FROM lab_results)
   WHERE regexp_full_match(sample_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
     AND try_strptime(sample_date, '%Y-%m-%d') IS NOT NULL

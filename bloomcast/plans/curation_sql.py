@@ -189,3 +189,53 @@ DEPTH_GRADIENTS_SQL = "WITH" + CLEAN_LAB_CTE + THERMAL_CTE + """
 SELECT network_id, sample_date, site_group, position, record_id, dz, dt_tenths
 FROM steps WHERE position > 1"""
 PROFILE_THERMAL_STATE_SQL = "WITH" + CLEAN_LAB_CTE + THERMAL_CTE + "\nSELECT * FROM profile_state"
+
+JOIN_WEATHER_SQL = with_curated("SELECT record_id, network_id, sample_date, air_temp_max, air_temp_min, "
+                                + ", ".join(C.RAIN_COLUMNS) + " FROM wx")
+BACKFILL_THERMAL_STATE_SQL = with_curated("SELECT record_id, thermal_state, state_origin AS source FROM thermo")
+FILL_WATER_TEMPERATURE_SQL = with_curated(
+    "SELECT record_id, season, water_temp, water_temp_filled AS filled FROM wt")
+FILL_AIR_TEMPERATURE_SQL = with_curated("SELECT record_id, air_temp_max, air_temp_min FROM pre")
+CHOOSE_PREDICTORS_SQL = with_curated("""
+SELECT network_id, site, season, count(*) AS n_rows,
+       bool_and(total_p IS NOT NULL AND reactive_p IS NOT NULL) AS use_phosphorus,
+       CASE WHEN bool_and(total_p IS NOT NULL AND reactive_p IS NOT NULL)
+            THEN '""" + ",".join(C.PHOSPHORUS_PREDICTORS) + """'
+            ELSE '""" + ",".join(C.TEMPERATURE_PREDICTORS) + """' END AS predictors
+FROM pre WHERE site IS NOT NULL GROUP BY ALL""")
+MEDIAN_BASELINE_SQL = with_curated("\nUNION ALL\n".join(
+    f"""SELECT DISTINCT network_id, site, season, '{v}' AS variable, {v}_n AS n_complete,
+       {v}_median AS median, {v}_mae AS mae
+FROM chain WHERE site IS NOT NULL AND {v}_n >= 5""" for v in IMPUTED_VARIABLES))
+IMPUTATION_AUDIT_SQL = with_curated("\nUNION ALL\n".join(
+    f"""SELECT record_id, '{v}' AS variable, {v} AS value, site, season, {v}_method AS method
+FROM chain WHERE {v}_method = 'mediana'""" for v in IMPUTED_VARIABLES))
+DEFAULT_THERMAL_STATE_SQL = with_curated(
+    "SELECT record_id, site, CASE WHEN thermal_state IS NULL AND site IN ("
+    + ", ".join(f"'{s}'" for s in C.DEEP_SITES) + ") THEN 'SD' ELSE thermal_state END AS thermal_state FROM curated")
+SITE_HISTORY_SQL = with_curated("""
+SELECT network_id, site, record_id, sample_date, chlorophyll,
+       CAST(row_number() OVER (PARTITION BY network_id, site ORDER BY sample_date, record_id) AS INTEGER) AS position
+FROM curated WHERE site IS NOT NULL""")
+DERIVED_CHEMISTRY_SQL = with_curated("""
+SELECT record_id, nh4 + no2 + no3_mg * 1000.0 AS inorganic_n,
+       CASE WHEN algae_total <> 0 THEN cyano_total * 100.0 / algae_total END AS dominance_pct
+FROM record_rows""")
+ALERT_LEVELS_MONTHLY_SQL = with_curated("""
+SELECT network_id, site, month_start, record_id, target, value,
+       CAST(CASE WHEN value IS NULL THEN NULL
+            WHEN target = 'Clorofila' THEN (CASE WHEN value < 10 THEN 0 WHEN value <= 24 THEN 1 ELSE 2 END)
+            WHEN target = 'Cianobacterias' THEN (CASE WHEN value < 5000 THEN 0 WHEN value <= 60000 THEN 1 ELSE 2 END)
+            ELSE (CASE WHEN value < 50 THEN 0 ELSE 1 END) END AS INTEGER) AS alert_class,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN target = 'Clorofila' THEN (CASE WHEN value < 10 THEN 'Vigilancia' WHEN value <= 24 THEN 'Alerta 1' ELSE 'Alerta 2' END)
+            WHEN target = 'Cianobacterias' THEN (CASE WHEN value < 5000 THEN 'Vigilancia' WHEN value <= 60000 THEN 'Alerta 1' ELSE 'Alerta 2' END)
+            ELSE (CASE WHEN value < 50 THEN 'No Dominante' ELSE 'Dominante' END) END AS label
+FROM (
+  SELECT m.network_id, m.site, m.month_start, m.record_id, t.target,
+         CASE t.target WHEN 'Clorofila' THEN f.chlorophyll
+                       WHEN 'Cianobacterias' THEN f.cyano_total / 1000.0
+                       ELSE CASE WHEN f.algae_total <> 0 THEN f.cyano_total * 100.0 / f.algae_total END END AS value
+  FROM monthly m JOIN filled_level f USING (record_id)
+  CROSS JOIN (VALUES ('Clorofila'), ('Cianobacterias'), ('Dominancia')) t(target)
+)""")

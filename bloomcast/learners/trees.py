@@ -1,157 +1,187 @@
-"""CART trees and bootstrapped random forests for regression and classification."""
+"""Random forests of CART trees for regression and classification, grown level by level.
+
+All trees of a forest grow together: at each depth the rows of every open node, times
+each node's candidate features, are sorted once by (node, feature, value), and segmented
+prefix sums give the impurity of every possible split. This keeps the work in a few large
+NumPy operations per level instead of many small ones per node.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-class Tree:
-    """A fitted tree as flat arrays: feature, threshold, children and leaf values."""
-
-    def __init__(self):
-        self.feature: list[int] = []
-        self.threshold: list[float] = []
-        self.left: list[int] = []
-        self.right: list[int] = []
-        self.value: list[np.ndarray] = []
-
-    def _add(self, value: np.ndarray) -> int:
-        self.feature.append(-1)
-        self.threshold.append(0.0)
-        self.left.append(-1)
-        self.right.append(-1)
-        self.value.append(value)
-        return len(self.feature) - 1
-
-    def finish(self) -> "Tree":
-        self.feature_a = np.asarray(self.feature)
-        self.threshold_a = np.asarray(self.threshold)
-        self.left_a = np.asarray(self.left)
-        self.right_a = np.asarray(self.right)
-        self.value_a = np.vstack(self.value)
-        return self
+class Forest:
+    """Fitted trees in flat arrays; ``predict`` averages the trees' leaf values."""
 
-    def apply(self, X: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(X), dtype=int)
-        active = self.feature_a[node] >= 0
-        while active.any():
-            idx = np.nonzero(active)[0]
-            f = self.feature_a[node[idx]]
-            go_left = X[idx, f] <= self.threshold_a[node[idx]]
-            node[idx] = np.where(go_left, self.left_a[node[idx]], self.right_a[node[idx]])
-            active = self.feature_a[node] >= 0
-        return node
+    def __init__(self, roots, feature, threshold, left, right, value):
+        self.roots, self.feature, self.threshold = roots, feature, threshold
+        self.left, self.right, self.value = left, right, value
 
     def predict(self, X: np.ndarray) -> np.ndarray:
-        return self.value_a[self.apply(X)]
-
-
-def _best_split(X: np.ndarray, stats: np.ndarray, weight: np.ndarray, features: np.ndarray,
-                impurity: str):
-    """Best (feature, threshold, gain) over ``features``; ``stats`` holds per-row targets:
-    (y, y^2) columns weighted for regression, one-hot class weights for classification."""
-    Xf = X[:, features]
-    order = np.argsort(Xf, axis=0, kind="stable")
-    xs = np.take_along_axis(Xf, order, axis=0)
-    ws = weight[order]
-    cw = np.cumsum(ws, axis=0)[:-1]
-    total_w = weight.sum()
-    rw = total_w - cw
-    if impurity == "mse":
-        y = stats[:, 0]
-        ys = y[order] * ws
-        y2s = (y ** 2)[order] * ws
-        cs, c2 = np.cumsum(ys, axis=0)[:-1], np.cumsum(y2s, axis=0)[:-1]
-        ts, t2 = ys.sum(axis=0), y2s.sum(axis=0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            left = c2 - cs ** 2 / cw
-            right = (t2 - c2) - (ts - cs) ** 2 / rw
-        cost = left + right
-    else:
-        cls = stats[order] * ws[:, :, None]
-        cc = np.cumsum(cls, axis=0)[:-1]
-        tc = cls.sum(axis=0)
+        X = np.asarray(X, dtype=float)
+        n = len(X)
+        node = np.repeat(self.roots[:, None], n, axis=1)
+        cols = np.broadcast_to(np.arange(n), node.shape)
+        while True:
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            x = X[cols[inner], f[inner]]
+            go_left = x <= self.threshold[node[inner]]
+            node[inner] = np.where(go_left, self.left[node[inner]], self.right[node[inner]])
+        return self.value[node].mean(axis=0)
+
+
+def _grow(X: np.ndarray, target: np.ndarray, weight: np.ndarray, tree_of: np.ndarray, n_trees: int,
+          impurity: str, max_depth: int | None, max_features: int, rng: np.random.Generator) -> Forest:
+    """Grow ``n_trees`` trees; row entry m belongs to tree ``tree_of[m]`` with ``weight[m]``
+    and target row ``target[m]`` (one column for regression, class one-hot otherwise)."""
+    n_feat = X.shape[1]
+    k = target.shape[1]
+    stats = target * weight[:, None] if impurity == "gini" else \
+        np.column_stack([target[:, 0] * weight, target[:, 0] ** 2 * weight])
+    node_of = tree_of.copy()
+    feature = [np.full(n_trees, -1)]
+    threshold = [np.zeros(n_trees)]
+    left = [np.full(n_trees, -1)]
+    right = [np.full(n_trees, -1)]
+    n_nodes = n_trees
+    values = {}
+    open_nodes = np.arange(n_trees)
+    depth = 0
+    while len(open_nodes):
+        # Per-node totals over entries of open nodes.
+        in_open = np.isin(node_of, open_nodes)
+        idx = np.nonzero(in_open)[0]
+        local = np.searchsorted(open_nodes, node_of[idx])
+        n_open = len(open_nodes)
+        w_tot = np.bincount(local, weights=weight[idx], minlength=n_open)
+        s_tot = np.column_stack([np.bincount(local, weights=stats[idx, c], minlength=n_open)
+                                 for c in range(stats.shape[1])])
+        rows = np.bincount(local, minlength=n_open)
+        if impurity == "gini":
+            val = s_tot / np.where(w_tot > 0, w_tot, 1.0)[:, None]
+            imp = w_tot - (s_tot ** 2).sum(axis=1) / np.where(w_tot > 0, w_tot, 1.0)
+        else:
+            mean = s_tot[:, 0] / np.where(w_tot > 0, w_tot, 1.0)
+            val = mean[:, None]
+            imp = s_tot[:, 1] - s_tot[:, 0] * mean
+        for j, nd in enumerate(open_nodes):
+            values[int(nd)] = val[j]
+        can = (rows >= 2) & (imp > 1e-12 * np.maximum(1.0, np.abs(w_tot))) & \
+            (max_depth is None or depth < max_depth)
+        if not can.any():
+            break
+        split_nodes = np.nonzero(can)[0]
+        n_split = len(split_nodes)
+        mf = min(max_features, n_feat)
+        if mf >= n_feat:
+            cand = np.tile(np.arange(n_feat), (n_split, 1))
+        else:
+            cand = np.argsort(rng.random((n_split, n_feat)), axis=1)[:, :mf]
+        pos_of_node = np.full(n_open, -1)
+        pos_of_node[split_nodes] = np.arange(n_split)
+        sel = pos_of_node[local] >= 0
+        e_idx = idx[sel]
+        e_node = pos_of_node[local[sel]]
+        # Expand each entry once per candidate feature of its node.
+        e_idx = np.repeat(e_idx, mf)
+        e_node = np.repeat(e_node, mf)
+        e_j = np.tile(np.arange(mf), len(e_idx) // mf)
+        e_feat = cand[e_node, e_j]
+        e_x = X[e_idx, e_feat]
+        seg = e_node * mf + e_j
+        order = np.lexsort((e_x, seg))
+        seg, e_x, e_idx, e_node, e_feat = seg[order], e_x[order], e_idx[order], e_node[order], e_feat[order]
+        w_s = weight[e_idx]
+        st_s = stats[e_idx]
+        cw = np.cumsum(w_s)
+        cs = np.cumsum(st_s, axis=0)
+        first = np.r_[0, np.nonzero(np.diff(seg))[0] + 1]
+        seg_id = np.cumsum(np.r_[0, (np.diff(seg) != 0).astype(int)])
+        base_w = np.r_[0.0, cw][first][seg_id]
+        base_s = np.vstack([np.zeros(stats.shape[1]), cs])[first][seg_id]
+        lw = cw - base_w
+        ls = cs - base_s
+        node_open = split_nodes[e_node]
+        tw = w_tot[node_open]
+        ts = s_tot[node_open]
+        rw = tw - lw
+        rs = ts - ls
+        nxt_same = np.r_[seg[1:] == seg[:-1], False]
+        nxt_x = np.r_[e_x[1:], np.inf]
+        valid = nxt_same & (nxt_x > e_x) & (lw > 0) & (rw > 0)
         with np.errstate(divide="ignore", invalid="ignore"):
-            gl = cw - (cc ** 2).sum(axis=2) / cw
-            gr = rw - ((tc - cc) ** 2).sum(axis=2) / rw
-        cost = gl + gr
-    valid = (xs[1:] > xs[:-1]) & (cw > 0) & (rw > 0)
-    cost = np.where(valid, cost, np.inf)
-    if not np.isfinite(cost).any():
-        return None
-    i, j = np.unravel_index(np.argmin(cost), cost.shape)
-    return features[j], 0.5 * (xs[i, j] + xs[i + 1, j]), cost[i, j]
-
-
-def build_tree(X: np.ndarray, stats: np.ndarray, weight: np.ndarray, impurity: str,
-               max_depth: int | None, max_features: int, rng: np.random.Generator) -> Tree:
-    """Grow a tree depth-first until leaves are pure, too small or at ``max_depth``."""
-    tree = Tree()
-    n_features = X.shape[1]
-
-    def leaf_value(rows):
-        w = weight[rows]
-        if impurity == "mse":
-            return np.array([np.average(stats[rows, 0], weights=w)])
-        counts = (stats[rows] * w[:, None]).sum(axis=0)
-        return counts / counts.sum()
-
-    def node_impurity(rows):
-        w = weight[rows]
-        if impurity == "mse":
-            y = stats[rows, 0]
-            m = np.average(y, weights=w)
-            return float((w * (y - m) ** 2).sum())
-        counts = (stats[rows] * w[:, None]).sum(axis=0)
-        return float(w.sum() - (counts ** 2).sum() / w.sum())
-
-    stack = [(np.arange(len(X)), 0, None, None)]
-    while stack:
-        rows, depth, parent, is_left = stack.pop()
-        node = tree._add(leaf_value(rows))
-        if parent is not None:
-            if is_left:
-                tree.left[parent] = node
+            if impurity == "gini":
+                cost = (lw - (ls ** 2).sum(axis=1) / lw) + (rw - (rs ** 2).sum(axis=1) / rw)
             else:
-                tree.right[parent] = node
-        if len(rows) < 2 or (max_depth is not None and depth >= max_depth) or node_impurity(rows) <= 1e-12:
-            continue
-        features = np.arange(n_features) if max_features >= n_features else \
-            rng.choice(n_features, size=max_features, replace=False)
-        split = _best_split(X[rows], stats[rows], weight[rows], features, impurity)
-        if split is None:
-            continue
-        f, thr, _ = split
-        go_left = X[rows, f] <= thr
-        tree.feature[node] = int(f)
-        tree.threshold[node] = float(thr)
-        stack.append((rows[~go_left], depth + 1, node, False))
-        stack.append((rows[go_left], depth + 1, node, True))
-    return tree.finish()
-
-
-class Forest:
-    """Bootstrapped trees; predictions average the trees' leaf values."""
-
-    def __init__(self, trees: list[Tree]):
-        self.trees = trees
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        return np.mean([t.predict(X) for t in self.trees], axis=0)
+                cost = (ls[:, 1] - ls[:, 0] ** 2 / lw) + (rs[:, 1] - rs[:, 0] ** 2 / rw)
+        cand_pos = np.nonzero(valid)[0]
+        new_open = []
+        if len(cand_pos):
+            pick = np.lexsort((cost[cand_pos], e_node[cand_pos]))
+            ordered = cand_pos[pick]
+            first_of = np.r_[True, e_node[ordered][1:] != e_node[ordered][:-1]]
+            best = ordered[first_of]
+            b_node = split_nodes[e_node[best]]
+            b_feat = e_feat[best]
+            lo, hi = e_x[best], nxt_x[best]
+            thr = 0.5 * (lo + hi)
+            thr = np.where(thr >= hi, lo, thr)
+            m = len(best)
+            kids_left = n_nodes + 2 * np.arange(m)
+            kids_right = kids_left + 1
+            n_nodes += 2 * m
+            global_nodes = open_nodes[b_node]
+            feature.append(np.full(2 * m, -1))
+            threshold.append(np.zeros(2 * m))
+            left.append(np.full(2 * m, -1))
+            right.append(np.full(2 * m, -1))
+            f_all = np.concatenate(feature)
+            t_all = np.concatenate(threshold)
+            l_all = np.concatenate(left)
+            r_all = np.concatenate(right)
+            f_all[global_nodes] = b_feat
+            t_all[global_nodes] = thr
+            l_all[global_nodes] = kids_left
+            r_all[global_nodes] = kids_right
+            feature, threshold, left, right = [f_all], [t_all], [l_all], [r_all]
+            # Move the entries of split nodes to their children.
+            split_lookup = np.full(n_open, -1)
+            split_lookup[b_node] = np.arange(m)
+            where = split_lookup[local]
+            moving = where >= 0
+            mi = idx[moving]
+            bi = where[moving]
+            go_left = X[mi, b_feat[bi]] <= thr[bi]
+            node_of[mi] = np.where(go_left, kids_left[bi], kids_right[bi])
+            new_open = np.sort(np.concatenate([kids_left, kids_right]))
+        open_nodes = np.asarray(new_open, dtype=int)
+        depth += 1
+    feat = np.concatenate(feature)
+    value = np.zeros((len(feat), k if impurity == "gini" else 1))
+    for nd, v in values.items():
+        value[nd] = v
+    return Forest(np.arange(n_trees), feat, np.concatenate(threshold), np.concatenate(left),
+                  np.concatenate(right), value)
+
+
+def _bootstrap(n: int, n_trees: int, rng: np.random.Generator):
+    counts = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(n_trees)])
+    tree_of, row = np.nonzero(counts)
+    return tree_of, row, counts[tree_of, row].astype(float)
 
 
 def fit_regression_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, seed: int = 0,
                           max_depth: int | None = None) -> Forest:
     """Unpruned regression trees on bootstrap samples, every predictor tried at each split."""
     rng = np.random.default_rng(seed)
-    n = len(y)
-    stats = y.reshape(-1, 1).astype(float)
-    trees = []
-    for _ in range(n_trees):
-        counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-        keep = counts > 0
-        trees.append(build_tree(X[keep], stats[keep], counts[keep], "mse", max_depth, X.shape[1], rng))
-    return Forest(trees)
+    X = np.asarray(X, dtype=float)
+    tree_of, row, w = _bootstrap(len(y), n_trees, rng)
+    target = np.asarray(y, dtype=float)[row].reshape(-1, 1)
+    return _grow(X[row], target, w, tree_of, n_trees, "mse", max_depth, X.shape[1], rng)
 
 
 def fit_classification_forest(X: np.ndarray, y: np.ndarray, classes: np.ndarray, sample_weight: np.ndarray,
@@ -159,13 +189,9 @@ def fit_classification_forest(X: np.ndarray, y: np.ndarray, classes: np.ndarray,
     """Weighted Gini trees on bootstrap samples with sqrt(p) candidate features per split;
     leaves hold weighted class shares, so predictions are class probabilities."""
     rng = np.random.default_rng(seed)
-    n, p = X.shape
-    onehot = (y.reshape(-1, 1) == classes.reshape(1, -1)).astype(float)
-    max_features = max(1, int(np.sqrt(p)))
-    trees = []
-    for _ in range(n_trees):
-        counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-        keep = counts > 0
-        w = counts[keep] * sample_weight[keep]
-        trees.append(build_tree(X[keep], onehot[keep], w, "gini", max_depth, max_features, rng))
-    return Forest(trees)
+    X = np.asarray(X, dtype=float)
+    tree_of, row, counts = _bootstrap(len(y), n_trees, rng)
+    onehot = (np.asarray(y)[row].reshape(-1, 1) == classes.reshape(1, -1)).astype(float)
+    w = counts * np.asarray(sample_weight, dtype=float)[row]
+    max_features = max(1, int(np.sqrt(X.shape[1])))
+    return _grow(X[row], onehot, w, tree_of, n_trees, "gini", max_depth, max_features, rng)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bloomcast import config as C
 from bloomcast.operators import fills, imputation, monthly, records, thermal, weather
 from bloomcast.runtime import cut_lineage
-from bloomcast.sources.ingest import clean_lab_results
+from bloomcast.sources.ingest import valid_lab_rows
 
 
 @dataclass
@@ -60,7 +60,7 @@ def with_weather(rows: DataFrame, src: Sources) -> DataFrame:
 def pre_imputation_rows(src: Sources) -> DataFrame:
     """Monthly rows after thermal back-fill, weather, calendar, water-temperature fill,
     the biology filter and the air-temperature fill: the imputation chain's input."""
-    clean = clean_lab_results(src.lab)
+    clean = valid_lab_rows(src.lab)
     rows = monthly_records(clean)
     rows = thermal.backfill_thermal_state(rows, src.depth).drop("state_origin")
     rows = with_weather(rows, src)

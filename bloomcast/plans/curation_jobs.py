@@ -10,9 +10,9 @@ from bloomcast import config as C
 from bloomcast.functions import alerts
 from bloomcast.operators import fills, imputation, monthly, records, thermal, weather
 from bloomcast.plans import curation
-from bloomcast.plans.inputs import clean_lab, curated, sources
-from bloomcast.runtime import cut_lineage, scratch_path
-from bloomcast.sources import ingest
+from bloomcast.plans.inputs import CURATION_TABLES, clean_lab, curated, sources
+from bloomcast.runtime import cut_lineage, scratch_path, stored_table_path
+from bloomcast.sources import ingest, sinks
 from bloomcast.sources.tables import read_table
 
 
@@ -111,9 +111,12 @@ def backfill_thermal_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curate_monthly_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The curated table with median imputation; replaces the stored table only when the
-    result is non-empty (see ``sinks.replace_if_nonempty``)."""
-    return curation.curate_monthly_median(sources(spark, base_dir))
+    """The curated table with median imputation, stored for the jobs built on it; an empty
+    result never replaces a stored table."""
+    table = cut_lineage(curation.curate_monthly_median(sources(spark, base_dir)))
+    target = stored_table_path(spark, "curated_monthly_median", base_dir, CURATION_TABLES)
+    sinks.replace_if_nonempty(table, target)
+    return table
 
 
 def default_thermal_state(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bloomcast.plans.curation import Sources, curate_monthly_median
-from bloomcast.runtime import cut_lineage
-from bloomcast.sources.ingest import clean_lab_results
+from bloomcast.runtime import stored_table
+from bloomcast.sources.ingest import clean_lab_results, valid_lab_rows
 from bloomcast.sources.tables import read_table
 
 
@@ -15,11 +15,24 @@ def sources(spark: SparkSession, base_dir: str) -> Sources:
                      for t in ("lab_results", "depth_readings", "air_readings", "rain_readings")))
 
 
+CURATION_TABLES = ("lab_results", "depth_readings", "air_readings", "rain_readings")
+
+
 def clean_lab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid lab rows for record-level aggregation (re-delivered copies change nothing)."""
+    return valid_lab_rows(read_table(spark, base_dir, "lab_results"))
+
+
+def deduplicated_lab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid lab rows, one per reading id, for counts and distributions."""
     return clean_lab_results(read_table(spark, base_dir, "lab_results"))
 
 
 def curated(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The median-arm curated table, materialised to the checkpoint folder so the jobs
-    built on it start from a short lineage."""
-    return cut_lineage(curate_monthly_median(sources(spark, base_dir)))
+    """The median-arm curated table of the sources in ``base_dir``.
+
+    Jobs built on the curated table read the stored copy while its sources are unchanged;
+    otherwise curation runs and stores it (see ``stored_table``).
+    """
+    return stored_table(spark, "curated_monthly_median", base_dir, CURATION_TABLES,
+                        lambda: curate_monthly_median(sources(spark, base_dir)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bloomcast.operators import approx, imputation, reports
 from bloomcast.plans import curation
-from bloomcast.plans.inputs import clean_lab, curated, sources
+from bloomcast.plans.inputs import curated, deduplicated_lab, sources
 from bloomcast.sources.tables import read_table
 
 # The report instances these jobs run.
@@ -38,11 +38,11 @@ def format_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parameter_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.parameter_quantiles(clean_lab(spark, base_dir))
+    return approx.parameter_quantiles(deduplicated_lab(spark, base_dir))
 
 
 def distinct_records_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.distinct_records(clean_lab(spark, base_dir))
+    return approx.distinct_records(deduplicated_lab(spark, base_dir))
 
 
 def median_baseline_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,3 +72,40 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def _fingerprint(spark: SparkSession, name: str, base_dir: str, tables: tuple[str, ...]) -> str:
+    """A digest of the job name, the library version and each source's size and time."""
+    import hashlib
+
+    from bloomcast import __version__
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [name, __version__]
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(base_dir, f"{table}.parquet"))
+        fs = path.getFileSystem(conf)
+        statuses = fs.listStatus(path) if fs.exists(path) else []
+        parts += [f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}" for s in statuses]
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def stored_table_path(spark: SparkSession, name: str, base_dir: str, tables: tuple[str, ...]) -> str:
+    """Where the stored result of job ``name`` over these sources lives."""
+    return os.path.join(checkpoint_root(spark), "tables", f"{name}-{_fingerprint(spark, name, base_dir, tables)}")
+
+
+def stored_table(spark: SparkSession, name: str, base_dir: str, tables: tuple[str, ...], build) -> DataFrame:
+    """Read the stored result of ``build`` for these sources, or compute and store it.
+
+    The result lives under the checkpoint root, keyed by a fingerprint of the sources'
+    files, so it is rebuilt whenever a source changes. A write that did not finish leaves
+    no success marker and is simply redone.
+    """
+    target = stored_table_path(spark, name, base_dir, tables)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, "_SUCCESS"))
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        build().write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -24,14 +24,15 @@ def trim_parameter(parameter):
     return F.regexp_replace(parameter, _EDGE_SPACE, "")
 
 
-def classify_lab_rows(raw: DataFrame) -> DataFrame:
-    """One row per distinct ``reading_id`` with parsed fields and a ``reject_reason``.
+def classify_lab_rows(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Rows with parsed fields and a ``reject_reason`` (NULL for valid rows); one row per
+    distinct ``reading_id`` when ``deduplicate``.
 
     Copies of one reading are identical, so an exact ``distinct`` removes re-deliveries;
-    it runs as a hash aggregate with a map-side combine. The reason is NULL for valid
-    rows.
+    it runs as a hash aggregate with a map-side combine. Validity depends only on the row,
+    so copies are all valid or all refused.
     """
-    rows = raw.distinct()
+    rows = raw.distinct() if deduplicate else raw
     parsed_date = strict_iso_date(F.col("sample_date"))
     parameter = trim_parameter(F.col("parameter"))
     reason = (F.when(F.col("sample_date").isNull(), F.lit("missing_date"))
@@ -51,10 +52,22 @@ def classify_lab_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_lab_results(raw: DataFrame) -> DataFrame:
-    """The valid readings: trimmed parameter, ``date`` sample_date, NaN values as NULL."""
+    """The valid readings, one per reading id: trimmed parameter, ``date`` sample_date, NaN
+    values as NULL."""
     return classify_lab_rows(raw).where(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
 
 
+def valid_lab_rows(raw: DataFrame) -> DataFrame:
+    """The valid readings with re-delivered copies kept.
+
+    For record-level aggregates (earliest reading per parameter, header by load order,
+    genus panels) identical copies change nothing, so this skips the de-duplication
+    shuffle of the long table.
+    """
+    return classify_lab_rows(raw, deduplicate=False).where(F.col("reject_reason").isNull()) \
+        .select(*CLEAN_COLUMNS)
+
+
 def quarantined_lab_results(raw: DataFrame) -> DataFrame:
     """The refused readings, with their raw date and parameter text and the reason."""
     return classify_lab_rows(raw).where(F.col("reject_reason").isNotNull()).select(

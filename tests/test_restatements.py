@@ -8,7 +8,7 @@ import pytest
 
 from bloomcast.operators import monthly_sql, records_sql
 from bloomcast.plans import curation_jobs as cj
-from bloomcast.plans import curation_sql, model_jobs, model_sql
+from bloomcast.plans import curation_sql, feature_jobs, feature_sql, model_jobs, model_sql
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -44,6 +44,17 @@ CASES = [
     (model_jobs.metric_history, model_sql.METRIC_HISTORY_SQL),
     (model_jobs.latest_models, model_sql.LATEST_MODELS_SQL),
     (model_jobs.upsert_alert_history, model_sql.UPSERT_ALERT_HISTORY_SQL),
+    (feature_jobs.build_features, feature_sql.BUILD_FEATURES_SQL),
+    (feature_jobs.lag_features, feature_sql.LAG_FEATURES_SQL),
+    (feature_jobs.rolling_stats, feature_sql.ROLLING_STATS_SQL),
+    (feature_jobs.next_step_labels, feature_sql.NEXT_STEP_LABELS_SQL),
+    (feature_jobs.latest_rows, feature_sql.LATEST_ROWS_SQL),
+    (feature_jobs.training_eligibility, feature_sql.TRAINING_ELIGIBILITY_SQL),
+    (feature_jobs.time_series_folds, feature_sql.TIME_SERIES_FOLDS_SQL),
+    (feature_jobs.class_weights, feature_sql.CLASS_WEIGHTS_SQL),
+    (feature_jobs.standardize_features, feature_sql.STANDARDIZE_FEATURES_SQL),
+    (feature_jobs.persistence_scores, feature_sql.PERSISTENCE_SCORES_SQL),
+    (feature_jobs.dominance_persistence_auc, feature_sql.DOMINANCE_PERSISTENCE_AUC_SQL),
 ]
 
 

@@ -16,12 +16,13 @@ from bloomcast.functions.calendar import strict_iso_date
 CLEAN_COLUMNS = ["reading_id", "record_id", "network_id", "site", "sample_date",
                  "thermal_state", "stratification_note", "parameter", "value", "loaded_at"]
 
-# Leading and trailing white space, including Unicode separators.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White-space characters removed from both ends of parameter names: space, tab, line
+# feed, carriage return, form feed, vertical tab and no-break space.
+_EDGE_SPACE = " \t\n\r\f\u000b\u00a0"
 
 
 def trim_parameter(parameter):
-    return F.regexp_replace(parameter, _EDGE_SPACE, "")
+    return F.btrim(parameter, F.lit(_EDGE_SPACE))
 
 
 def classify_lab_rows(raw: DataFrame, deduplicate: bool = True) -> DataFrame:

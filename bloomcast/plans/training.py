@@ -20,7 +20,7 @@ from bloomcast import config as C
 from bloomcast.operators import metrics, selection, validation
 from bloomcast.operators import features as FE
 from bloomcast.plans import model_fits
-from bloomcast.runtime import cut_lineage, ship_package
+from bloomcast.runtime import cut_lineage, ship_package, spread_groups
 
 PAIR = validation.PAIR_KEYS
 LOGISTIC_CANDIDATES = [{"C": c} for c in C.LOGISTIC_GRID]
@@ -57,7 +57,8 @@ class TrainingData:
 
 def feature_scores(data: TrainingData) -> DataFrame:
     task = model_fits.score_features_task(FE.FEATURE_COLUMNS)
-    return data.rows.select(*PAIR, "x", "label").groupBy(*PAIR).applyInPandas(task, model_fits.FEATURE_SCORE_SCHEMA)
+    rows = spread_groups(data.rows.select(*PAIR, "x", "label"), PAIR)
+    return rows.groupBy(*PAIR).applyInPandas(task, model_fits.FEATURE_SCORE_SCHEMA)
 
 
 def select_features(data: TrainingData) -> DataFrame:
@@ -74,7 +75,8 @@ def selected_lists(selection_rows: DataFrame) -> DataFrame:
 
 def _fit(tasks: DataFrame) -> DataFrame:
     cols = [*PAIR, "n_splits", "fold", "model", "params", "role", "record_id", "position", "label", "xs"]
-    return tasks.select(*cols).groupBy(*PAIR, "n_splits", "fold", "model", "params") \
+    keys = [*PAIR, "n_splits", "fold", "model", "params"]
+    return spread_groups(tasks.select(*cols), keys).groupBy(*keys) \
         .applyInPandas(model_fits.fit_and_predict, model_fits.PREDICTION_SCHEMA)
 
 
@@ -154,8 +156,8 @@ def network_search(data: TrainingData, selected: DataFrame) -> DataFrame:
     """Holdout predictions of the tuned network for pairs eligible for it."""
     pairs = data.eligibility.where("eligible_network").select(*PAIR)
     rows = data.selected_rows(selected).join(pairs, PAIR, "left_semi")
-    return rows.select(*PAIR, "record_id", "position", "label", "xs").groupBy(*PAIR) \
-        .applyInPandas(model_fits.random_search_network, model_fits.SEARCH_SCHEMA)
+    rows = spread_groups(rows.select(*PAIR, "record_id", "position", "label", "xs"), PAIR)
+    return rows.groupBy(*PAIR).applyInPandas(model_fits.random_search_network, model_fits.SEARCH_SCHEMA)
 
 
 def network_metrics(pred: DataFrame) -> DataFrame:
@@ -169,8 +171,8 @@ def network_metrics(pred: DataFrame) -> DataFrame:
 def refit(data: TrainingData, selected: DataFrame, champions: DataFrame) -> DataFrame:
     rows = data.selected_rows(selected).join(
         champions.select(*PAIR, F.col("model").alias("family"), "params"), PAIR)
-    return rows.select(*PAIR, "family", "params", "selected", "position", "label", "xs").groupBy(*PAIR) \
-        .applyInPandas(model_fits.refit_task, model_fits.REFIT_SCHEMA)
+    rows = spread_groups(rows.select(*PAIR, "family", "params", "selected", "position", "label", "xs"), PAIR)
+    return rows.groupBy(*PAIR).applyInPandas(model_fits.refit_task, model_fits.REFIT_SCHEMA)
 
 
 class TrainingRun:

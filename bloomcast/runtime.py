@@ -109,3 +109,15 @@ def stored_table(spark: SparkSession, name: str, base_dir: str, tables: tuple[st
     if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
         build().write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into one partition per core before a grouped fit.
+
+    The rows of a fit are few but its task is slow, so adaptive execution must not merge
+    these partitions by byte size; an explicit partition count keeps them apart, and the
+    grouped operator reuses the partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)

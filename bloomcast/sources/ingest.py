@@ -8,6 +8,7 @@ to quarantine with the reason it was refused.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,21 +72,26 @@ def valid_lab_rows(raw: DataFrame) -> DataFrame:
 
 def quarantined_lab_results(raw: DataFrame) -> DataFrame:
     """The refused readings, with their raw date and parameter text and the reason."""
-    return classify_lab_rows(raw).where(F.col("reject_reason").isNotNull()).select(
-        "reading_id", "record_id", "network_id", "site",
-        F.col("raw_sample_date").alias("sample_date"), "thermal_state",
-        "stratification_note", F.col("raw_parameter").alias("parameter"), "value",
-        "loaded_at", "reject_reason")
+    return quarantine_rows(classify_lab_rows(raw))
 
 
 def write_ingested(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean table and the quarantine; rerunning on the same input rewrites the
-    same rows, so the job is idempotent."""
-    classified = classify_lab_rows(raw)
-    classified.where(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS) \
-        .write.mode("overwrite").parquet(clean_path)
-    classified.where(F.col("reject_reason").isNotNull()).select(
+    """Write the clean table and the quarantine from one classification pass (kept in
+    memory and disk between the two writes); rerunning on the same input rewrites the same
+    rows, so the job is idempotent."""
+    classified = classify_lab_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified.where(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS) \
+            .write.mode("overwrite").parquet(clean_path)
+        quarantine_rows(classified).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
+
+
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Refused rows of a classified frame, with raw date and parameter text and the reason."""
+    return classified.where(F.col("reject_reason").isNotNull()).select(
         "reading_id", "record_id", "network_id", "site",
         F.col("raw_sample_date").alias("sample_date"), "thermal_state",
         "stratification_note", F.col("raw_parameter").alias("parameter"), "value",
-        "loaded_at", "reject_reason").write.mode("overwrite").parquet(quarantine_path)
+        "loaded_at", "reject_reason")

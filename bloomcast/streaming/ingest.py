@@ -38,10 +38,7 @@ def apply_lab_batch(batch: DataFrame, clean_path: str, quarantine_path: str) ->
     try:
         classified.where(F.col("reject_reason").isNull()).select(*ingest.CLEAN_COLUMNS) \
             .write.mode("append").parquet(clean_path)
-        classified.where(F.col("reject_reason").isNotNull()).select(
-            "reading_id", "record_id", "network_id", "site", F.col("raw_sample_date").alias("sample_date"),
-            "thermal_state", "stratification_note", F.col("raw_parameter").alias("parameter"), "value",
-            "loaded_at", "reject_reason").write.mode("append").parquet(quarantine_path)
+        ingest.quarantine_rows(classified).write.mode("append").parquet(quarantine_path)
     finally:
         classified.unpersist()
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +16,9 @@ from bloomcast.operators import features as FE
 from bloomcast.plans import imputation_models, training
 from bloomcast.plans.feature_jobs import feature_table
 from bloomcast.plans.inputs import sources
-from bloomcast.runtime import cut_lineage, scratch_path
+from bloomcast.runtime import checkpoint_root, cut_lineage, scratch_path
 from bloomcast.sources import sinks
+from bloomcast.streaming import snapshots
 
 PAIR = training.PAIR
 PREDICTION_COLUMNS = [*PAIR, "fold", "record_id", "predicted_class", "probabilities"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomcast import config as C
+from bloomcast.runtime import cut_lineage
 
 
 def _hit(parameter: str):
@@ -68,8 +69,18 @@ def genus_panels(clean: DataFrame) -> DataFrame:
 _GENUS_COLUMNS = {g: f"genus_{g}" for g in C.GENERA}
 
 
-def _with_cyano_total(records: DataFrame, panels: DataFrame) -> DataFrame:
+def panels_from_records(records: DataFrame) -> DataFrame:
+    """The genus panel of each network from record rows carrying ``genus_<name>`` columns:
+    a record's genus value is non-NULL exactly when it has a non-NULL reading of it, so this
+    equals ``genus_panels`` on the long rows while reading the far smaller record table."""
+    flags = [F.max(F.col(f"genus_{g}").isNotNull().cast("int")).alias(f"panel_{g}") for g in C.GENERA]
+    return records.groupBy("network_id").agg(*flags)
+
+
+def _with_cyano_total(records: DataFrame, panels: DataFrame | None = None) -> DataFrame:
     """Add ``n_genera`` and ``cyano_total`` from the genus columns and the network panel."""
+    if panels is None:
+        panels = panels_from_records(records)
     joined = records.join(panels, "network_id", "left")
     in_panel = {g: F.coalesce(F.col(f"panel_{g}"), F.lit(0)) == 1 for g in C.GENERA}
     has = {g: in_panel[g] & F.col(f"genus_{g}").isNotNull() for g in C.GENERA}
@@ -84,15 +95,17 @@ def _with_cyano_total(records: DataFrame, panels: DataFrame) -> DataFrame:
 
 def cyano_totals(clean: DataFrame) -> DataFrame:
     """Per record: genera of the network panel it reports and their sum when complete."""
-    records = _records(clean, _GENUS_COLUMNS)
-    return _with_cyano_total(records, genus_panels(clean)) \
+    records = cut_lineage(_records(clean, _GENUS_COLUMNS))
+    return _with_cyano_total(records) \
         .select("record_id", "network_id", "n_genera", "cyano_total")
 
 
 def record_rows(clean: DataFrame) -> DataFrame:
     """One wide row per record: header, the 14 measurement columns and ``cyano_total``."""
-    records = _records(clean, {**C.PARAMETER_COLUMNS, **_GENUS_COLUMNS})
-    wide = _with_cyano_total(records, genus_panels(clean))
+    # Materialised once: the panel and the join both read the record table, so the long
+    # lab rows are scanned and shuffled a single time.
+    records = cut_lineage(_records(clean, {**C.PARAMETER_COLUMNS, **_GENUS_COLUMNS}))
+    wide = _with_cyano_total(records)
     return wide.select("record_id", *C.HEADER_COLUMNS, *C.MEASUREMENT_COLUMNS, "cyano_total")
 
 

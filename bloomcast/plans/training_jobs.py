@@ -130,18 +130,46 @@ def refit_champion(spark: SparkSession, base_dir: str) -> DataFrame:
     return bundles.select(*PAIR, "family", "params", "classes", "features", "center", "scale")
 
 
+def model_table_path(spark: SparkSession, base_dir: str) -> str:
+    """The model table of one data folder, shared by every training run over it."""
+    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "models", digest)
+
+
+def store_bundles(bundles: DataFrame, table: str, run_id: int) -> DataFrame:
+    """Write a new version of the model table: this run's bundles replace their pairs and
+    every pair that could not be retrained keeps its previous bundle. Returns the table as
+    reloaded from the new version."""
+    spark = bundles.sparkSession
+    fresh = cut_lineage(bundles.withColumn("run_id", F.lit(run_id).cast("long"))
+                        .withColumn("trained_at", F.current_timestamp()))
+    previous = snapshots.latest(spark, table)
+    version = (previous or 0) + 1
+    merged = fresh
+    if previous is not None:
+        stored = spark.read.parquet(snapshots.version_path(table, previous))
+        merged = stored.join(fresh.select(*PAIR), PAIR, "left_anti").unionByName(fresh)
+    snapshots.write_version(merged, table, version)
+    return spark.read.parquet(snapshots.version_path(table, version))
+
+
+def retrain(curated_rows: DataFrame, model_table: str, run_id: int | None = None) -> DataFrame:
+    """Train every eligible pair on a curated table, store the bundles and reload them."""
+    run = training.TrainingRun(FE.build_features(curated_rows), run_id or int(time.time()))
+    return store_bundles(run.bundles(), model_table, run.run_id)
+
+
 def train_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole training run: log every candidate, store one bundle per pair, then log the
-    champions' metrics and write the leaderboard; returns the champions."""
-    run = _run(spark, base_dir)
-    candidates = cut_lineage(run.candidates())
+    """The whole training job: log every candidate, store one bundle per pair (keeping the
+    previous bundle of pairs that could not be retrained), then log the champions' metrics
+    and write the leaderboard; returns the champions."""
+    run = training.TrainingRun(feature_table(spark, base_dir), int(time.time()))
+    candidates = cut_lineage(run.candidates().withColumn("run_id", F.lit(run.run_id).cast("long")))
     champions = cut_lineage(run.champions())
-    trials_log = scratch_path(spark, "model_trials")
-    candidates.write.parquet(trials_log)
-    bundles = run.bundles()
-    sinks.replace_if_nonempty(bundles, scratch_path(spark, "model_bundles"))
-    sinks.append_new(champions, scratch_path(spark, "training_metrics"), PAIR)
-    board = candidates.withColumn("run_id", F.lit(run.run_id).cast("long")) \
-        .withColumn("trial_id", F.monotonically_increasing_id())
+    candidates.write.parquet(scratch_path(spark, "model_trials"))
+    store_bundles(run.bundles(), model_table_path(spark, base_dir), run.run_id)
+    sinks.append_new(champions.withColumn("run_id", F.lit(run.run_id).cast("long")),
+                     scratch_path(spark, "training_metrics"), ["run_id", *PAIR])
+    board = candidates.withColumn("trial_id", F.monotonically_increasing_id())
     selection.leaderboard(board).write.parquet(scratch_path(spark, "leaderboard"))
     return champions

@@ -56,23 +56,14 @@ def record_headers(clean: DataFrame) -> DataFrame:
     return _records(clean, {}).select("record_id", *C.HEADER_COLUMNS, "n_header_variants")
 
 
-def genus_panels(clean: DataFrame) -> DataFrame:
-    """Per network, a 0/1 flag per genus: has the network ever reported a value for it.
-
-    A partial aggregation: each task sends at most one row per network to the shuffle,
-    however large the network.
-    """
-    flags = [F.max(F.when(_hit(g), 1).otherwise(0)).alias(f"panel_{g}") for g in C.GENERA]
-    return clean.where(F.col("parameter").isin(C.GENERA)).groupBy("network_id").agg(*flags)
-
-
 _GENUS_COLUMNS = {g: f"genus_{g}" for g in C.GENERA}
 
 
 def panels_from_records(records: DataFrame) -> DataFrame:
     """The genus panel of each network from record rows carrying ``genus_<name>`` columns:
-    a record's genus value is non-NULL exactly when it has a non-NULL reading of it, so this
-    equals ``genus_panels`` on the long rows while reading the far smaller record table."""
+    a record's genus value is non-NULL exactly when it has a non-NULL reading of it, so the
+    panel comes from the record table rather than another pass over the long rows. Each
+    task sends at most one row per network to the shuffle, however large the network."""
     flags = [F.max(F.col(f"genus_{g}").isNotNull().cast("int")).alias(f"panel_{g}") for g in C.GENERA]
     return records.groupBy("network_id").agg(*flags)
 

@@ -46,12 +46,6 @@ def rain_by_gauge(rain3d: DataFrame, gauges: list[int] = C.RAIN_GAUGES) -> DataF
     return rain3d.groupBy("network_id", "day").agg(*cols)
 
 
-def discover_gauges(rain: DataFrame) -> list[int]:
-    """Distinct gauge ids present in ``rain`` (a small list), for deployments whose gauge set
-    is not configured."""
-    return sorted(r[0] for r in rain.select("sensor_id").distinct().collect())
-
-
 def join_weather(records: DataFrame, air_daily: DataFrame, rain_wide: DataFrame) -> DataFrame:
     """Attach the day's air extremes and rain columns; a missing match gives NULL.
 

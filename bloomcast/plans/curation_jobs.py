@@ -141,7 +141,7 @@ def export_curated_json(spark: SparkSession, base_dir: str) -> DataFrame:
     table = curation.curate_monthly_median(sources(spark, base_dir))
     line = F.to_json(F.struct(*[F.col(c) for c in table.columns]), {"ignoreNullFields": "false"})
     lines = cut_lineage(table.select("record_id", line.alias("line")))
-    lines.select("line").write.text(scratch_path(spark, "curated_json"))
+    sinks.write_json_lines(lines.select("line"), scratch_path(spark, "curated_json"))
     return lines
 
 

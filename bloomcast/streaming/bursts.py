@@ -60,19 +60,41 @@ def burst_report(state: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS) -> Da
         "n_events", F.size("record_ids").cast("long").alias("n_records"), "sources")
 
 
-def change_bursts(events: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS) -> DataFrame:
+def change_bursts(events: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS,
+                  bucket_seconds: int = 3600) -> DataFrame:
     """Batch form: all bursts of a table of change notifications.
 
-    A session window per network: Spark merges sessions inside each partition before the
-    shuffle, so what moves is bursts rather than events.
+    Sessionised without gathering a network's events into one task: events are ordered
+    within (network, hour) buckets; each bucket's first event looks back to the last event
+    of the previous non-empty bucket, and a burst that began in an earlier bucket is
+    carried forward through a per-network scan of the small bucket table. Bursts are then
+    grouped by (network, start), aggregating partially before the shuffle.
     """
-    session = F.session_window("changed_at", f"{gap_seconds} seconds")
-    state = events.groupBy("network_id", session.alias("_w")).agg(
+    gap = gap_seconds * 1_000_000
+    ev = events.select("network_id", "event_id", "record_id", "source", "changed_at",
+                       F.unix_micros("changed_at").alias("_t")) \
+        .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
+    in_bucket = Window.partitionBy("network_id", "_b").orderBy("_t", "event_id")
+    buckets = ev.groupBy("network_id", "_b").agg(F.max("_t").alias("_bmax"))
+    by_bucket = Window.partitionBy("network_id").orderBy("_b")
+    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket))
+    prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_bmax"))
+    flagged = ev.join(buckets.select("network_id", "_b", "_prev_bmax"), ["network_id", "_b"]) \
+        .withColumn("_start_t", F.when(prev.isNull() | (F.col("_t") - prev >= gap), F.col("_t")))
+    flagged = flagged.withColumn(
+        "_last_start", F.max("_start_t").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = flagged.groupBy("network_id", "_b").agg(F.max("_start_t").alias("_bstart")) \
+        .withColumn("_carry", F.max("_bstart").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+    assigned = flagged.join(starts.select("network_id", "_b", "_carry"), ["network_id", "_b"]) \
+        .withColumn("_burst", F.coalesce(F.col("_last_start"), F.col("_carry")))
+    state = assigned.groupBy("network_id", "_burst").agg(
         F.min("changed_at").alias("burst_start"), F.max("changed_at").alias("burst_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.collect_set("record_id").alias("record_ids"),
-        F.array_sort(F.collect_set("source")).alias("sources")).drop("_w")
-    return burst_report(state, gap_seconds)
+        F.count(F.lit(1)).alias("n_events"), F.count_distinct("record_id").alias("n_records"),
+        F.array_sort(F.collect_set("source")).alias("sources"))
+    return state.select(
+        "network_id", "burst_start", "burst_end",
+        (F.col("burst_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("fires_at"),
+        "n_events", "n_records", "sources")
 
 
 def apply_burst_batch(batch: DataFrame, batch_id: int, table: str,

@@ -217,3 +217,38 @@ def test_fixed_decimals(spark, value, decimals, expected):
 def test_whole_numbers_have_no_point(spark):
     df = spark.createDataFrame([(25.0,), (25.25,)], "v double")
     assert [r[0] for r in df.select(text.whole_or_two_decimals(F.col("v"))).collect()] == ["25", "25.25"]
+
+
+def test_change_bursts_match_brute_force(spark):
+    import numpy as np
+
+    from bloomcast.streaming import bursts
+    # Made-up notifications: two networks, random gaps around the ten-second threshold.
+    rng = np.random.default_rng(7)
+    rows, eid = [], 0
+    for network in (1, 2):
+        t = dt.datetime(2024, 1, 1)
+        for _ in range(300):
+            t += dt.timedelta(seconds=float(rng.choice([0, 1, 5, 9.999, 10, 11, 60, 4000])))
+            eid += 1
+            rows.append((eid, network, str(rng.choice(["lab_results", "air_readings"])), "INSERT",
+                         int(rng.integers(1, 20)) if rng.random() < 0.8 else None, t, t))
+    df = spark.createDataFrame(rows, "event_id long, network_id long, source string, op string, record_id long, "
+                                     "changed_at timestamp, received_at timestamp")
+    expected = []
+    for network in (1, 2):
+        evs = sorted((r for r in rows if r[1] == network), key=lambda r: (r[5], r[0]))
+        current = [evs[0]]
+        for prev, e in zip(evs, evs[1:]):
+            if (e[5] - prev[5]).total_seconds() < 10:
+                current.append(e)
+            else:
+                expected.append((network, current))
+                current = [e]
+        expected.append((network, current))
+    want = {(n, b[0][5]): (b[-1][5], len(b), len({e[4] for e in b if e[4] is not None}),
+                           sorted({e[2] for e in b})) for n, b in expected}
+    for bucket in (3600, 7):
+        got = {(r.network_id, r.burst_start): (r.burst_end, r.n_events, r.n_records, list(r.sources))
+               for r in bursts.change_bursts(df, bucket_seconds=bucket).collect()}
+        assert got == want

@@ -51,3 +51,25 @@ def test_invalid_rows_are_quarantined(spark):
     refused = {r.reading_id: r.reject_reason for r in ingest.quarantined_lab_results(raw).collect()}
     assert refused == {1: "invalid_date", 2: "invalid_date", 3: "invalid_date", 4: "empty_parameter",
                        5: "missing_date"}
+
+
+def test_append_new_is_idempotent(spark):
+    import tempfile as tf
+
+    from bloomcast.sources import sinks
+    path = os.path.join(tf.mkdtemp(prefix="append-"), "metrics")
+    rows = spark.createDataFrame([(1, "C1", 0.5), (2, "C1", 0.7)], "run_id long, site string, macro_f1 double")
+    sinks.append_new(rows, path, ["run_id", "site"])
+    sinks.append_new(rows, path, ["run_id", "site"])
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_replace_if_nonempty_keeps_table_on_empty_result(spark):
+    import tempfile as tf
+
+    from bloomcast.sources import sinks
+    path = os.path.join(tf.mkdtemp(prefix="replace-"), "curated")
+    rows = spark.createDataFrame([(1, "C1")], "record_id long, site string")
+    assert sinks.replace_if_nonempty(rows, path)
+    assert not sinks.replace_if_nonempty(rows.limit(0), path)
+    assert spark.read.parquet(path).count() == 1

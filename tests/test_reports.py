@@ -44,3 +44,25 @@ def test_format_report_rows_rounds_exact_binary_values(spark, medium_dir):
             v = r[c]
             want = "" if pd.isna(v) else _exact(v, 0) if float(v).is_integer() else _exact(v, 2)
             assert got[f"{c}_text"] == want, (rid, c, v)
+
+
+def test_exported_json_parses_back_to_the_curated_rows(spark, medium_dir):
+    import json
+
+    from bloomcast.plans import curation_jobs
+    lines = curation_jobs.export_curated_json(spark, medium_dir).toPandas()
+    rows = curated(spark, medium_dir).toPandas().set_index("record_id")
+    assert len(lines) == len(rows)
+    for _, line in lines.iterrows():
+        parsed = json.loads(line.line)
+        assert set(parsed) == set(rows.columns) | {"record_id"}
+        row = rows.loc[line.record_id]
+        for c, v in parsed.items():
+            if c == "record_id":
+                assert v == line.record_id
+            elif c == "sample_date":
+                assert v == (row[c].isoformat() if row[c] is not None else None)
+            elif v is None:
+                assert pd.isna(row[c])
+            else:
+                assert v == row[c], (c, v, row[c])

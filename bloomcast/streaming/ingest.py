@@ -4,6 +4,11 @@ New files in a landing folder are read with the declared raw schema, one micro-b
 time. A batch keeps only readings whose id is not yet in the clean table or the
 quarantine, so re-deliveries in later batches and replayed batches add nothing; late rows
 are kept whatever their sample date.
+
+Both outputs are partitioned by ``id_block`` (the reading id divided by a block size).
+Reading ids are load sequence numbers, so a batch touches few blocks: new readings fall in
+the newest blocks and re-deliveries in the blocks of their first delivery. The duplicate
+check reads only the blocks the batch touches, not the whole table.
 """
 
 from __future__ import annotations
@@ -16,8 +21,23 @@ from bloomcast.sources.schemas import LAB_RESULTS
 from bloomcast.sources.sinks import path_exists
 
 
-def _known_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    frames = [spark.read.parquet(p).select("reading_id") for p in paths if path_exists(spark, p)]
+ID_BLOCK = 1_000_000
+# Above this many touched blocks the duplicate check reads the whole tables instead.
+MAX_PRUNED_BLOCKS = 10_000
+
+
+def id_block(reading_id):
+    return F.floor(reading_id / F.lit(ID_BLOCK)).cast("long")
+
+
+def _known_ids(spark: SparkSession, paths: list[str], blocks: list[int] | None) -> DataFrame | None:
+    frames = []
+    for p in paths:
+        if path_exists(spark, p):
+            ids = spark.read.schema("reading_id long, id_block long").parquet(p)
+            if blocks is not None:
+                ids = ids.where(F.col("id_block").isin(blocks))
+            frames.append(ids.select("reading_id"))
     if not frames:
         return None
     out = frames[0]
@@ -30,19 +50,26 @@ def apply_lab_batch(batch: DataFrame, clean_path: str, quarantine_path: str) ->
     """Validate one micro-batch and append its new readings to the clean table or the
     quarantine."""
     spark = batch.sparkSession
-    classified = ingest.classify_lab_rows(batch)
-    known = _known_ids(spark, [clean_path, quarantine_path])
-    if known is not None:
-        classified = classified.join(known, "reading_id", "left_anti")
+    classified = ingest.classify_lab_rows(batch).withColumn("id_block", id_block(F.col("reading_id")))
     classified = classified.persist()
     try:
-        classified.where(F.col("reject_reason").isNull()).select(*ingest.CLEAN_COLUMNS) \
-            .write.mode("append").parquet(clean_path)
-        ingest.quarantine_rows(classified).write.mode("append").parquet(quarantine_path)
+        touched = classified.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
+        blocks = [r[0] for r in touched] if len(touched) <= MAX_PRUNED_BLOCKS else None
+        known = _known_ids(spark, [clean_path, quarantine_path], blocks)
+        fresh = classified if known is None else classified.join(known, "reading_id", "left_anti")
+        fresh.where(F.col("reject_reason").isNull()).select(*ingest.CLEAN_COLUMNS, "id_block") \
+            .write.mode("append").partitionBy("id_block").parquet(clean_path)
+        ingest.quarantine_rows(fresh).withColumn("id_block", id_block(F.col("reading_id"))) \
+            .write.mode("append").partitionBy("id_block").parquet(quarantine_path)
     finally:
         classified.unpersist()
 
 
+def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The clean table written by the stream, in the batch job's columns."""
+    return spark.read.parquet(clean_path).select(*ingest.CLEAN_COLUMNS)
+
+
 def start_lab_ingest(spark: SparkSession, landing_dir: str, clean_path: str, quarantine_path: str,
                      checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
     """Start the ingestion stream; returns the running query."""

@@ -73,3 +73,19 @@ def test_replace_if_nonempty_keeps_table_on_empty_result(spark):
     assert sinks.replace_if_nonempty(rows, path)
     assert not sinks.replace_if_nonempty(rows.limit(0), path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_stream_batches_count_each_reading_once(spark, data_root):
+    import tempfile as tf
+
+    from bloomcast.streaming import ingest as stream_ingest
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "lab_results")
+    first = raw.where("reading_id % 2 = 0")
+    out = tf.mkdtemp(prefix="stream-ingest-")
+    clean_path, quarantine_path = os.path.join(out, "clean"), os.path.join(out, "quarantine")
+    stream_ingest.apply_lab_batch(first, clean_path, quarantine_path)
+    stream_ingest.apply_lab_batch(first, clean_path, quarantine_path)  # a replayed batch
+    stream_ingest.apply_lab_batch(raw, clean_path, quarantine_path)  # re-deliveries of batch one
+    clean = stream_ingest.read_clean(spark, clean_path)
+    assert clean.count() == ingest.clean_lab_results(raw).count()
+    assert clean.select("reading_id").distinct().count() == clean.count()

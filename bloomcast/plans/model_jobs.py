@@ -125,3 +125,16 @@ def upsert_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     observed = curation_jobs.alert_levels_monthly(spark, base_dir)
     return alert_history.forecast_hit_rate(read_table(spark, base_dir, "alert_history"), observed)
+
+
+def forecast_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One JSON document per site and forecast date: for each target, the label, the model's
+    name, its rounded cross-validated metrics and its parameters."""
+    report = forecast_report(spark, base_dir)
+    entry = F.struct(F.col("target").alias("key"), F.struct(
+        "label", "model", "macro_f1", "roc_auc", "weighted_precision", "params").alias("value"))
+    nested = report.groupBy("network_id", "site", "forecast_date").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("forecasts"))
+    body = F.struct(F.col("site").alias("site"), F.col("forecast_date").alias("forecast_date"), "forecasts")
+    return nested.select("network_id", "site", "forecast_date",
+                         F.to_json(body, {"ignoreNullFields": "false"}).alias("response"))

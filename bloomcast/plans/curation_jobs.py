@@ -147,11 +147,9 @@ def export_curated_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_levels_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed alert class and label per monthly record and target; nothing imputed."""
-    clean = clean_lab(spark, base_dir)
-    dated = curation.dated_records(clean)
-    chosen = monthly.monthly_representative(dated).select("network_id", "site", "month_start", "record_id")
-    values = dated.select("record_id", "chlorophyll", "cyano_total", "algae_total")
-    rows = chosen.join(values, "record_id")
+    monthly_rows = curation.monthly_records(clean_lab(spark, base_dir))
+    rows = monthly_rows.select("network_id", "site", F.trunc("sample_date", "month").alias("month_start"),
+                               "record_id", "chlorophyll", "cyano_total", "algae_total")
     dominance = fills.dominance_pct(F.col("cyano_total"), F.col("algae_total"))
     per_target = F.array(
         F.struct(F.lit("Clorofila").alias("target"), F.col("chlorophyll").alias("value")),

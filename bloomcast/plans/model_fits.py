@@ -2,8 +2,9 @@
 
 Each task receives the rows of one (pair, split scheme, fold, family, parameters) group
 with a ``role`` of 'train' or 'test' and the selected features as an array. It scales on
-its training rows (mean and population deviation, 1 when 0), weights classes in balance
-for the linear and forest families, fits, and returns one prediction row per test row.
+its training rows (mean and population deviation, 1 when 0) unless the rows carry a
+given centre and scale, weights classes in balance for the linear and forest families,
+fits, and returns one prediction row per test row.
 Seeds derive from the group key, so reruns give the same models.
 """
 
@@ -79,7 +80,11 @@ def fit_and_predict(pdf: pd.DataFrame) -> pd.DataFrame:
         return _empty()
     Xtr = np.vstack(train["xs"].to_numpy()).astype(float)
     Xte = np.vstack(test["xs"].to_numpy()).astype(float)
-    center, scale = scale_fit(Xtr)
+    given = first.get("center") if "center" in pdf.columns else None
+    if given is not None and not (isinstance(given, float) and np.isnan(given)):
+        center, scale = np.asarray(given, dtype=float), np.asarray(first["scale"], dtype=float)
+    else:
+        center, scale = scale_fit(Xtr)
     params = json.loads(first["params"])
     seed = seed_of(first["network_id"], first["site"], first["target"], first["n_splits"], first["fold"],
                    first["model"], first["params"])

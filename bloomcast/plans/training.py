@@ -73,8 +73,23 @@ def selected_lists(selection_rows: DataFrame) -> DataFrame:
         .select(*PAIR, F.transform("_s", lambda s: s["feature"]).alias("selected"))
 
 
+def pair_scaling(rows: DataFrame) -> DataFrame:
+    """Centre and scale arrays (selected-feature order) over all labelled rows of each pair:
+    mean and population deviation, 1 when the deviation is 0."""
+    long = rows.select(*PAIR, F.posexplode("xs").alias("_j", "_v"))
+    stats = long.groupBy(*PAIR, "_j").agg(F.avg("_v").alias("_c"), F.stddev_pop("_v").alias("_s"))
+    ordered = stats.groupBy(*PAIR).agg(F.array_sort(F.collect_list(F.struct("_j", "_c", "_s"))).alias("_a"))
+    return ordered.select(*PAIR, F.transform("_a", lambda a: a["_c"]).alias("center"),
+                          F.transform("_a", lambda a: F.when(a["_s"] == 0, F.lit(1.0)).otherwise(a["_s"]))
+                          .alias("scale"))
+
+
 def _fit(tasks: DataFrame) -> DataFrame:
-    cols = [*PAIR, "n_splits", "fold", "model", "params", "role", "record_id", "position", "label", "xs"]
+    if "center" not in tasks.columns:
+        tasks = tasks.withColumn("center", F.lit(None).cast("array<double>")) \
+            .withColumn("scale", F.lit(None).cast("array<double>"))
+    cols = [*PAIR, "n_splits", "fold", "model", "params", "role", "record_id", "position", "label", "xs",
+            "center", "scale"]
     keys = [*PAIR, "n_splits", "fold", "model", "params"]
     return spread_groups(tasks.select(*cols), keys).groupBy(*keys) \
         .applyInPandas(model_fits.fit_and_predict, model_fits.PREDICTION_SCHEMA)
@@ -119,7 +134,8 @@ def grid_search(data: TrainingData, selected: DataFrame) -> DataFrame:
     a fold without predictions scores 0; ties go to the earlier grid candidate."""
     grid = [("logistic", p) for p in LOGISTIC_CANDIDATES] + [("forest", p) for p in FOREST_CANDIDATES]
     rows = data.selected_rows(selected)
-    pred = _fit(fold_tasks(rows, C.TUNING_SPLITS, grid))
+    # Tuning scales over all labelled rows of the pair, as the evaluation does not.
+    pred = _fit(fold_tasks(rows, C.TUNING_SPLITS, grid).join(pair_scaling(rows), PAIR))
     keys = PAIR + ["model", "params", "fold"]
     per_fold = metrics.classification_scores(pred, keys, "truth", "predicted_class")
     means = per_fold.groupBy(*PAIR, "model", "params").agg(

@@ -35,16 +35,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and restart lineage there.
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and read it back.
 
-    Used between long stages so a lost executor recomputes from the checkpoint rather
-    than from the raw tables, and so later plans stay small.
+    Used between long stages: a lost executor recomputes from the written table rather
+    than from the raw sources, later plans stay small, and the file sizes give the
+    optimiser real statistics (a checkpointed RDD has none). One job writes the data;
+    nothing is computed twice.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()

@@ -11,12 +11,12 @@ _RAIN_COLS = ",\n  ".join(f"max(rain_3d) FILTER (WHERE sensor_id = {g}) AS rain_
 
 WEATHER_CTE = r""",
 air_daily AS (
-  SELECT network_id, CAST(observed_at AS DATE) AS day, max(air_temp_c) AS air_temp_max,
+  SELECT network_id, CAST(timezone('UTC', observed_at) AS DATE) AS day, max(air_temp_c) AS air_temp_max,
          min(air_temp_c) AS air_temp_min, count(*) AS n_readings
   FROM air_readings WHERE air_temp_c IS NOT NULL GROUP BY ALL
 ),
 rain_daily AS (
-  SELECT network_id, sensor_id, CAST(observed_at AS DATE) AS day, sum(rain_mm) AS rain_day
+  SELECT network_id, sensor_id, CAST(timezone('UTC', observed_at) AS DATE) AS day, sum(rain_mm) AS rain_day
   FROM (SELECT DISTINCT * FROM rain_readings WHERE rain_mm IS NOT NULL) GROUP BY ALL
 ),
 rain3 AS (

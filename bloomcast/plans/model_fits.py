@@ -217,7 +217,10 @@ IMPUTE_STATS_SCHEMA = ("network_id long, site string, season string, variable st
                        "median double, mae double, mae_model double, value_range double")
 
 
-def impute_group_task(variables: list[tuple[str, list[str]]], force_median: bool, with_model_error: bool,
+IMPUTE_STAT_COLUMNS = ["n_complete", "mae_median", "mae_model", "value_range"]
+
+
+def impute_group_task(variables: list[tuple[str, list[str]]], force_median: bool, with_model_error,
                       output: str = "rows"):
     """A grouped task running the imputation chain for one (network, site, season) group.
 
@@ -226,7 +229,12 @@ def impute_group_task(variables: list[tuple[str, list[str]]], force_median: bool
     the mean of three contiguous folds' errors (ordered by date then record id, larger
     folds first). A row with the variable missing and all predictors present is filled by
     the forest when its error is strictly lower, else by the median.
+
+    The forest's error is computed where it decides a fill, and always for the variables in
+    ``with_model_error`` (True for all). Row output carries the group's statistics per
+    variable as ``<variable>_<stat>`` columns.
     """
+    always = set(v for v, _ in variables) if with_model_error is True else set(with_model_error or ())
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         df = pdf.sort_values(["sample_date", "record_id"]).reset_index(drop=True)
@@ -251,7 +259,7 @@ def impute_group_task(variables: list[tuple[str, list[str]]], force_median: bool
                 mae = float(np.mean(np.abs(yv - med)))
                 stat.update(median=med, mae=mae, value_range=float(yv.max() - yv.min()))
                 use_model = False
-                if with_model_error or (not force_median and fillable.any()):
+                if variable in always or (not force_median and fillable.any()):
                     sizes = [len(a) for a in np.array_split(np.arange(n_complete), C.FOREST_FOLDS)]
                     bounds = np.cumsum([0] + sizes)
                     errs = []
@@ -279,6 +287,10 @@ def impute_group_task(variables: list[tuple[str, list[str]]], force_median: bool
                         df.loc[fillable, variable] = med
                         method[fillable.to_numpy()] = "mediana"
             df[f"{variable}_method"] = method.to_numpy()
+            df[f"{variable}_n_complete"] = float(n_complete)
+            df[f"{variable}_mae_median"] = stat["mae"]
+            df[f"{variable}_mae_model"] = stat["mae_model"]
+            df[f"{variable}_value_range"] = stat["value_range"]
             if n_complete >= C.MIN_COMPLETE_ROWS:
                 out_stats.append(stat)
         if output == "stats":

@@ -220,7 +220,7 @@ class TrainingRun:
 
     def candidates(self) -> DataFrame:
         cols = [*PAIR, "model", "params", "n_folds", "macro_f1", "weighted_precision", "roc_auc"]
-        return self.evaluation().select(*cols).unionByName(self.network().select(*cols))
+        return union_results([self.evaluation().select(*cols), self.network().select(*cols)])
 
     def champions(self) -> DataFrame:
         cands = self.candidates().withColumn("trial_id", selection.family_rank(F.col("model")).cast("long"))

@@ -15,6 +15,7 @@ from bloomcast.operators import imputation, selection
 from bloomcast.operators import features as FE
 from bloomcast.plans import imputation_models, training
 from bloomcast.plans.feature_jobs import feature_table
+from bloomcast.plans.curation import finish
 from bloomcast.plans.inputs import sources
 from bloomcast.runtime import checkpoint_root, cut_lineage, scratch_path
 from bloomcast.sources import sinks
@@ -25,10 +26,14 @@ PREDICTION_COLUMNS = [*PAIR, "fold", "record_id", "predicted_class", "probabilit
 
 
 def curate_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The curated table with model-or-median imputation; writes the table only when the
-    result is non-empty."""
-    table = cut_lineage(imputation_models.curate_monthly(sources(spark, base_dir)))
+    """The curated table with model-or-median imputation. Writes the table (only when the
+    result is non-empty), the imputation audit and the nitrogen diagnostics."""
+    chain = cut_lineage(imputation_models.model_chain(sources(spark, base_dir), diagnose=tuple(C.NITROGEN_VARIABLES)))
+    table = cut_lineage(finish(chain))
     sinks.replace_if_nonempty(table, scratch_path(spark, "curated_monthly"))
+    imputation.imputation_audit(chain).write.parquet(scratch_path(spark, "imputation_audit"))
+    imputation_models.chain_diagnostics(chain, C.NITROGEN_VARIABLES) \
+        .write.parquet(scratch_path(spark, "imputation_diagnostics"))
     return table
 
 

@@ -81,3 +81,17 @@ def test_model_imputation_laws(spark, medium_dir):
         a, b = model[c], median[c]
         assert ((a == b) | (a.isna() & b.isna()) | (np.isclose(a.astype(float), b.astype(float))
                                                       if a.dtype.kind == "f" else False)).all(), c
+
+
+def test_chain_diagnostics_laws(spark, medium_dir):
+    src = sources(spark, medium_dir)
+    chain = imputation_models.model_chain(src, diagnose=tuple(C.NITROGEN_VARIABLES))
+    diag = imputation_models.chain_diagnostics(chain, C.NITROGEN_VARIABLES).toPandas()
+    assert len(diag) > 0
+    assert not diag.duplicated(["network_id", "site", "season", "variable"]).any()
+    assert (diag["model_applied"] == (diag["mae_model"] < diag["mae_median"])).all()
+    zero = diag["value_range"] == 0
+    assert diag.loc[zero, "pct_model"].isna().all()
+    ok = ~zero
+    assert np.allclose(diag.loc[ok, "pct_model"], 100 * diag.loc[ok, "mae_model"] / diag.loc[ok, "value_range"])
+    assert ((diag["mae_model"] >= 0) & (diag["mae_model"] <= diag["value_range"] + 1e-9)).all()

@@ -43,3 +43,27 @@ def test_distinct_records_within_five_percent(spark, medium_dir):
             assert r.n_records == true
         else:
             assert abs(r.n_records - true) <= 0.05 * true
+
+
+def test_approximate_median_baseline_ranks(spark, medium_dir):
+    from pyspark.sql import functions as F
+
+    from bloomcast.operators import imputation
+    from bloomcast.plans import curation
+    from bloomcast.plans.inputs import sources
+    chain = curation.median_chain(sources(spark, medium_dir)).where(F.col("site").isNotNull())
+    got = report_jobs.median_baseline_approx(spark, medium_dir).toPandas()
+    values = {}
+    for v in imputation.IMPUTED_VARIABLES:
+        rows = chain.where(F.col(f"{v}_complete")).select("network_id", "site", "season", F.col(v).alias("x")).toPandas()
+        for key, group in rows.groupby(["network_id", "site", "season"]):
+            values[(*key, v)] = np.sort(group["x"].to_numpy())
+    expected_groups = {k for k, vals in values.items() if len(vals) >= 5}
+    assert {(r.network_id, r.site, r.season, r.variable) for r in got.itertuples()} == expected_groups
+    for r in got.itertuples():
+        vals = values[(r.network_id, r.site, r.season, r.variable)]
+        n = len(vals)
+        assert r.n_complete == n
+        ranks = np.nonzero(vals == r.median)[0] + 1
+        assert len(ranks) and np.abs(ranks - math.ceil(n / 2)).min() <= max(1, math.floor(0.01 * n))
+        assert math.isclose(r.mae, np.mean(np.abs(vals - r.median)), rel_tol=1e-9, abs_tol=1e-9)

@@ -21,11 +21,13 @@ from bloomcast.sources.ingest import valid_lab_rows
 
 @dataclass
 class Sources:
-    """The four raw inputs of curation."""
+    """The four raw inputs of curation, and optionally an already stored dated-record
+    table derived from ``lab`` (see ``dated_records``)."""
     lab: DataFrame
     depth: DataFrame
     air: DataFrame
     rain: DataFrame
+    dated: DataFrame | None = None
 
 
 def dated_records(clean: DataFrame) -> DataFrame:
@@ -33,20 +35,21 @@ def dated_records(clean: DataFrame) -> DataFrame:
     return monthly.fill_level(monthly.from_cutoff(records.record_rows(clean)))
 
 
-def monthly_records(clean: DataFrame, materialize: bool = True) -> DataFrame:
-    """The representative record of each network, site and month, with its values.
-
-    The dated record table feeds the level fill, the day counts, the missing shares and
-    the final semi-join; it is materialised once (record grain, far smaller than the long
-    lab table) so those branches read it instead of re-aggregating the lab rows.
-    """
-    dated = dated_records(clean)
-    if materialize:
-        dated = cut_lineage(dated)
+def monthly_from_dated(dated: DataFrame) -> DataFrame:
+    """The representative record of each network, site and month, with its values."""
     chosen = monthly.monthly_representative(dated).select("record_id")
     return dated.join(chosen, "record_id", "left_semi")
 
 
+def source_dated(src: Sources) -> DataFrame:
+    """The dated record table: the stored one when given, else computed and materialised
+    once (record grain, far smaller than the long lab table), since the level fill, day
+    counts, missing shares and the semi-join all read it."""
+    if src.dated is not None:
+        return src.dated
+    return cut_lineage(dated_records(valid_lab_rows(src.lab)))
+
+
 def weather_tables(src: Sources) -> tuple[DataFrame, DataFrame]:
     return (weather.daily_air_extremes(src.air),
             weather.rain_by_gauge(weather.rainfall_3d(src.rain)))
@@ -60,8 +63,7 @@ def with_weather(rows: DataFrame, src: Sources) -> DataFrame:
 def pre_imputation_rows(src: Sources) -> DataFrame:
     """Monthly rows after thermal back-fill, weather, calendar, water-temperature fill,
     the biology filter and the air-temperature fill: the imputation chain's input."""
-    clean = valid_lab_rows(src.lab)
-    rows = monthly_records(clean)
+    rows = monthly_from_dated(source_dated(src))
     rows = thermal.backfill_thermal_state(rows, src.depth).drop("state_origin")
     rows = with_weather(rows, src)
     rows = fills.with_calendar(rows)

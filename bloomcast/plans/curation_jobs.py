@@ -10,7 +10,7 @@ from bloomcast import config as C
 from bloomcast.functions import alerts
 from bloomcast.operators import fills, imputation, monthly, records, thermal, weather
 from bloomcast.plans import curation
-from bloomcast.plans.inputs import CURATION_TABLES, clean_lab, curated, sources
+from bloomcast.plans.inputs import CURATION_TABLES, clean_lab, curated, dated_table, sources
 from bloomcast.runtime import cut_lineage, scratch_path, stored_table_path
 from bloomcast.sources import ingest, sinks
 from bloomcast.sources.tables import read_table
@@ -43,21 +43,20 @@ def distinct_sites(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fill_level(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curation.dated_records(clean_lab(spark, base_dir)).select(
-        "record_id", "network_id", "sample_date", "level_m", "level_source")
+    return dated_table(spark, base_dir).select("record_id", "network_id", "sample_date", "level_m", "level_source")
 
 
 def sites_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monthly.sites_per_day(curation.dated_records(clean_lab(spark, base_dir)))
+    return monthly.sites_per_day(dated_table(spark, base_dir))
 
 
 def missing_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monthly.missing_share(curation.dated_records(clean_lab(spark, base_dir))).select(
+    return monthly.missing_share(dated_table(spark, base_dir)).select(
         "record_id", "n_missing", "missing_share")
 
 
 def monthly_representative(spark: SparkSession, base_dir: str) -> DataFrame:
-    return monthly.monthly_representative(curation.dated_records(clean_lab(spark, base_dir)))
+    return monthly.monthly_representative(dated_table(spark, base_dir))
 
 
 def daily_air_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,20 +73,20 @@ def rain_by_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     src = sources(spark, base_dir)
-    rows = curation.monthly_records(clean_lab(spark, base_dir))
+    rows = curation.monthly_from_dated(dated_table(spark, base_dir))
     return curation.with_weather(rows, src).select(
         "record_id", "network_id", "sample_date", "air_temp_max", "air_temp_min", *C.RAIN_COLUMNS)
 
 
 def fill_water_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = fills.with_calendar(curation.monthly_records(clean_lab(spark, base_dir)))
+    rows = fills.with_calendar(curation.monthly_from_dated(dated_table(spark, base_dir)))
     return fills.fill_water_temperature(rows).select(
         "record_id", "season", "water_temp", F.col("water_temp_filled").alias("filled"))
 
 
 def fill_air_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
     src = sources(spark, base_dir)
-    rows = curation.with_weather(curation.monthly_records(clean_lab(spark, base_dir)), src)
+    rows = curation.with_weather(curation.monthly_from_dated(dated_table(spark, base_dir)), src)
     rows = fills.has_biology(fills.with_calendar(rows))
     return fills.fill_air_temperature(rows).select("record_id", "air_temp_max", "air_temp_min")
 
@@ -105,7 +104,7 @@ def profile_thermal_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_thermal_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = curation.monthly_records(clean_lab(spark, base_dir))
+    rows = curation.monthly_from_dated(dated_table(spark, base_dir))
     filled = thermal.backfill_thermal_state(rows, read_table(spark, base_dir, "depth_readings"))
     return filled.select("record_id", "thermal_state", F.col("state_origin").alias("source"))
 
@@ -113,7 +112,7 @@ def backfill_thermal_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def curate_monthly_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated table with median imputation, stored for the jobs built on it; an empty
     result never replaces a stored table."""
-    table = cut_lineage(curation.curate_monthly_median(sources(spark, base_dir)))
+    table = cut_lineage(curation.curate_monthly_median(sources(spark, base_dir, stored=False)))
     target = stored_table_path(spark, "curated_monthly_median", base_dir, CURATION_TABLES)
     sinks.replace_if_nonempty(table, target)
     return table
@@ -138,7 +137,7 @@ def imputation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_curated_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated rows as JSON objects with explicit nulls, written as JSON lines to a new run
     folder; returns (record_id, line)."""
-    table = curation.curate_monthly_median(sources(spark, base_dir))
+    table = curated(spark, base_dir)
     line = F.to_json(F.struct(*[F.col(c) for c in table.columns]), {"ignoreNullFields": "false"})
     lines = cut_lineage(table.select("record_id", line.alias("line")))
     sinks.write_json_lines(lines.select("line"), scratch_path(spark, "curated_json"))
@@ -147,7 +146,7 @@ def export_curated_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_levels_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed alert class and label per monthly record and target; nothing imputed."""
-    monthly_rows = curation.monthly_records(clean_lab(spark, base_dir))
+    monthly_rows = curation.monthly_from_dated(dated_table(spark, base_dir))
     rows = monthly_rows.select("network_id", "site", F.trunc("sample_date", "month").alias("month_start"),
                                "record_id", "chlorophyll", "cyano_total", "algae_total")
     dominance = fills.dominance_pct(F.col("cyano_total"), F.col("algae_total"))

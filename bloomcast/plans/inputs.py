@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bloomcast.plans.curation import Sources, curate_monthly_median
+from bloomcast.plans.curation import Sources, curate_monthly_median, dated_records
 from bloomcast.runtime import stored_table
 from bloomcast.sources.ingest import clean_lab_results, valid_lab_rows
 from bloomcast.sources.tables import read_table
 
 
-def sources(spark: SparkSession, base_dir: str) -> Sources:
-    return Sources(*(read_table(spark, base_dir, t)
-                     for t in ("lab_results", "depth_readings", "air_readings", "rain_readings")))
+def sources(spark: SparkSession, base_dir: str, stored: bool = True) -> Sources:
+    """The curation inputs of ``base_dir``; with ``stored``, the dated-record table is read
+    from its stored copy (built on first use) instead of being derived again."""
+    tables = [read_table(spark, base_dir, t) for t in ("lab_results", "depth_readings", "air_readings",
+                                                          "rain_readings")]
+    return Sources(*tables, dated=dated_table(spark, base_dir) if stored else None)
+
+
+def dated_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide records from the cutoff on with the level filled, stored per source fingerprint."""
+    return stored_table(spark, "dated_records", base_dir, ("lab_results",),
+                        lambda: dated_records(clean_lab(spark, base_dir)))
 
 
 CURATION_TABLES = ("lab_results", "depth_readings", "air_readings", "rain_readings")
@@ -35,4 +44,4 @@ def curated(spark: SparkSession, base_dir: str) -> DataFrame:
     otherwise curation runs and stores it (see ``stored_table``).
     """
     return stored_table(spark, "curated_monthly_median", base_dir, CURATION_TABLES,
-                        lambda: curate_monthly_median(sources(spark, base_dir)))
+                        lambda: curate_monthly_median(sources(spark, base_dir, stored=False)))

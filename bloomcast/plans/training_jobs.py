@@ -144,10 +144,18 @@ def model_table_path(spark: SparkSession, base_dir: str) -> str:
 def store_bundles(bundles: DataFrame, table: str, run_id: int) -> DataFrame:
     """Write a new version of the model table: this run's bundles replace their pairs and
     every pair that could not be retrained keeps its previous bundle. Returns the table as
-    reloaded from the new version."""
+    reloaded from the new version.
+
+    Rows carry the model-table columns: logistic bundles are linear scorers (status 'ok')
+    that ``model_store.latest_models`` and the forecast job read; forest and network
+    bundles keep their fitted model in ``model_blob`` (status 'not_linear').
+    """
     spark = bundles.sparkSession
-    fresh = cut_lineage(bundles.withColumn("run_id", F.lit(run_id).cast("long"))
-                        .withColumn("trained_at", F.current_timestamp()))
+    stamped = bundles.withColumn("run_id", F.lit(run_id).cast("long")) \
+        .withColumn("trained_at", F.current_timestamp()) \
+        .withColumn("bundle_id", F.abs(F.xxhash64(*PAIR, "run_id"))) \
+        .withColumn("status", F.when(F.col("coef").isNotNull(), F.lit("ok")).otherwise(F.lit("not_linear")))
+    fresh = cut_lineage(stamped)
     previous = snapshots.latest(spark, table)
     version = (previous or 0) + 1
     merged = fresh

@@ -95,3 +95,23 @@ def test_chain_diagnostics_laws(spark, medium_dir):
     ok = ~zero
     assert np.allclose(diag.loc[ok, "pct_model"], 100 * diag.loc[ok, "mae_model"] / diag.loc[ok, "value_range"])
     assert ((diag["mae_model"] >= 0) & (diag["mae_model"] <= diag["value_range"] + 1e-9)).all()
+
+
+def test_store_bundles_keeps_pairs_not_retrained(spark):
+    import tempfile
+
+    from bloomcast.operators import model_store
+    from bloomcast.plans.training_jobs import store_bundles
+    schema = ("network_id long, site string, target string, family string, params string, classes array<int>, "
+              "features array<string>, center array<double>, scale array<double>, coef array<double>, "
+              "intercept array<double>, model_blob binary")
+    # Made-up bundles: two pairs in the first run, one of them again in the second.
+    first = spark.createDataFrame([
+        (1, "C1", "Clorofila", "logistic", '{"C": 1.0}', [0, 1], ["month"], [6.0], [3.0], [0.5, -0.5], [0.0, 0.0], b""),
+        (1, "TAC1", "Clorofila", "forest", "{}", [0, 1], ["month"], [6.0], [3.0], None, None, b"")], schema)
+    table = tempfile.mkdtemp(prefix="bundles-")
+    store_bundles(first, table, 1)
+    second = store_bundles(first.where("site = 'C1'"), table, 2).toPandas()
+    assert sorted(zip(second.site, second.run_id)) == [("C1", 2), ("TAC1", 1)]
+    readable = model_store.latest_models(store_bundles(first.where("site = 'C1'"), table, 3)).toPandas()
+    assert list(readable.site) == ["C1"]

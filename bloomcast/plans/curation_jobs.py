@@ -110,11 +110,13 @@ def backfill_thermal_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curate_monthly_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The curated table with median imputation, stored for the jobs built on it; an empty
-    result never replaces a stored table."""
-    table = cut_lineage(curation.curate_monthly_median(sources(spark, base_dir, stored=False)))
+    """The curated table with median imputation, derived from the raw tables. Replaces the
+    stored curated table (only with a non-empty result) and writes the imputation audit."""
+    chain = cut_lineage(curation.median_chain(sources(spark, base_dir, stored=False)))
+    table = cut_lineage(curation.finish(chain))
     target = stored_table_path(spark, "curated_monthly_median", base_dir, CURATION_TABLES)
     sinks.replace_if_nonempty(table, target)
+    imputation.imputation_audit(chain).write.parquet(scratch_path(spark, "imputation_audit"))
     return table
 
 

@@ -299,3 +299,26 @@ def impute_group_task(variables: list[tuple[str, list[str]]], force_median: bool
                                 columns=[c.split()[0] for c in IMPUTE_STATS_SCHEMA.split(", ")])
         return df
     return run
+
+
+SCORE_SCHEMA = "network_id long, site string, target string, alert_class int"
+
+
+def score_trained_rows(names: list[str]):
+    """A map-in-Pandas body scoring each row with its own stored model: the bundle's
+    features are taken by name from the row's feature values (0 when absent), scaled by the
+    bundle's centre and scale, and the most probable class wins (first on ties)."""
+    import pickle
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for _, r in pdf.iterrows():
+                values = dict(zip(names, r["x"]))
+                x = np.array([[values.get(f, 0.0) for f in r["features"]]], dtype=float)
+                z = (x - np.asarray(r["center"], dtype=float)) / np.asarray(r["scale"], dtype=float)
+                model = pickle.loads(r["model_blob"])
+                proba = model.predict_proba(z)[0]
+                out.append((r["network_id"], r["site"], r["target"], int(np.asarray(r["classes"])[int(np.argmax(proba))])))
+            yield pd.DataFrame(out, columns=["network_id", "site", "target", "alert_class"])
+    return run

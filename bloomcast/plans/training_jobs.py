@@ -186,3 +186,41 @@ def train_all(spark: SparkSession, base_dir: str) -> DataFrame:
     board = candidates.withColumn("trial_id", F.monotonically_increasing_id())
     selection.leaderboard(board).write.parquet(scratch_path(spark, "leaderboard"))
     return champions
+
+
+def forecast_trained(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's alert class per network, modelled site and target from the models this
+    library trained on ``base_dir`` (any family), training them first when none are stored.
+    Statuses and labels follow the forecast job."""
+    from bloomcast.functions import alerts
+    from bloomcast.plans.inputs import curated
+    from bloomcast.plans.model_fits import SCORE_SCHEMA, score_trained_rows
+    from bloomcast.runtime import ship_package
+
+    table = model_table_path(spark, base_dir)
+    if snapshots.latest(spark, table) is None:
+        train_all(spark, base_dir)
+    bundles = spark.read.parquet(snapshots.version_path(table, snapshots.latest(spark, table)))
+    feats = feature_table(spark, base_dir)
+    cur = curated(spark, base_dir)
+    expected = cur.select("network_id").distinct() \
+        .withColumn("site", F.explode(F.array(*[F.lit(s) for s in C.MODELLED_SITES]))) \
+        .withColumn("target", F.explode(F.array(*[F.lit(t) for t in C.TARGETS])))
+    latest = FE.latest_rows(feats).select("network_id", "site", "record_id", "forecast_date")
+    x = F.array(*[F.col(c) for c in FE.FEATURE_COLUMNS]).alias("x")
+    to_score = latest.join(bundles.select(*PAIR, "bundle_id", "classes", "features", "center", "scale",
+                                          "model_blob"), ["network_id", "site"]) \
+        .join(feats.select("record_id", x), "record_id")
+    ship_package(spark)
+    scored = to_score.select(*PAIR, "x", "features", "center", "scale", "classes", "model_blob") \
+        .mapInPandas(score_trained_rows(FE.FEATURE_COLUMNS), SCORE_SCHEMA)
+    rows = expected.join(latest, ["network_id", "site"], "left") \
+        .join(bundles.select(*PAIR, "bundle_id", "family"), PAIR, "left").join(scored, PAIR, "left")
+    has_rows, has_model = F.col("record_id").isNotNull(), F.col("bundle_id").isNotNull()
+    ok = has_rows & has_model
+    status = F.when(~has_rows, F.lit(C.STATUS_NO_HISTORY)).when(~has_model, F.lit(C.STATUS_NO_MODEL)) \
+        .otherwise(F.lit(C.STATUS_OK))
+    return rows.select(*PAIR, status.alias("status"), F.when(has_rows, F.col("forecast_date")).alias("forecast_date"),
+                       F.when(ok, F.col("bundle_id")).alias("bundle_id"), F.when(ok, F.col("family")).alias("family"),
+                       F.when(ok, F.col("alert_class")).cast("int").alias("alert_class"),
+                       F.when(ok, alerts.alert_label(F.col("target"), F.col("alert_class"))).alias("label"))

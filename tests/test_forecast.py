@@ -45,3 +45,16 @@ def test_every_expected_pair_has_a_status(spark, medium_dir):
     no_history = got[got.status == C.STATUS_NO_HISTORY]
     assert no_history.forecast_date.isna().all() and no_history.alert_class.isna().all()
     assert isinstance(got, pd.DataFrame)
+
+
+def test_trained_logistic_bundles_score_like_stored_linear_models(spark, medium_dir):
+    from bloomcast.plans import training_jobs
+    from bloomcast.streaming import snapshots
+    got = training_jobs.forecast_trained(spark, medium_dir).toPandas()
+    assert len(got) == len(C.MODELLED_SITES) * len(C.TARGETS)
+    table = training_jobs.model_table_path(spark, medium_dir)
+    bundles = spark.read.parquet(snapshots.version_path(table, snapshots.latest(spark, table)))
+    linear = model_jobs.forecasts(feature_table(spark, medium_dir), curated(spark, medium_dir), bundles).toPandas()
+    merged = got[got.family == "logistic"].merge(linear, on=["network_id", "site", "target"], suffixes=("", "_linear"))
+    assert len(merged) > 0
+    assert (merged.alert_class == merged.alert_class_linear).all()

@@ -221,7 +221,7 @@ DERIVED_CHEMISTRY_SQL = with_curated("""
 SELECT record_id, nh4 + no2 + no3_mg * 1000.0 AS inorganic_n,
        CASE WHEN algae_total <> 0 THEN cyano_total * 100.0 / algae_total END AS dominance_pct
 FROM record_rows""")
-ALERT_LEVELS_MONTHLY_SQL = with_curated("""
+ALERT_LEVELS_SELECT = """
 SELECT network_id, site, month_start, record_id, target, value,
        CAST(CASE WHEN value IS NULL THEN NULL
             WHEN target = 'Clorofila' THEN (CASE WHEN value < 10 THEN 0 WHEN value <= 24 THEN 1 ELSE 2 END)
@@ -238,4 +238,16 @@ FROM (
                        ELSE CASE WHEN f.algae_total <> 0 THEN f.cyano_total * 100.0 / f.algae_total END END AS value
   FROM monthly m JOIN filled_level f USING (record_id)
   CROSS JOIN (VALUES ('Clorofila'), ('Cianobacterias'), ('Dominancia')) t(target)
-)""")
+)"""
+ALERT_LEVELS_MONTHLY_SQL = with_curated(ALERT_LEVELS_SELECT)
+
+
+FORECAST_HIT_RATE_SQL = with_curated(", levels AS (" + ALERT_LEVELS_SELECT + """)
+SELECT h.network_id, h.site, h.target, count(*) AS n_matched,
+       CAST(sum(CASE WHEN h.alert_class = l.alert_class THEN 1 ELSE 0 END) AS BIGINT) AS n_hits,
+       sum(CASE WHEN h.alert_class = l.alert_class THEN 1 ELSE 0 END) / count(*) AS hit_rate
+FROM alert_history h
+JOIN levels l ON l.network_id = h.network_id AND l.site = h.site AND l.target = h.target
+ AND l.month_start = CAST(date_trunc('month', h.forecast_date) AS DATE)
+WHERE l.alert_class IS NOT NULL
+GROUP BY ALL""")

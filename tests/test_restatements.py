@@ -44,6 +44,7 @@ CASES = [
     (model_jobs.metric_history, model_sql.METRIC_HISTORY_SQL),
     (model_jobs.latest_models, model_sql.LATEST_MODELS_SQL),
     (model_jobs.upsert_alert_history, model_sql.UPSERT_ALERT_HISTORY_SQL),
+    (model_jobs.forecast_hit_rate, curation_sql.FORECAST_HIT_RATE_SQL),
     (feature_jobs.build_features, feature_sql.BUILD_FEATURES_SQL),
     (feature_jobs.lag_features, feature_sql.LAG_FEATURES_SQL),
     (feature_jobs.rolling_stats, feature_sql.ROLLING_STATS_SQL),

@@ -75,3 +75,30 @@ SELECT prediction_id, network_id, site, forecast_date, target, alert_class, labe
        ['Enero','Febrero','Marzo','Abril','Mayo','Junio','Julio','Agosto','Septiembre','Octubre',
         'Noviembre','Diciembre'][month(forecast_date)] || ' ' || CAST(year(forecast_date) AS VARCHAR) AS month_text
 FROM alert_history WHERE target = 'Clorofila' AND month(forecast_date) = 3"""
+
+
+def _missing_models_sql() -> str:
+    from bloomcast import config as C
+    from bloomcast.plans.curation_sql import with_curated
+    sites = ", ".join(f"'{s}'" for s in C.MODELLED_SITES)
+    targets = ", ".join(f"('{t}')" for t in C.TARGETS)
+    return with_curated(f"""
+, pairs AS (
+  SELECT e.network_id, e.site, t.target
+  FROM (SELECT DISTINCT network_id, site FROM curated WHERE site IN ({sites})) e
+  CROSS JOIN (VALUES {targets}) t(target)
+),
+readable AS (
+  SELECT DISTINCT network_id, site, target FROM model_store
+  WHERE status = 'ok' AND coef IS NOT NULL AND len(center) = len(features) AND len(scale) = len(features)
+    AND len(intercept) = len(classes) AND len(coef) = len(classes) * len(features)
+),
+any_bundle AS (SELECT DISTINCT network_id, site, target FROM model_store)
+SELECT p.network_id, p.site, p.target, a.site IS NOT NULL AS has_unreadable
+FROM pairs p
+LEFT JOIN readable r ON r.network_id = p.network_id AND r.site = p.site AND r.target = p.target
+LEFT JOIN any_bundle a ON a.network_id = p.network_id AND a.site = p.site AND a.target = p.target
+WHERE r.site IS NULL""")
+
+
+MISSING_MODELS_SQL = _missing_models_sql()

@@ -58,3 +58,18 @@ def test_trained_logistic_bundles_score_like_stored_linear_models(spark, medium_
     merged = got[got.family == "logistic"].merge(linear, on=["network_id", "site", "target"], suffixes=("", "_linear"))
     assert len(merged) > 0
     assert (merged.alert_class == merged.alert_class_linear).all()
+
+
+def test_missing_models_flags_unreadable_bundles(spark):
+    import datetime as dt
+    # Made-up curated rows and model table: one readable bundle, one unreadable, one absent.
+    cur = spark.createDataFrame([(1, 1, "C1"), (2, 1, "X9")], "record_id long, network_id long, site string")
+    ts = dt.datetime(2025, 1, 1)
+    store = spark.createDataFrame([
+        (1, 1, ts, 1, "C1", "Clorofila", "logistic", [0, 1], ["month"], [6.0], [3.0], [0.1, -0.1], [0.0, 0.0], "ok"),
+        (2, 1, ts, 1, "C1", "Dominancia", "logistic", [0, 1], ["month"], [6.0], [3.0], None, [0.0, 0.0], "unreadable"),
+    ], "bundle_id long, run_id long, trained_at timestamp, network_id long, site string, target string, "
+       "family string, classes array<int>, features array<string>, center array<double>, scale array<double>, "
+       "coef array<double>, intercept array<double>, status string")
+    got = {(r.site, r.target): r.has_unreadable for r in model_store.missing_models(cur, store).collect()}
+    assert got == {("C1", "Cianobacterias"): False, ("C1", "Dominancia"): True}

@@ -43,6 +43,7 @@ CASES = [
     (model_jobs.log_champion_metrics, model_sql.LOG_CHAMPION_METRICS_SQL),
     (model_jobs.metric_history, model_sql.METRIC_HISTORY_SQL),
     (model_jobs.latest_models, model_sql.LATEST_MODELS_SQL),
+    (model_jobs.missing_models, model_sql.MISSING_MODELS_SQL),
     (model_jobs.upsert_alert_history, model_sql.UPSERT_ALERT_HISTORY_SQL),
     (model_jobs.forecast_hit_rate, curation_sql.FORECAST_HIT_RATE_SQL),
     (feature_jobs.build_features, feature_sql.BUILD_FEATURES_SQL),

@@ -130,6 +130,13 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
                                   "ambiguous": F.col("_language.score") < AMBIGUOUS_BELOW}).drop("_language")
 
 
+def with_clear_language(documents: DataFrame) -> DataFrame:
+    """The ``documents`` whose language is clear, learned from their own ``lang`` column; texts without letters and ambiguous ones go."""
+    identified = identify_languages(documents, documents)
+    clear = identified.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous"))
+    return clear.select(*documents.columns)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

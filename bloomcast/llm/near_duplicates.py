@@ -165,6 +165,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         F.col("node").eqNullSafe(component).alias("kept"))
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one document of each near-duplicate group, the one with the smallest ``doc_id``; rows without an id stay."""
+    removed = near_duplicates(documents, shingle_words=shingle_words, percent=percent).where("not kept and doc_id is not null")
+    return documents.join(removed.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table, by sets of four-word shingles."""
     return near_duplicates(read_corpus_table(spark, folder, "documents"), shingle_words=4)

@@ -12,6 +12,8 @@ from bloomcast.runtime import cut_lineage
 LEVELS, ROUNDS = 5, 6
 #: A pass over a source is permuted in 2**BLOCK_BITS blocks.
 BLOCK_BITS = 12
+#: A source's documents are spread over so many join keys, as one source may hold much of the corpus.
+SALTS = 64
 
 
 def token_count(text: Column) -> Column:
@@ -82,8 +84,10 @@ def mix_sources(documents: DataFrame, min_entropy: float | None = None, max_repe
     plan = cut_lineage(mixing_plan(sources, fit_exponent(sources, min_entropy, max_repetition), budget_tokens))
 
     same_source = lambda left, right: F.col(f"{left}.source").eqNullSafe(F.col(f"{right}.source"))
-    partial = plan.where("rest > 0")
-    placed = sized.alias("d").join(partial.alias("p"), same_source("d", "p")).select("d.*", "p.rest", _place(F.col("p.passes") + 1).alias("place"))
+    same_salt = lambda left, right: F.pmod(F.col(f"{left}.text_key"), F.lit(SALTS)) == F.col(f"{right}.salt")
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("salt")
+    partial = plan.where("rest > 0").select("*", every_salt)
+    placed = sized.alias("d").join(partial.alias("p"), same_source("d", "p") & same_salt("d", "p")).select("d.*", "p.rest", _place(F.col("p.passes") + 1).alias("place"))
     placed = placed.withColumn("block", F.shiftright("place", 64 - BLOCK_BITS))
     so_far = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blocks = placed.groupBy("source", "block", "rest").agg(F.sum("n").alias("n")).withColumn("until", F.sum("n").over(so_far))
@@ -92,10 +96,10 @@ def mix_sources(documents: DataFrame, min_entropy: float | None = None, max_repe
     in_order = Window.partitionBy("source", "block").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     fitting = in_last.withColumn("fits", F.sum("n").over(in_order) <= F.col("room")).groupBy("source", "block").agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("place"))
     ends = fitting.select("source", F.coalesce("place", F.shiftleft("block", 64 - BLOCK_BITS) - 1).alias("end"))
-    schedule = plan.alias("p").join(ends.alias("e"), same_source("p", "e"), "left").select("p.source", "p.weight", "p.passes", "e.end")
+    schedule = plan.alias("p").join(ends.alias("e"), same_source("p", "e"), "left").select("p.source", "p.weight", "p.passes", "e.end", every_salt)
 
     added = ["pass_number", "place", "source_weight"]
-    mixed = keyed.drop(*added).alias("d").join(schedule.alias("s"), same_source("d", "s"))
+    mixed = keyed.drop(*added).alias("d").join(schedule.alias("s"), same_source("d", "s") & same_salt("d", "s"))
     once_more = (_place(F.col("passes") + 1) <= F.col("end")).cast("int")
     uses = F.col("passes") + F.coalesce(once_more, F.lit(0))
     repeated = mixed.where(uses > 0).withColumn("pass_number", F.explode(F.sequence(F.lit(1).cast("bigint"), uses)))

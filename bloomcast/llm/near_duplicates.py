@@ -146,7 +146,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     candidates = banded.join(hubs.drop("last"), "band").where("node != hub").select("node", "hub").distinct()
     groups = connected_components(candidates)
 
-    texts = source.join(groups, "node").withColumn("bytes", F.octet_length("text"))
+    # The groups grow with the corpus, so they are merged with it at every size and never broadcast.
+    texts = source.join(groups.hint("merge"), "node").withColumn("bytes", F.octet_length("text"))
     texts = cut_lineage(texts)
     sizes = texts.groupBy("root").agg(F.greatest(F.ceil(F.sum("bytes") / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_DOCS)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))

@@ -97,11 +97,12 @@ def unpack(words: np.ndarray, escapes: np.ndarray, n: int) -> np.ndarray:
 class PieceEncoder:
     """Ids of a text, looked up piece by piece.
 
-    Byte-level tokenizers never join text across the start of a white-space run, so a text
-    is cut there and each distinct piece is encoded once. ``CACHED`` bounds the memory.
+    Byte-level tokenizers never join text across the start of a white-space run, so a text is
+    cut there. The first ``REMEMBERED`` distinct pieces, which soon include all common ones, are
+    encoded once; a text's other pieces are encoded together.
     """
 
-    CACHED, LONGEST = 400_000, 64
+    REMEMBERED, LONGEST = 400_000, 64
     SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
     PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
@@ -109,24 +110,41 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, number in vocabulary.items():  # a token is written with one character for each byte
+            self.token_bytes[number] = len(token)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _encode_all(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece. Those from a space to a word's end are encoded as one text and told apart by their bytes."""
+        joined = [piece for piece in pieces if piece[0] == " " and not piece[-1].isspace()]
+        ids = self._encode("".join(joined))
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(piece.encode()) for piece in joined])) + 1
+        content, found, begin = ids.tobytes(), {}, 0
+        for piece, end in zip(joined, ends.tolist()):
+            found[piece] = content[4 * begin:4 * end]
+            begin = end
+        for piece in pieces:
+            if piece not in found:
+                found[piece] = self._encode(piece).tobytes()
+        return found
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids of the whole text."""
-        pieces = self.PIECE.findall(text)
-        known = self.known
-        try:
-            joined = b"".join([known[piece] for piece in pieces])
-        except KeyError:
-            if len(known) > self.CACHED:
-                known.clear()
-            new = {piece: self._encode(piece) for piece in set(pieces) if piece not in known}
-            joined = b"".join([known[piece] if piece in known else new[piece] for piece in pieces])
-            known.update((piece, ids) for piece, ids in new.items() if len(piece) <= self.LONGEST)
-        return np.frombuffer(joined, dtype="<u4")
+        pieces, known = self.PIECE.findall(text), self.known
+        new = list(set(pieces).difference(known))
+        if new:
+            found = self._encode_all(new)
+            if len(known) < self.REMEMBERED:
+                known.update((piece, ids) for piece, ids in found.items() if len(piece) <= self.LONGEST)
+            ids = [known[piece] if piece in known else found[piece] for piece in pieces]
+        else:
+            ids = [known[piece] for piece in pieces]
+        return np.frombuffer(b"".join(ids), dtype="<u4")
 
 
 def _write_blocks(tokenizer_json: str, end_id: int):

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 # Percentile sketch accuracy: rank error about 1 / accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Below this estimate a group's distinct count is recomputed exactly.
-EXACT_BELOW = 1_000
+# Base-2 logarithm of the ids a distinct-count sketch keeps. Below that many ids the count is
+# exact; above, the relative standard error is under 1%.
+DISTINCT_LOG_SIZE = 14
 
 
 def parameter_quantiles(clean: DataFrame) -> DataFrame:
@@ -25,21 +24,10 @@ def parameter_quantiles(clean: DataFrame) -> DataFrame:
 
 
 def distinct_records(clean: DataFrame) -> DataFrame:
-    """Estimated distinct records per network and parameter with the exact row count.
-
-    Groups whose estimate is small are recounted exactly (their rows are few, so the exact
-    distinct costs little), which makes small counts exact and large ones within the
-    sketch's error.
-    """
-    rows = clean.where(F.col("value").isNotNull())
-    keys = ["network_id", "parameter"]
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("record_id", DISTINCT_RSD).alias("_est"),
-                                  F.count(F.lit(1)).alias("n_rows"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = rows.join(small, keys, "left_semi").select(*keys, "record_id").distinct() \
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).alias("n_records"), "n_rows")
+    """Estimated distinct records per network and parameter with the exact row count, in one pass."""
+    sketch = F.theta_sketch_agg("record_id", DISTINCT_LOG_SIZE)
+    return clean.where(F.col("value").isNotNull()).groupBy("network_id", "parameter").agg(
+        F.theta_sketch_estimate(sketch).alias("n_records"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def approx_median_baseline(chain: DataFrame, variables: list[str], group_keys: list[str],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomcast.functions.calendar import season
+from bloomcast.runtime import join_spread
 
 
 def with_calendar(records: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def fill_air_temperature(records: DataFrame) -> DataFrame:
     for c in cols:
         step1 = step1.withColumn(c, F.coalesce(F.col(c), F.col(f"_m_{c}"))).drop(f"_m_{c}")
     by_network = step1.groupBy("network_id").agg(*[F.avg(c).alias(f"_n_{c}") for c in cols])
-    step2 = step1.join(by_network, "network_id", "left")
+    step2 = join_spread(step1, by_network, "network_id", "record_id")
     for c in cols:
         step2 = step2.withColumn(c, F.coalesce(F.col(c), F.col(f"_n_{c}"))).drop(f"_n_{c}")
     return step2

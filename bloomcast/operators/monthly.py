@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bloomcast import config as C
 from bloomcast.functions.calendar import month_start
+from bloomcast.runtime import join_spread
 
 MISSING_SHARE_COLUMNS = C.MEASUREMENT_COLUMNS + ["cyano_total"]
 
@@ -26,15 +27,15 @@ def fill_level(records: DataFrame) -> DataFrame:
     from the network mean of the partly filled column; ``level_source`` says which.
 
     The same-day window is partitioned by (network, day), a few records each. The network
-    mean is a grouped aggregate joined back, so a very large network never lands in one
-    task.
+    mean is a grouped aggregate joined back over salted keys, so a very large network never
+    lands in one task.
     """
     day = Window.partitionBy("network_id", "sample_date").orderBy("record_id")
     before = F.last("level_m", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1))
     after = F.first("level_m", ignorenulls=True).over(day.rowsBetween(1, Window.unboundedFollowing))
     same_day = records.withColumn("_level", F.coalesce(F.col("level_m"), before, after))
     means = same_day.groupBy("network_id").agg(F.avg("_level").alias("_network_level"))
-    filled = same_day.join(means, "network_id", "left")
+    filled = join_spread(same_day, means, "network_id", "record_id")
     source = (F.when(F.col("level_m").isNotNull(), F.lit("observed"))
               .when(F.col("_level").isNotNull(), F.lit("same_day"))
               .when(F.col("_network_level").isNotNull(), F.lit("network_mean")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomcast import config as C
-from bloomcast.runtime import cut_lineage
+from bloomcast.runtime import cut_lineage, join_spread
 
 
 def _hit(parameter: str):
@@ -72,7 +72,7 @@ def _with_cyano_total(records: DataFrame, panels: DataFrame | None = None) -> Da
     """Add ``n_genera`` and ``cyano_total`` from the genus columns and the network panel."""
     if panels is None:
         panels = panels_from_records(records)
-    joined = records.join(panels, "network_id", "left")
+    joined = join_spread(records, panels, "network_id", "record_id")
     in_panel = {g: F.coalesce(F.col(f"panel_{g}"), F.lit(0)) == 1 for g in C.GENERA}
     has = {g: in_panel[g] & F.col(f"genus_{g}").isNotNull() for g in C.GENERA}
     panel_size = sum(in_panel[g].cast("int") for g in C.GENERA)

@@ -21,13 +21,11 @@ from bloomcast.sources.ingest import valid_lab_rows
 
 @dataclass
 class Sources:
-    """The four raw inputs of curation, and optionally an already stored dated-record
-    table derived from ``lab`` (see ``dated_records``)."""
+    """The four raw inputs of curation."""
     lab: DataFrame
     depth: DataFrame
     air: DataFrame
     rain: DataFrame
-    dated: DataFrame | None = None
 
 
 def dated_records(clean: DataFrame) -> DataFrame:
@@ -42,11 +40,8 @@ def monthly_from_dated(dated: DataFrame) -> DataFrame:
 
 
 def source_dated(src: Sources) -> DataFrame:
-    """The dated record table: the stored one when given, else computed and materialised
-    once (record grain, far smaller than the long lab table), since the level fill, day
-    counts, missing shares and the semi-join all read it."""
-    if src.dated is not None:
-        return src.dated
+    """The dated record table, materialised once (record grain, far smaller than the long lab
+    table), since the day counts, missing shares and the semi-join all read it."""
     return cut_lineage(dated_records(valid_lab_rows(src.lab)))
 
 

@@ -3,15 +3,17 @@ its result as a DataFrame."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomcast import config as C
 from bloomcast.functions import alerts
-from bloomcast.operators import fills, imputation, monthly, records, thermal, weather
+from bloomcast.operators import changes, episodes, fills, imputation, monthly, records, thermal, weather
 from bloomcast.plans import curation
-from bloomcast.plans.inputs import CURATION_TABLES, clean_lab, curated, dated_table, sources
-from bloomcast.runtime import cut_lineage, scratch_path, stored_table_path
+from bloomcast.plans.inputs import clean_lab, curated, dated_table, sources
+from bloomcast.runtime import cut_lineage, lasting_table_path, scratch_path
 from bloomcast.sources import ingest, sinks
 from bloomcast.sources.tables import read_table
 
@@ -111,11 +113,10 @@ def backfill_thermal_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def curate_monthly_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated table with median imputation, derived from the raw tables. Replaces the
-    stored curated table (only with a non-empty result) and writes the imputation audit."""
-    chain = cut_lineage(curation.median_chain(sources(spark, base_dir, stored=False)))
+    lasting curated table (only with a non-empty result) and writes the imputation audit."""
+    chain = cut_lineage(curation.median_chain(sources(spark, base_dir)))
     table = cut_lineage(curation.finish(chain))
-    target = stored_table_path(spark, "curated_monthly_median", base_dir, CURATION_TABLES)
-    sinks.replace_if_nonempty(table, target)
+    sinks.replace_if_nonempty(table, lasting_table_path(spark, base_dir, "curated_monthly_median"))
     imputation.imputation_audit(chain).write.parquet(scratch_path(spark, "imputation_audit"))
     return table
 
@@ -170,3 +171,15 @@ def site_history(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("network_id", "site").orderBy("sample_date", "record_id")
     return rows.select("network_id", "site", "record_id", "sample_date", "chlorophyll",
                        F.row_number().over(w).cast("int").alias("position"))
+
+
+def bloom_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past bloom episode per site and target, with its length and peak."""
+    return episodes.bloom_episodes(alert_levels_monthly(spark, base_dir))
+
+
+def curated_changes(spark: SparkSession, base_dir: str, since: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """Months of the curated table that lab results loaded from ``since`` on have added, removed or revised."""
+    after = sources(spark, base_dir)
+    before = replace(after, lab=after.lab.where(F.col("loaded_at") < F.lit(since).cast("timestamp")))
+    return changes.curated_changes(*[cut_lineage(curation.curate_monthly_median(src)) for src in (before, after)])

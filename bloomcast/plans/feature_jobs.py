@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from bloomcast.operators import features as FE
 from bloomcast.operators import metrics, validation
-from bloomcast.plans.inputs import CURATION_TABLES, curated
-from bloomcast.runtime import stored_table
+from bloomcast.plans.inputs import curated
+from bloomcast.runtime import cut_lineage
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The zero-filled feature table, stored for the jobs that reuse it while the sources
-    are unchanged."""
-    return stored_table(spark, "features", base_dir, CURATION_TABLES,
-                        lambda: FE.build_features(curated(spark, base_dir)))
+    """The zero-filled feature table, written once for the steps that read it again."""
+    return cut_lineage(FE.build_features(curated(spark, base_dir)))
 
 
 def build_features(spark: SparkSession, base_dir: str) -> DataFrame:

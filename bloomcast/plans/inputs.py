@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bloomcast.plans.curation import Sources, curate_monthly_median, dated_records
-from bloomcast.runtime import stored_table
+from bloomcast.plans.curation import Sources, curate_monthly_median, source_dated
+from bloomcast.runtime import cut_lineage
 from bloomcast.sources.ingest import clean_lab_results, valid_lab_rows
 from bloomcast.sources.tables import read_table
 
 
-def sources(spark: SparkSession, base_dir: str, stored: bool = True) -> Sources:
-    """The curation inputs of ``base_dir``; with ``stored``, the dated-record table is read
-    from its stored copy (built on first use) instead of being derived again."""
-    tables = [read_table(spark, base_dir, t) for t in ("lab_results", "depth_readings", "air_readings",
-                                                          "rain_readings")]
-    return Sources(*tables, dated=dated_table(spark, base_dir) if stored else None)
+def sources(spark: SparkSession, base_dir: str) -> Sources:
+    """The curation inputs of ``base_dir``."""
+    return Sources(*[read_table(spark, base_dir, t) for t in ("lab_results", "depth_readings", "air_readings",
+                                                              "rain_readings")])
 
 
 def dated_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wide records from the cutoff on with the level filled, stored per source fingerprint."""
-    return stored_table(spark, "dated_records", base_dir, ("lab_results",),
-                        lambda: dated_records(clean_lab(spark, base_dir)))
-
-
-CURATION_TABLES = ("lab_results", "depth_readings", "air_readings", "rain_readings")
+    """Wide records from the cutoff on with the level filled, written once for the steps that read it again."""
+    return source_dated(sources(spark, base_dir))
 
 
 def clean_lab(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,10 +32,6 @@ def deduplicated_lab(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curated(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The median-arm curated table of the sources in ``base_dir``.
-
-    Jobs built on the curated table read the stored copy while its sources are unchanged;
-    otherwise curation runs and stores it (see ``stored_table``).
-    """
-    return stored_table(spark, "curated_monthly_median", base_dir, CURATION_TABLES,
-                        lambda: curate_monthly_median(sources(spark, base_dir, stored=False)))
+    """The median-arm curated table of the sources in ``base_dir``, derived from them and written
+    once for the steps that read it again."""
+    return cut_lineage(curate_monthly_median(sources(spark, base_dir)))

@@ -11,6 +11,7 @@ Seeds derive from the group key, so reruns give the same models.
 from __future__ import annotations
 
 import json
+import logging
 import zlib
 
 import numpy as np
@@ -63,6 +64,11 @@ def fit_family(model: str, params: dict, X: np.ndarray, y: np.ndarray, classes:
     raise ValueError(f"unknown model family {model}")
 
 
+#: What a numerical fit may raise on data it cannot learn from.
+FIT_ERRORS = (ValueError, ArithmeticError, np.linalg.LinAlgError)
+log = logging.getLogger(__name__)
+
+
 def _empty() -> pd.DataFrame:
     return pd.DataFrame({c.split()[0]: [] for c in PREDICTION_SCHEMA.split(", ")})
 
@@ -88,8 +94,12 @@ def fit_and_predict(pdf: pd.DataFrame) -> pd.DataFrame:
     params = json.loads(first["params"])
     seed = seed_of(first["network_id"], first["site"], first["target"], first["n_splits"], first["fold"],
                    first["model"], first["params"])
-    model = fit_family(first["model"], params, (Xtr - center) / scale, y, classes, seed,
-                       weighted=first["model"] != "network")
+    try:
+        model = fit_family(first["model"], params, (Xtr - center) / scale, y, classes, seed,
+                           weighted=first["model"] != "network")
+    except FIT_ERRORS as error:  # the fold has no predictions, which counts as a score of 0
+        log.warning("%s fit of %s failed: %s", first["model"], first["site"], error)
+        return _empty()
     proba = model.predict_proba((Xte - center) / scale)
     predicted = classes[np.argmax(proba, axis=1)]
     n = len(test)
@@ -103,64 +113,40 @@ def fit_and_predict(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-SEARCH_SCHEMA = PREDICTION_SCHEMA + ", val_accuracy double"
+TRIAL_SCHEMA = "network_id long, site string, target string, trial int, params string, val_accuracy double"
+
 
+def network_parts(n: int) -> tuple[int, int]:
+    """Where validation and the holdout begin among ``n`` rows: the last third is the holdout, and
+    the last third of the rows before it is for validation."""
+    holdout = n - n // 3
+    return holdout - holdout // 3, holdout
 
-def random_search_network(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Random search for the network on one pair: the holdout is the last of two expanding
-    splits; the rows before it split the same way into training and validation. Five seeded
-    trials with early stopping; the best validation accuracy is refitted on training plus
-    validation and predicts the holdout."""
+
+def network_trial(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One random setting of the network for one pair: trained with early stopping and scored on the
+    validation rows. Classes come from training and validation rows; a failed fit scores 0."""
     rows = pdf.sort_values("position")
-    n = len(rows)
-    t = n // 3
-    if t == 0:
-        return _empty().assign(val_accuracy=[])
-    start = n - t
-    tv, hold = rows.iloc[:start], rows.iloc[start:]
-    m = len(tv)
-    t2 = m // 3
-    tr, val = tv.iloc[:m - t2], tv.iloc[m - t2:]
-    y_tr = tr["label"].to_numpy().astype(int)
-    classes = np.unique(y_tr)
-    if len(classes) < 2 or val.empty:
-        return _empty().assign(val_accuracy=[])
-    X_tr = np.vstack(tr["xs"].to_numpy()).astype(float)
-    center, scale = scale_fit(X_tr)
-
-    def scaled(frame):
-        return (np.vstack(frame["xs"].to_numpy()).astype(float) - center) / scale
-
-    X_tr, X_val, X_hold = scaled(tr), scaled(val), scaled(hold)
-    y_val = val["label"].to_numpy().astype(int)
-    first = rows.iloc[0]
-    seed = seed_of(first["network_id"], first["site"], first["target"], "network")
+    first, trial = rows.iloc[0], int(rows["trial"].iloc[0])
+    seed = seed_of(first["network_id"], first["site"], first["target"], "network", trial)
     rng = np.random.default_rng(seed)
-    best = None
-    for trial in range(C.MLP_TRIALS):
-        params = {"units": int(rng.choice(C.MLP_UNITS)), "dropout": float(rng.choice(C.MLP_DROPOUTS)),
-                  "learning_rate": float(rng.choice(C.MLP_RATES))}
-        _, acc = fit_mlp(X_tr, y_tr, classes, params["units"], params["dropout"], params["learning_rate"],
-                         epochs=C.MLP_TUNE_EPOCHS, batch=32, seed=seed + trial, X_val=X_val, y_val=y_val,
-                         patience=C.MLP_PATIENCE)
-        acc = -1.0 if np.isnan(acc) else acc
-        if best is None or acc > best[0]:
-            best = (acc, params)
-    acc, params = best
-    X_all = np.vstack([X_tr, X_val])
-    y_all = np.concatenate([y_tr, y_val])
-    model, _ = fit_mlp(X_all, y_all, classes, params["units"], params["dropout"], params["learning_rate"],
-                       epochs=C.MLP_FIT_EPOCHS, batch=C.MLP_BATCH, seed=seed + 99)
-    proba = model.predict_proba(X_hold)
-    k = len(hold)
-    return pd.DataFrame({
-        "network_id": [first["network_id"]] * k, "site": [first["site"]] * k, "target": [first["target"]] * k,
-        "n_splits": [2] * k, "fold": [1] * k, "model": ["network"] * k, "params": [json.dumps(params)] * k,
-        "record_id": hold["record_id"].to_numpy(), "truth": hold["label"].to_numpy().astype(int),
-        "predicted_class": classes[np.argmax(proba, axis=1)].astype(int),
-        "probabilities": list(proba.astype(float)), "classes": [classes.astype(int).tolist()] * k,
-        "val_accuracy": [float(acc)] * k,
-    })
+    params = {"units": int(rng.choice(C.MLP_UNITS)), "dropout": float(rng.choice(C.MLP_DROPOUTS)),
+              "learning_rate": float(rng.choice(C.MLP_RATES))}
+    validation, holdout = network_parts(len(rows))
+    X, y = np.vstack(rows["xs"].to_numpy()).astype(float), rows["label"].to_numpy().astype(int)
+    classes, accuracy = np.unique(y[:holdout]), 0.0
+    if len(classes) >= 2 and 0 < validation < holdout:
+        center, scale = scale_fit(X[:validation])
+        X = (X - center) / scale
+        try:
+            _, accuracy = fit_mlp(X[:validation], y[:validation], classes, params["units"], params["dropout"],
+                                  params["learning_rate"], epochs=C.MLP_TUNE_EPOCHS, batch=32, seed=seed,
+                                  X_val=X[validation:holdout], y_val=y[validation:holdout], patience=C.MLP_PATIENCE)
+        except FIT_ERRORS as error:
+            log.warning("network trial of %s failed: %s", first["site"], error)
+    return pd.DataFrame({"network_id": [first["network_id"]], "site": [first["site"]], "target": [first["target"]],
+                         "trial": [trial], "params": [json.dumps(params)],
+                         "val_accuracy": [0.0 if np.isnan(accuracy) else float(accuracy)]})
 
 
 FEATURE_SCORE_SCHEMA = "network_id long, site string, target string, feature string, score double"

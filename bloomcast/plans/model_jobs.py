@@ -15,9 +15,10 @@ from bloomcast.operators import features as FE
 from bloomcast.plans import curation_jobs
 from bloomcast.plans.feature_jobs import feature_table
 from bloomcast.plans.inputs import curated
-from bloomcast.runtime import cut_lineage, scratch_path
+from bloomcast.runtime import cut_lineage, lasting_table_path, scratch_path
 from bloomcast.sources import sinks
 from bloomcast.sources.tables import read_table
+from bloomcast.streaming import snapshots
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +33,10 @@ def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_champion_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append each run's champion metrics to a metrics history table, once per run, and
+    """Append each run's champion metrics to the lasting metrics history, once per run, and
     return the rows of this batch."""
     rows = selection.champion_metrics(read_table(spark, base_dir, "model_trials"))
-    table = scratch_path(spark, "training_metrics")
+    table = lasting_table_path(spark, base_dir, "champion_metrics")
     sinks.append_new(rows, table, ["run_id", "network_id", "site", "target"])
     return rows
 
@@ -52,10 +53,11 @@ def missing_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_store.missing_models(curated(spark, base_dir), read_table(spark, base_dir, "model_store"))
 
 
-def forecasts(feats: DataFrame, curated_rows: DataFrame, store: DataFrame) -> DataFrame:
-    """Next month's alert class per network, modelled site and target, with a status."""
+def forecasts(feats: DataFrame, curated_rows: DataFrame, store: DataFrame,
+              sites: list[str] = C.MODELLED_SITES) -> DataFrame:
+    """Next month's alert class per network, site of ``sites`` and target, with a status."""
     expected = curated_rows.select("network_id").distinct() \
-        .withColumn("site", F.explode(F.array(*[F.lit(s) for s in C.MODELLED_SITES]))) \
+        .withColumn("site", F.explode(F.array(*[F.lit(s) for s in sites]))) \
         .withColumn("target", F.explode(F.array(*[F.lit(t) for t in C.TARGETS])))
     latest = FE.latest_rows(feats).select("network_id", "site", "record_id", "forecast_date")
     bundles = model_store.current_bundles(store).select(
@@ -78,24 +80,53 @@ def forecasts(feats: DataFrame, curated_rows: DataFrame, store: DataFrame) -> Da
         F.when(ok, F.col("run_id")).alias("run_id"), F.when(ok, F.col("family")).alias("family"))
 
 
-def forecast_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every modelled site's latest row; upsert the 'ok' rows into a new snapshot of
-    the alert history with this job's run time. A failed write is logged, not raised."""
-    cur = curated(spark, base_dir)
-    result = cut_lineage(forecasts(feature_table(spark, base_dir), cur, read_table(spark, base_dir, "model_store")))
+def _log_forecasts(spark: SparkSession, base_dir: str, result: DataFrame) -> None:
+    """Upsert the 'ok' rows into the lasting alert history, which starts as the source table.
+    A failed write is logged, not raised, as it must not lose the forecasts."""
     try:
         run_at = F.lit(datetime.now(timezone.utc)).cast("timestamp")
         key = F.xxhash64("network_id", "site", "forecast_date", "target", run_at)
         writes = result.where(F.col("status") == C.STATUS_OK).select(
             F.abs(key).alias("write_id"), run_at.alias("run_at"), "network_id", "site",
             "forecast_date", "target", "alert_class", "label")
-        merged = alert_history.upsert_alert_history(read_table(spark, base_dir, "alert_history"), writes)
-        merged.write.parquet(scratch_path(spark, "alert_history"))
-    except Exception as exc:  # a failed history write must not lose the forecasts
+        table = lasting_table_path(spark, base_dir, "alert_history")
+        version = snapshots.latest(spark, table)
+        history = read_table(spark, base_dir, "alert_history")
+        if version is not None:
+            history = snapshots.read_latest(spark, table, history.schema)
+        snapshots.write_version(alert_history.upsert_alert_history(history, writes), table, (version or 0) + 1)
+    except Exception as exc:
         log.error("alert history upsert failed: %s", exc)
+
+
+def forecast_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every modelled site's latest row and keep the results in the alert history."""
+    cur = curated(spark, base_dir)
+    result = cut_lineage(forecasts(FE.build_features(cur), cur, read_table(spark, base_dir, "model_store")))
+    _log_forecasts(spark, base_dir, result)
     return result.drop("run_id", "family")
 
 
+ALL_SITES, NO_SITE = "Todos", "No se especificó un sitio."
+
+
+def forecast_on_request(spark: SparkSession, base_dir: str,
+                        requests: tuple[str | None, ...] = (ALL_SITES, "TAC4", "TAC7", "EMB1", "todos", "")) -> DataFrame:
+    """Forecasts for each request: one site, or every modelled site for 'Todos'. A request without a
+    site gets a single row that says so; the others are still answered."""
+    asked = [(i, request, site) for i, request in enumerate(requests, 1) if request
+             for site in (C.MODELLED_SITES if request == ALL_SITES else [request])]
+    refused = [(i, request, NO_SITE) for i, request in enumerate(requests, 1) if not request]
+    answers = spark.createDataFrame(refused, "request_no int, request string, status string")
+    cur = curated(spark, base_dir)
+    sites = list(dict.fromkeys(site for *_, site in asked)) or C.MODELLED_SITES
+    result = cut_lineage(forecasts(FE.build_features(cur), cur, read_table(spark, base_dir, "model_store"), sites))
+    _log_forecasts(spark, base_dir, result)
+    given = spark.createDataFrame(asked, "request_no int, request string, site string").join(result, "site")
+    return given.unionByName(answers, allowMissingColumns=True).select(
+        "request_no", "request", "network_id", "site", "target", "status", "forecast_date", "bundle_id", "alert_class", "label")
+
+
 def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast rows with the model's name, rounded cross-validated metrics and parameters."""
     fc = forecasts(feature_table(spark, base_dir), curated(spark, base_dir),

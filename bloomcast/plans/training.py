@@ -172,8 +172,18 @@ def network_search(data: TrainingData, selected: DataFrame) -> DataFrame:
     """Holdout predictions of the tuned network for pairs eligible for it."""
     pairs = data.eligibility.where("eligible_network").select(*PAIR)
     rows = data.selected_rows(selected).join(pairs, PAIR, "left_semi")
-    rows = spread_groups(rows.select(*PAIR, "record_id", "position", "label", "xs"), PAIR)
-    return rows.groupBy(*PAIR).applyInPandas(model_fits.random_search_network, model_fits.SEARCH_SCHEMA)
+    rows = cut_lineage(rows.select(*PAIR, "record_id", "position", "label", "xs"))
+    trials = rows.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(C.MLP_TRIALS - 1))))
+    tried = spread_groups(trials, [*PAIR, "trial"]).groupBy(*PAIR, "trial").applyInPandas(
+        model_fits.network_trial, model_fits.TRIAL_SCHEMA)
+    best = tried.groupBy(*PAIR).agg(F.min(F.struct((-F.col("val_accuracy")).alias("below"), "trial", "params")).alias("b")) \
+        .select(*PAIR, F.lit("network").alias("model"), F.col("b.params").alias("params"), (-F.col("b.below")).alias("val_accuracy"))
+    best = cut_lineage(best)
+    size = Window.partitionBy(*PAIR)
+    holdout = F.col("position") >= F.col("_n") - F.floor(F.col("_n") / 3)
+    tasks = rows.withColumn("_n", F.count(F.lit(1)).over(size)).withColumn("role", F.when(holdout, "test").otherwise("train")) \
+        .join(best.drop("val_accuracy"), PAIR).withColumns({"n_splits": F.lit(2), "fold": F.lit(1)})
+    return _fit(tasks).join(best.select(*PAIR, "val_accuracy"), PAIR)
 
 
 def network_metrics(pred: DataFrame) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +15,9 @@ from bloomcast.plans import imputation_models, training
 from bloomcast.plans.feature_jobs import feature_table
 from bloomcast.plans.curation import finish
 from bloomcast.plans.inputs import sources
-from bloomcast.runtime import checkpoint_root, cut_lineage, scratch_path
+from bloomcast.runtime import cut_lineage, lasting_table_path, scratch_path
 from bloomcast.sources import sinks
+from bloomcast.sources.tables import read_table
 from bloomcast.streaming import snapshots
 
 PAIR = training.PAIR
@@ -30,7 +29,7 @@ def curate_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     result is non-empty), the imputation audit and the nitrogen diagnostics."""
     chain = cut_lineage(imputation_models.model_chain(sources(spark, base_dir), diagnose=tuple(C.NITROGEN_VARIABLES)))
     table = cut_lineage(finish(chain))
-    sinks.replace_if_nonempty(table, scratch_path(spark, "curated_monthly"))
+    sinks.replace_if_nonempty(table, lasting_table_path(spark, base_dir, "curated_monthly"))
     imputation.imputation_audit(chain).write.parquet(scratch_path(spark, "imputation_audit"))
     imputation_models.chain_diagnostics(chain, C.NITROGEN_VARIABLES) \
         .write.parquet(scratch_path(spark, "imputation_diagnostics"))
@@ -137,8 +136,7 @@ def refit_champion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_table_path(spark: SparkSession, base_dir: str) -> str:
     """The model table of one data folder, shared by every training run over it."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "models", digest)
+    return lasting_table_path(spark, base_dir, "models")
 
 
 def store_bundles(bundles: DataFrame, table: str, run_id: int) -> DataFrame:
@@ -172,22 +170,53 @@ def retrain(curated_rows: DataFrame, model_table: str, run_id: int | None = None
     return store_bundles(run.bundles(), model_table, run.run_id)
 
 
-def train_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole training job: log every candidate, store one bundle per pair (keeping the
+def train(spark: SparkSession, base_dir: str, features: DataFrame) -> DataFrame:
+    """Train on a feature table: log every candidate, store one bundle per pair (keeping the
     previous bundle of pairs that could not be retrained), then log the champions' metrics
     and write the leaderboard; returns the champions."""
-    run = training.TrainingRun(feature_table(spark, base_dir), int(time.time()))
+    run = training.TrainingRun(features, int(time.time()))
     candidates = cut_lineage(run.candidates().withColumn("run_id", F.lit(run.run_id).cast("long")))
     champions = cut_lineage(run.champions())
-    candidates.write.parquet(scratch_path(spark, "model_trials"))
+    sinks.append_new(candidates, lasting_table_path(spark, base_dir, "model_trials"), ["run_id", *PAIR, "model"])
     store_bundles(run.bundles(), model_table_path(spark, base_dir), run.run_id)
     sinks.append_new(champions.withColumn("run_id", F.lit(run.run_id).cast("long")),
-                     scratch_path(spark, "training_metrics"), ["run_id", *PAIR])
+                     lasting_table_path(spark, base_dir, "training_metrics"), ["run_id", *PAIR])
     board = candidates.withColumn("trial_id", F.monotonically_increasing_id())
-    selection.leaderboard(board).write.parquet(scratch_path(spark, "leaderboard"))
+    selection.leaderboard(board).write.mode("overwrite").parquet(lasting_table_path(spark, base_dir, "leaderboard"))
     return champions
 
 
+def train_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole training job over the curated table of ``base_dir``; returns the champions."""
+    return train(spark, base_dir, feature_table(spark, base_dir))
+
+
+def refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the curated table from its sources, retrain every model and make both current.
+
+    A network without curated rows keeps what was stored, and nothing is trained when no
+    network has any. Returns a row per network of the lab results: whether its rows were
+    replaced, how many there are, for which sites and dates, and how many models it has.
+    Callers run one refresh at a time.
+    """
+    chain = imputation_models.model_chain(sources(spark, base_dir))
+    rows = cut_lineage(finish(chain))
+    models = None
+    if not rows.isEmpty():
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("network_id").parquet(
+            lasting_table_path(spark, base_dir, "curated_by_network"))
+        models = train_all(spark, base_dir).groupBy("network_id").agg(F.count(F.lit(1)).alias("n_models"))
+    networks = read_table(spark, base_dir, "lab_results").select("network_id").distinct()
+    summary = rows.groupBy("network_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("site").alias("n_sites"),
+        F.min("sample_date").alias("first_date"), F.max("sample_date").alias("last_date"))
+    result = networks.join(summary, "network_id", "left")
+    result = result.withColumn("n_models", F.lit(0)) if models is None else result.join(models, "network_id", "left")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return result.select("network_id", F.when(F.col("n_rows") > 0, "replaced").otherwise("kept").alias("status"), count("n_rows"),
+                         count("n_sites"), "first_date", "last_date", count("n_models"))
+
+
 def forecast_trained(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next month's alert class per network, modelled site and target from the models this
     library trained on ``base_dir`` (any family), training them first when none are stored.

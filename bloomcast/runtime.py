@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -75,41 +77,29 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def _fingerprint(spark: SparkSession, name: str, base_dir: str, tables: tuple[str, ...]) -> str:
-    """A digest of the job name, the library version and each source's size and time."""
-    import hashlib
+def lasting_table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where table ``name`` of the source folder ``base_dir`` stays between runs.
 
-    from bloomcast import __version__
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [name, __version__]
-    for table in tables:
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(base_dir, f"{table}.parquet"))
-        fs = path.getFileSystem(conf)
-        statuses = fs.listStatus(path) if fs.exists(path) else []
-        parts += [f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}" for s in statuses]
-    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+    The root is the setting ``spark.bloomcast.tables``, else ``tables`` under the checkpoint
+    root. Each source folder has tables of its own.
+    """
+    root = spark.conf.get("spark.bloomcast.tables", None) or os.path.join(checkpoint_root(spark), "tables")
+    return os.path.join(root, hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:16], name)
 
 
-def stored_table_path(spark: SparkSession, name: str, base_dir: str, tables: tuple[str, ...]) -> str:
-    """Where the stored result of job ``name`` over these sources lives."""
-    return os.path.join(checkpoint_root(spark), "tables", f"{name}-{_fingerprint(spark, name, base_dir, tables)}")
+#: A key that holds much of a table is spread over so many join keys.
+SALTS = 32
 
 
-def stored_table(spark: SparkSession, name: str, base_dir: str, tables: tuple[str, ...], build) -> DataFrame:
-    """Read the stored result of ``build`` for these sources, or compute and store it.
+def join_spread(rows: DataFrame, values: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``values``, which has one row per ``key``, onto ``rows`` without gathering a key in one task.
 
-    The result lives under the checkpoint root, keyed by a fingerprint of the sources'
-    files, so it is rebuilt whenever a source changes. A write that did not finish leaves
-    no success marker and is simply redone.
+    The few rows of ``values`` are repeated once per salt, and ``rows`` are dealt over the
+    salts by ``spread_by``.
     """
-    target = stored_table_path(spark, name, base_dir, tables)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, "_SUCCESS"))
-    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
-        build().write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    salted = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    return dealt.join(salted, [key, "_salt"], "left").drop("_salt")
 
 
 def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from bloomcast import config as C
+
 _L, _S, _D, _DT, _TS, _I = (T.LongType(), T.StringType(), T.DoubleType(), T.DateType(),
                             T.TimestampType(), T.IntegerType())
 
@@ -47,6 +49,11 @@ MODEL_STORE = _schema(
     ("coef", T.ArrayType(_D)), ("intercept", T.ArrayType(_D)), ("status", _S),
 )
 
+# The curated table: identity, calendar and text columns first, then measurements.
+_CURATED_TYPES = {"record_id": _L, "network_id": _L, "site": _S, "sample_date": _DT, "thermal_state": _S,
+                  "stratification_note": _S, "month": _I, "season": _S}
+CURATED = _schema(*[(column, _CURATED_TYPES.get(column, _D)) for column in C.CURATED_COLUMNS])
+
 SCHEMAS = {
     "lab_results": LAB_RESULTS,
     "depth_readings": DEPTH_READINGS,

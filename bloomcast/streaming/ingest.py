@@ -13,37 +13,30 @@ check reads only the blocks the batch touches, not the whole table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bloomcast.runtime import cut_lineage
 from bloomcast.sources import ingest
 from bloomcast.sources.schemas import LAB_RESULTS
 from bloomcast.sources.sinks import path_exists
 
 
 ID_BLOCK = 1_000_000
-# Above this many touched blocks the duplicate check reads the whole tables instead.
-MAX_PRUNED_BLOCKS = 10_000
 
 
 def id_block(reading_id):
     return F.floor(reading_id / F.lit(ID_BLOCK)).cast("long")
 
 
-def _known_ids(spark: SparkSession, paths: list[str], blocks: list[int] | None) -> DataFrame | None:
-    frames = []
-    for p in paths:
-        if path_exists(spark, p):
-            ids = spark.read.schema("reading_id long, id_block long").parquet(p)
-            if blocks is not None:
-                ids = ids.where(F.col("id_block").isin(blocks))
-            frames.append(ids.select("reading_id"))
+def _known_ids(spark: SparkSession, paths: list[str], blocks: DataFrame) -> DataFrame | None:
+    """Reading ids already stored in the given blocks; the join prunes the other partitions."""
+    frames = [spark.read.schema("reading_id long, id_block long").parquet(p) for p in paths if path_exists(spark, p)]
     if not frames:
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames).join(blocks, "id_block", "left_semi").select("reading_id")
 
 
 def apply_lab_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -51,18 +44,13 @@ def apply_lab_batch(batch: DataFrame, clean_path: str, quarantine_path: str) ->
     quarantine."""
     spark = batch.sparkSession
     classified = ingest.classify_lab_rows(batch).withColumn("id_block", id_block(F.col("reading_id")))
-    classified = classified.persist()
-    try:
-        touched = classified.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
-        blocks = [r[0] for r in touched] if len(touched) <= MAX_PRUNED_BLOCKS else None
-        known = _known_ids(spark, [clean_path, quarantine_path], blocks)
-        fresh = classified if known is None else classified.join(known, "reading_id", "left_anti")
-        fresh.where(F.col("reject_reason").isNull()).select(*ingest.CLEAN_COLUMNS, "id_block") \
-            .write.mode("append").partitionBy("id_block").parquet(clean_path)
-        ingest.quarantine_rows(fresh).withColumn("id_block", id_block(F.col("reading_id"))) \
-            .write.mode("append").partitionBy("id_block").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    known = _known_ids(spark, [clean_path, quarantine_path], classified.select("id_block").distinct())
+    # Written once before both outputs, so the second does not see what the first has just stored.
+    fresh = cut_lineage(classified if known is None else classified.join(known, "reading_id", "left_anti"))
+    fresh.where(F.col("reject_reason").isNull()).select(*ingest.CLEAN_COLUMNS, "id_block") \
+        .write.mode("append").partitionBy("id_block").parquet(clean_path)
+    ingest.quarantine_rows(fresh).withColumn("id_block", id_block(F.col("reading_id"))) \
+        .write.mode("append").partitionBy("id_block").parquet(quarantine_path)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:

@@ -44,3 +44,20 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shared_inputs():
+    """Derive the curated and dated tables once per folder for all tests; each job still runs its own steps on them."""
+    from functools import cache
+
+    from bloomcast.plans import curation_jobs, feature_jobs, inputs, model_jobs, report_jobs, training_jobs
+
+    patch = pytest.MonkeyPatch()
+    shared = {"curated": cache(inputs.curated), "dated_table": cache(inputs.dated_table), "feature_table": cache(feature_jobs.feature_table)}
+    for module in (inputs, curation_jobs, feature_jobs, model_jobs, report_jobs, training_jobs):
+        for name, function in shared.items():
+            if hasattr(module, name):
+                patch.setattr(module, name, function)
+    yield
+    patch.undo()

@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from bloomcast.functions import alerts, calendar, text
 from bloomcast.operators import alert_history, fills, imputation, metrics, monthly, selection, thermal, validation
+from bloomcast.operators import changes, episodes
 from bloomcast.operators import features as FE
+from bloomcast.runtime import join_spread
+from bloomcast.sources.schemas import CURATED
 
 D = dt.date
 
 
-def test_season_by_month(spark):
-    df = spark.createDataFrame([(m,) for m in (1, 4, 7, 11, 12)], "m int")
-    got = [r[0] for r in df.select(calendar.season(F.col("m"))).collect()]
-    assert got == ["Verano", "Otoño", "Invierno", "Primavera", "Verano"]
+def test_every_month_has_its_season(spark):
+    df = spark.range(1, 13).select(F.col("id").alias("month"), calendar.season(F.col("id")).alias("season"))
+    months = {r.season: r.months for r in df.groupBy("season").agg(F.array_sort(F.collect_list("month")).alias("months")).collect()}
+    assert months == {"Verano": [1, 2, 12], "Otoño": [3, 4, 5], "Invierno": [6, 7, 8], "Primavera": [9, 10, 11]}
 
 
-@pytest.mark.parametrize("fn,values,expected", [
-    (alerts.chlorophyll_class, [5, 10, 20, 24, 24.01, 25, None], [0, 1, 1, 1, 2, 2, None]),
-    (alerts.cyano_class, [4000, 5000, 50000, 60000, 60001, 70000, None], [0, 1, 1, 1, 2, 2, None]),
-    (alerts.dominance_class, [49, 50, 80, None], [0, 1, 1, None]),
+@pytest.mark.parametrize("classify,edges", [
+    # The lowest value of class 1 and the highest; None where there is no class 2.
+    (alerts.chlorophyll_class, (10.0, 24.0)), (alerts.cyano_class, (5000.0, 60000.0)), (alerts.dominance_class, (50.0, None)),
 ])
-def test_alert_classes(spark, fn, values, expected):
-    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
-    assert [r[0] for r in df.select(fn(F.col("v"))).collect()] == expected
+def test_classes_change_exactly_at_their_limits(spark, classify, edges):
+    low, high = edges
+    step = low * 1e-9
+    cases = [(0.0, 0), (low - step, 0), (low, 1), (low + step, 1)]
+    cases += [(high, 1), (high + step, 2), (high * 50, 2)] if high else [(low * 50, 1)]
+    df = spark.createDataFrame([(v, c) for v, c in cases] + [(None, None)], "v double, expected int")
+    assert df.where(~classify(F.col("v")).eqNullSafe(F.col("expected"))).count() == 0
 
 
 def test_forecast_date_clamps_to_month_end(spark):
@@ -43,43 +50,71 @@ def test_strict_dates(spark):
     assert got == [None, None, None, D(2021, 2, 28), None]
 
 
-def test_level_fill_same_day_then_network_mean(spark):
-    # Day 1: 100 and a gap; day 2: 106; day 3: a gap -> network mean of (100, 100, 106) = 102.
-    rows = [(1, 1, D(2023, 1, 1), 100.0), (2, 1, D(2023, 1, 1), None), (3, 1, D(2023, 1, 2), 106.0),
-            (4, 1, D(2023, 1, 3), None)]
+def test_level_fill_takes_the_nearest_record_of_the_day(spark):
+    # Network 7: one day with gaps on both sides of its readings, and a day without any.
+    levels = {11: None, 12: 41.5, 13: None, 14: 38.0, 15: None}
+    rows = [(rid, 7, D(2011, 3, 9), level) for rid, level in levels.items()]
+    rows += [(20, 7, D(2011, 5, 2), None), (30, 8, D(2011, 3, 9), None)]
     df = spark.createDataFrame(rows, "record_id long, network_id long, sample_date date, level_m double")
     got = {r.record_id: (r.level_m, r.level_source) for r in monthly.fill_level(df).collect()}
-    assert got == {1: (100.0, "observed"), 2: (100.0, "same_day"), 3: (106.0, "observed"),
-                   4: (102.0, "network_mean")}
-
-
-def test_monthly_representative_prefers_fewest_gaps(spark):
-    cols = ["chlorophyll", "water_temp"]
-    rows = [(1, 1, "C1", D(2023, 1, 10), None, 15.0), (2, 1, "C1", D(2023, 1, 20), 20.0, 16.0),
-            (3, 1, "C1", D(2023, 1, 25), None, 17.0)]
-    df = spark.createDataFrame(rows, "record_id long, network_id long, site string, sample_date date, "
-                                     "chlorophyll double, water_temp double")
-    for c in monthly.MISSING_SHARE_COLUMNS:
-        if c not in cols:
-            df = df.withColumn(c, F.lit(1.0))
-    got = monthly.monthly_representative(df).collect()
-    assert [(r.record_id, r.n_candidates) for r in got] == [(2, 3)]
-
-
-def test_water_temperature_filled_by_site_season_mean(spark):
-    rows = [(1, 1, "C1", "Verano", 25.0), (2, 1, "C1", "Verano", 27.0), (3, 1, "C1", "Verano", None),
-            (4, 1, None, "Verano", None)]
+    mean = (41.5 * 3 + 38.0 * 2) / 5
+    assert got.pop(20) == (pytest.approx(mean), "network_mean")
+    assert got == {11: (41.5, "same_day"), 12: (41.5, "observed"), 13: (41.5, "same_day"), 14: (38.0, "observed"),
+                   15: (38.0, "same_day"), 30: (None, None)}
+
+
+def test_one_large_network_spreads_over_tasks(spark):
+    records = spark.range(4000).select(F.col("id").alias("record_id"), F.lit(1).cast("long").alias("network_id"))
+    means = spark.createDataFrame([(1, 2.5)], "network_id long, mean double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # such small partitions would be merged
+    try:
+        joined = join_spread(records, means.hint("merge"), "network_id", "record_id")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 4000 and len(sizes) > 3 and max(sizes) < 2500
+    assert joined.where("mean = 2.5").count() == 4000
+
+
+def _records_with_gaps(spark, rows):
+    """Records from (id, site, date, number of missing measurements)."""
+    columns = monthly.MISSING_SHARE_COLUMNS
+    data = [(rid, 4, site, day, *([None] * gaps + [1.0] * (len(columns) - gaps))) for rid, site, day, gaps in rows]
+    return spark.createDataFrame(data, "record_id long, network_id long, site string, sample_date date, " +
+                                 ", ".join(f"{c} double" for c in columns))
+
+
+def test_monthly_choice_order(spark):
+    rows = [
+        # A day with two sites wins over a fuller record of a day with one.
+        (1, "A", D(2015, 8, 3), 6), (2, "B", D(2015, 8, 3), 0), (3, "A", D(2015, 8, 19), 1),
+        # Fewest gaps, then the latest date, then the smallest record id.
+        (4, "A", D(2015, 9, 1), 2), (5, "A", D(2015, 9, 2), 2), (6, "A", D(2015, 9, 2), 2), (7, "A", D(2015, 9, 28), 3),
+        # Records without a site are a group of their own.
+        (8, None, D(2015, 10, 5), 14),
+    ]
+    got = monthly.monthly_representative(_records_with_gaps(spark, rows)).collect()
+    assert {(r.site, r.month_start.month): (r.record_id, r.n_candidates) for r in got} == {
+        ("A", 8): (1, 2), ("B", 8): (2, 1), ("A", 9): (5, 4), (None, 10): (8, 1)}
+
+
+def test_water_temperature_fill_stays_within_its_group(spark):
+    rows = [(1, 1, "N", "Otoño", 11.5), (2, 1, "N", "Otoño", None), (3, 1, "N", "Otoño", 14.0), (4, 1, "S", "Otoño", None),
+            (5, 2, "N", "Otoño", 30.0), (6, 1, None, "Otoño", None), (7, 1, None, "Otoño", 9.0)]
     df = spark.createDataFrame(rows, "record_id long, network_id long, site string, season string, water_temp double")
-    got = {r.record_id: r.water_temp for r in fills.fill_water_temperature(df).collect()}
-    assert got == {1: 25.0, 2: 27.0, 3: 26.0, 4: None}
+    got = {r.record_id: (r.water_temp, r.water_temp_filled) for r in fills.fill_water_temperature(df).collect()}
+    assert got[2] == (12.75, True)
+    assert all(got[i][0] is None and not got[i][1] for i in (4, 6))
+    assert got[5] == (30.0, False)
 
 
-def test_air_temperature_filled_by_season_month(spark):
-    rows = [(1, 1, "Invierno", 7, 15.0, None), (2, 1, "Invierno", 7, None, 5.0)]
+def test_air_temperature_fill_falls_back_to_the_network(spark):
+    rows = [(1, 3, "Primavera", 9, 18.0, 6.0), (2, 3, "Primavera", 9, None, 4.0), (3, 3, "Primavera", 10, None, None),
+            (4, 3, "Otoño", 4, 24.0, None)]
     df = spark.createDataFrame(rows, "record_id long, network_id long, season string, month int, "
                                      "air_temp_max double, air_temp_min double")
     got = {r.record_id: (r.air_temp_max, r.air_temp_min) for r in fills.fill_air_temperature(df).collect()}
-    assert got == {1: (15.0, 5.0), 2: (15.0, 5.0)}
+    assert got == {1: (18.0, 6.0), 2: (18.0, 4.0), 3: (20.0, 5.0), 4: (24.0, 5.0)}
 
 
 def test_dominance_is_null_when_algae_is_zero(spark):
@@ -88,57 +123,46 @@ def test_dominance_is_null_when_algae_is_zero(spark):
     assert got == [None, 150.0]
 
 
-def _imputer_rows(spark, chlorophyll, total_p=None, reactive_p=None):
-    base = [(0, 1000, 500, 22), (1, 1100, 550, 23), (2, 1200, 600, 24), (3, 1300, 650, 25), (4, 1400, 700, 26),
-            (5, 1050, 525, 21)]
-    rows = []
-    for i, (rid, algae, cyano, wt) in enumerate(base):
-        tp = None if total_p is None else total_p[i]
-        rp = None if reactive_p is None else reactive_p[i]
-        rows.append((rid, 1, "C1", "Verano", float(algae), float(cyano), float(wt), chlorophyll[i], tp, rp,
-                     10.0, 1.0, 0.5))
-    return spark.createDataFrame(rows, "record_id long, network_id long, site string, season string, "
-                                       "algae_total double, cyano_total double, water_temp double, "
-                                       "chlorophyll double, total_p double, reactive_p double, nh4 double, "
-                                       "no2 double, no3_mg double")
+def _group(spark, **measured):
+    """One site's season: a row per value of the measured columns, everything else present."""
+    n = len(next(iter(measured.values())))
+    columns = {"algae_total": [900.0] * n, "cyano_total": [90.0] * n, "water_temp": [13.0] * n, "chlorophyll": [2.0] * n,
+               "total_p": [31.0] * n, "reactive_p": [7.0] * n, "nh4": [12.0] * n, "no2": [3.0] * n, "no3_mg": [0.2] * n} | measured
+    rows = [(i, 9, "Z", "Invierno", *values) for i, values in enumerate(zip(*columns.values()))]
+    return spark.createDataFrame(rows, "record_id long, network_id long, site string, season string, " +
+                                 ", ".join(f"{name} double" for name in columns))
 
 
-def test_median_imputation_of_chlorophyll(spark):
-    # Five complete rows 10, 12, 50, 13, 11: median 12, mean absolute error 8.4.
-    df = _imputer_rows(spark, [10.0, 12.0, 50.0, 13.0, 11.0, None])
-    chain = imputation.impute_median_chain(df)
-    row = chain.where("record_id = 5").collect()[0]
-    assert row.chlorophyll == 12.0 and row.chlorophyll_method == "mediana"
-    assert abs(row.chlorophyll_mae - 8.4) < 1e-12
+def test_median_fill_keeps_observed_values(spark):
+    observed = [3.5, 0.5, 6.0, 4.0, 1.0, 5.5, 8.0]
+    rows = imputation.impute_median_chain(_group(spark, chlorophyll=[*observed, None, None])).orderBy("record_id").collect()
+    middle = statistics.median(observed)
+    assert [r.chlorophyll for r in rows] == [*observed, middle, middle]
+    assert [r.chlorophyll_method for r in rows[-3:]] == ["observed", "mediana", "mediana"]
+    assert rows[-1].chlorophyll_mae == pytest.approx(sum(abs(v - middle) for v in observed) / 7)
 
 
-def test_median_imputation_of_phosphorus(spark):
-    df = _imputer_rows(spark, [10.0, 11.0, 12.0, 13.0, 14.0, 15.0], [100.0, 110.0, 120.0, 130.0, 140.0, None],
-                       [50.0, 55.0, 60.0, 65.0, 70.0, None])
-    row = imputation.impute_median_chain(df).where("record_id = 5").collect()[0]
-    assert (row.total_p, row.reactive_p) == (120.0, 60.0)
-    assert (row.total_p_mae, row.reactive_p_mae) == (12.0, 6.0)
+def test_nitrogen_is_filled_in_micrograms(spark):
+    rows = imputation.impute_median_chain(_group(spark, no3_mg=[0.1, 0.9, 0.3, 0.4, 0.2, None])).orderBy("record_id").collect()
+    assert rows[5].no3_ug == pytest.approx(300.0) and rows[1].no3_ug == pytest.approx(900.0)
 
 
-def test_imputation_gate_needs_five_complete_rows(spark):
-    df = _imputer_rows(spark, [10.0, 12.0, 50.0, 13.0, None, None])
-    chain = imputation.impute_median_chain(df)
-    assert chain.where("chlorophyll IS NULL").count() == 2
+@pytest.mark.parametrize("n_complete,filled", [(4, False), (5, True)])
+def test_small_groups_stay_unfilled(spark, n_complete, filled):
+    rows = imputation.impute_median_chain(_group(spark, total_p=[17.0] * n_complete + [None])).orderBy("record_id").collect()
+    assert rows[-1].total_p == (17.0 if filled else None)
 
 
 def _profile(spark, readings):
-    rows = [(100 + i, 1, "C1", D(2023, 1, 5), "Water temperature (°C)", v, d, None) for i, (d, v) in enumerate(readings)]
+    rows = [(700 + i, 6, "P", D(2018, 11, 20), "Water temperature (°C)", v, d, None) for i, (d, v) in enumerate(readings)]
     return spark.createDataFrame(rows, "record_id long, network_id long, site string, sample_date date, "
                                        "parameter string, value double, depth_m double, thermal_state string")
 
 
 @pytest.mark.parametrize("readings,expected", [
-    ([(1.0, 25.0), (2.0, 23.5)], "ESTRATIFICADA"),
-    ([(0.0, 25.0), (1.0, 24.1), (2.0, 22.0)], "INDETERMINACION"),
-    ([(0.0, 25.0), (2.0, 24.0)], "MEZCLA"),
-    ([(0.0, 25.0), (2.0, 23.9)], "INDETERMINACION"),
-    ([(0.0, 25.0), (0.5, None), (1.0, 20.0)], "MEZCLA"),
-    ([(0.0, 25.0)], None),
+    ([(0.5, 19.0), (1.5, 18.9), (2.5, 16.2), (3.5, 16.1)], "ESTRATIFICADA"),  # a sharp step below an even layer
+    ([(0.5, 12.3), (4.5, 12.2), (8.5, 12.2)], "MEZCLA"),
+    ([(3.0, 17.4)], None),
 ])
 def test_profile_states(spark, readings, expected):
     got = thermal.profile_thermal_state(_profile(spark, readings)).collect()
@@ -252,3 +276,26 @@ def test_change_bursts_match_brute_force(spark):
         got = {(r.network_id, r.burst_start): (r.burst_end, r.n_events, r.n_records, list(r.sources))
                for r in bursts.change_bursts(df, bucket_seconds=bucket).collect()}
         assert got == want
+
+
+def test_bloom_episodes_end_with_a_quiet_month(spark):
+    classes = {D(2019, 11, 1): 1, D(2019, 12, 1): 2, D(2020, 1, 1): 2, D(2020, 2, 1): 0, D(2020, 3, 1): 1, D(2020, 5, 1): 1, D(2020, 6, 1): None}
+    rows = [(1, "Q", "Clorofila", day, level, None if level is None else 10.0 * level) for day, level in classes.items()]
+    levels = spark.createDataFrame([*rows, (1, None, "Clorofila", D(2020, 4, 1), 2, 99.0)], "network_id long, site string, target string, "
+                                   "month_start date, alert_class int, value double")
+    got = episodes.bloom_episodes(levels).orderBy("first_month").collect()
+    assert [(r.first_month, r.last_month, r.n_months, r.peak_class, r.peak_month) for r in got] == [
+        (D(2019, 11, 1), D(2020, 1, 1), 3, 2, D(2019, 12, 1)), (D(2020, 3, 1), D(2020, 3, 1), 1, 1, D(2020, 3, 1)),
+        (D(2020, 5, 1), D(2020, 5, 1), 1, 1, D(2020, 5, 1))]
+
+
+def test_curated_changes_name_the_columns(spark):
+    def table(*rows):
+        return spark.createDataFrame([{"network_id": 1, "sample_date": D(2020, month, 9), "record_id": rid, "site": site, **more}
+                                      for month, rid, site, more in rows], CURATED)
+
+    before = table((1, 10, "K", {"ph": 7.0}), (2, 11, None, {"ph": 7.0}), (3, 12, "K", {"ph": 7.0}), (4, 13, "K", {"season": "Otoño"}))
+    after = table((1, 10, "K", {"ph": 7.0 + 1e-12}), (2, 20, None, {"ph": None}), (4, 13, "K", {"season": "otoño"}), (5, 14, "K", {}))
+    got = {r.month_start.month: (r.change, r.record_before, r.record_after, r.changed_columns) for r in changes.curated_changes(before, after).collect()}
+    assert got == {2: ("changed", 11, 20, ["ph", "record_id"]), 3: ("removed", 12, None, []), 4: ("changed", 13, 13, ["season"]),
+                   5: ("added", None, 14, [])}

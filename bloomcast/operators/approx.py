@@ -30,16 +30,13 @@ def distinct_records(clean: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(sketch).alias("n_records"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def approx_median_baseline(chain: DataFrame, variables: list[str], group_keys: list[str],
-                           complete_flag: str = "{v}_complete") -> DataFrame:
+def approx_median_baseline(rows: DataFrame, variables: list[str], group_keys: list[str]) -> DataFrame:
     """Median baseline with a sketch median: per group and variable with at least five
-    complete rows, an approximate median (a value of the group) and the exact mean absolute
-    error around it."""
-    from functools import reduce
-    long = reduce(DataFrame.unionByName, [
-        chain.where(F.col(complete_flag.format(v=v))).select(*group_keys, F.lit(v).alias("variable"),
-                                                             F.col(v).alias("value"))
-        for v in variables])
+    complete rows (flag ``<variable>_complete``), an approximate median (a value of the group)
+    and the exact mean absolute error around it."""
+    cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.when(F.col(f"{v}_complete"), F.col(v)).alias("value"))
+                      for v in variables])
+    long = rows.select(*group_keys, F.inline(cells)).where(F.col("value").isNotNull())
     keys = group_keys + ["variable"]
     med = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_complete"),
                                   F.percentile_approx("value", 0.5, PERCENTILE_ACCURACY).alias("median")) \

@@ -65,27 +65,48 @@ def with_nitrate_ug(rows: DataFrame) -> DataFrame:
     return rows.withColumn("no3_ug", F.col("no3_mg") * F.lit(1000.0))
 
 
+def _with_complete(rows: DataFrame, variable: str) -> DataFrame:
+    """Add the row's ``<variable>_complete`` flag and the group's number of such rows, ``<variable>_n``."""
+    complete = F.col("site").isNotNull() & F.col(variable).isNotNull() & predictors_present(variable)
+    return rows.withColumn(f"{variable}_complete", complete).withColumn(
+        f"{variable}_n", F.count(F.when(F.col(f"{variable}_complete"), 1)).over(Window.partitionBy(*GROUP_KEYS)))
+
+
+def _fillable(variable: str) -> Column:
+    """True where ``variable`` is missing, its predictors are present and the group has enough complete rows."""
+    return F.col("site").isNotNull() & F.col(variable).isNull() & predictors_present(variable) \
+        & (F.col(f"{variable}_n") >= C.MIN_COMPLETE_ROWS)
+
+
 def _median_step(rows: DataFrame, variable: str) -> DataFrame:
     """Fill ``variable`` with its group median; add ``<variable>_method``, the row's
     ``<variable>_complete`` flag and the group's ``<variable>_n``, ``_median`` and ``_mae``
     over complete rows."""
     w = Window.partitionBy(*GROUP_KEYS)
     target = F.col(variable)
-    sited = F.col("site").isNotNull()
-    preds = predictors_present(variable)
-    complete = sited & target.isNotNull() & preds
-    done = rows.withColumn(f"{variable}_complete", complete)
+    done = _with_complete(rows, variable)
     value = F.when(F.col(f"{variable}_complete"), target)
-    done = done.withColumn(f"{variable}_n", F.count(value).over(w)) \
-        .withColumn(f"{variable}_median", F.median(value).over(w))
+    done = done.withColumn(f"{variable}_median", F.median(value).over(w))
     err = F.when(F.col(f"{variable}_complete"), F.abs(target - F.col(f"{variable}_median")))
     done = done.withColumn(f"{variable}_mae", F.avg(err).over(w))
-    fill = sited & target.isNull() & preds & (F.col(f"{variable}_n") >= C.MIN_COMPLETE_ROWS)
+    fill = _fillable(variable)
     return done.withColumn(f"{variable}_method",
                            F.when(target.isNotNull(), F.lit("observed")).when(fill, F.lit("mediana"))) \
         .withColumn(variable, F.when(fill, F.col(f"{variable}_median")).otherwise(target))
 
 
+def mark_complete_rows(rows: DataFrame) -> DataFrame:
+    """The chain's ``<variable>_complete`` flags and ``<variable>_n`` counts without any median.
+
+    Later steps only ask whether an earlier variable is present, so a filled cell holds 0
+    here. Complete rows keep their observed values."""
+    out = with_nitrate_ug(with_predictor_choice(rows))
+    for variable in IMPUTED_VARIABLES:
+        out = _with_complete(out, variable)
+        out = out.withColumn(variable, F.when(_fillable(variable), F.lit(0.0)).otherwise(F.col(variable)))
+    return out
+
+
 def impute_median_chain(rows: DataFrame) -> DataFrame:
     """Run the whole chain with the median arm; adds per-variable method and group stats."""
     out = with_nitrate_ug(with_predictor_choice(rows))
@@ -96,11 +117,12 @@ def impute_median_chain(rows: DataFrame) -> DataFrame:
 
 def median_baseline(chain: DataFrame) -> DataFrame:
     """Per group and variable with at least five complete rows: median and in-sample MAE."""
-    per_var = [chain.where(F.col("site").isNotNull()).select(
-        *GROUP_KEYS, F.lit(v).alias("variable"), F.col(f"{v}_n").alias("n_complete"),
-        F.col(f"{v}_median").alias("median"), F.col(f"{v}_mae").alias("mae")) for v in IMPUTED_VARIABLES]
-    stacked = reduce(DataFrame.unionByName, per_var)
-    return stacked.where(F.col("n_complete") >= C.MIN_COMPLETE_ROWS).dropDuplicates(GROUP_KEYS + ["variable"])
+    stats = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(f"{v}_n").alias("n_complete"),
+                               F.col(f"{v}_median").alias("median"), F.col(f"{v}_mae").alias("mae"))
+                      for v in IMPUTED_VARIABLES])
+    # The statistics are the same on every row of a group.
+    groups = chain.where(F.col("site").isNotNull()).groupBy(*GROUP_KEYS).agg(F.first(stats).alias("stats"))
+    return groups.select(*GROUP_KEYS, F.inline("stats")).where(F.col("n_complete") >= C.MIN_COMPLETE_ROWS)
 
 
 def imputation_audit(chain: DataFrame) -> DataFrame:

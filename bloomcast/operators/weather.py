@@ -40,6 +40,12 @@ def rainfall_3d(rain: DataFrame) -> DataFrame:
     return daily.select("network_id", "sensor_id", "day", F.sum("rain_day").over(w).alias("rain_3d"))
 
 
+def gauge_ids(rain: DataFrame) -> list[int]:
+    """The configured gauges and every other one with readings, ascending; each becomes a column of the wide table."""
+    present = rain.where(F.col("sensor_id").isNotNull()).select("sensor_id").distinct()
+    return sorted({row.sensor_id for row in present.collect()}.union(C.RAIN_GAUGES))
+
+
 def rain_by_gauge(rain3d: DataFrame, gauges: list[int] = C.RAIN_GAUGES) -> DataFrame:
     """One row per network and day, one ``rain_<id>`` column per gauge id."""
     cols = [F.max(F.when(F.col("sensor_id") == g, F.col("rain_3d"))).alias(f"rain_{g}") for g in gauges]

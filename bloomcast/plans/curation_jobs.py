@@ -70,7 +70,8 @@ def rainfall_3d(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rain_by_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.rain_by_gauge(weather.rainfall_3d(read_table(spark, base_dir, "rain_readings")))
+    rain = read_table(spark, base_dir, "rain_readings")
+    return weather.rain_by_gauge(weather.rainfall_3d(rain), weather.gauge_ids(rain))
 
 
 def join_weather(spark: SparkSession, base_dir: str) -> DataFrame:

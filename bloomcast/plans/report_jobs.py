@@ -46,5 +46,5 @@ def distinct_records_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def median_baseline_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    chain = curation.median_chain(sources(spark, base_dir)).where(F.col("site").isNotNull())
-    return approx.approx_median_baseline(chain, imputation.IMPUTED_VARIABLES, imputation.GROUP_KEYS)
+    rows = imputation.mark_complete_rows(curation.pre_imputation_rows(sources(spark, base_dir)))
+    return approx.approx_median_baseline(rows, imputation.IMPUTED_VARIABLES, imputation.GROUP_KEYS)

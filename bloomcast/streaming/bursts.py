@@ -1,9 +1,10 @@
 """Bursts of change notifications: per network, events in changed_at order join the
 current burst when less than ten seconds after the previous one.
 
-The batch form sessionises a whole table. The streaming form keeps a burst table and, per
+The batch form sessionises a whole table. The streaming form keeps a table of bursts and, per
 micro-batch, re-sessionises only the stored bursts within reach of the new events (their
 time span widened by the gap), so a late event can join or merge bursts and none is lost.
+A burst is stored as one row per changed record and source, so its size has no limit.
 """
 
 from __future__ import annotations
@@ -13,104 +14,85 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bloomcast import config as C
+from bloomcast.runtime import join_spread
 from bloomcast.sources.schemas import SOURCE_CHANGES
 from bloomcast.streaming import snapshots
 
 BURST_STATE = T.StructType([
     T.StructField("network_id", T.LongType()),
     T.StructField("burst_start", T.TimestampType()),
-    T.StructField("burst_end", T.TimestampType()),
+    T.StructField("record_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("first_at", T.TimestampType()),
+    T.StructField("last_at", T.TimestampType()),
     T.StructField("n_events", T.LongType()),
-    T.StructField("record_ids", T.ArrayType(T.LongType())),
-    T.StructField("sources", T.ArrayType(T.StringType())),
 ])
 
 
-def _as_intervals(events: DataFrame) -> DataFrame:
-    """Each event as a one-event burst."""
-    return events.select(
-        "network_id", F.col("changed_at").alias("burst_start"), F.col("changed_at").alias("burst_end"),
-        F.lit(1).cast("long").alias("n_events"),
-        F.when(F.col("record_id").isNotNull(), F.array("record_id")).otherwise(F.array().cast("array<bigint>"))
-        .alias("record_ids"),
-        F.array("source").alias("sources"))
-
-
-def merge_intervals(intervals: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS) -> DataFrame:
-    """Merge bursts of one network whose start is less than ``gap_seconds`` after the
-    latest end seen so far, in start order. Record ids and sources are unioned."""
-    w = Window.partitionBy("network_id").orderBy("burst_start", "burst_end")
-    prev_end = F.max("burst_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.unix_micros("burst_start") - F.unix_micros(prev_end)
-    starts = intervals.withColumn(
-        "_new", F.when(prev_end.isNull() | (gap >= gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("network_id", "_burst").agg(
-        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"),
-        F.sum("n_events").alias("n_events"),
-        F.array_distinct(F.flatten(F.collect_list("record_ids"))).alias("record_ids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources")).drop("_burst")
-
-
-def burst_report(state: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS) -> DataFrame:
-    """One row per burst with its firing time, distinct records and sorted sources."""
-    return state.select(
-        "network_id", "burst_start", "burst_end",
-        (F.col("burst_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("fires_at"),
-        "n_events", F.size("record_ids").cast("long").alias("n_records"), "sources")
+def _as_spans(events: DataFrame) -> DataFrame:
+    """Each event as a span of its own."""
+    return events.select("network_id", "record_id", "source", F.col("changed_at").alias("first_at"),
+                         F.col("changed_at").alias("last_at"), F.lit(1).cast("long").alias("n_events"))
 
 
-def change_bursts(events: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS,
-                  bucket_seconds: int = 3600) -> DataFrame:
-    """Batch form: all bursts of a table of change notifications.
+def assign_bursts(spans: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``burst_start`` to spans (``network_id``, ``first_at``, ``last_at``).
 
-    Sessionised without gathering a network's events into one task: events are ordered
-    within (network, hour) buckets; each bucket's first event looks back to the last event
-    of the previous non-empty bucket, and a burst that began in an earlier bucket is
-    carried forward through a per-network scan of the small bucket table. Bursts are then
-    grouped by (network, start), aggregating partially before the shuffle.
+    A span that begins less than ``gap_seconds`` after the latest end before it belongs to the
+    same burst. Spans are ordered within (network, hour) buckets, so no task gathers a network;
+    only one row per bucket is scanned per network, to carry the latest end and the latest
+    burst into the buckets after it.
     """
-    gap = gap_seconds * 1_000_000
-    ev = events.select("network_id", "event_id", "record_id", "source", "changed_at",
-                       F.unix_micros("changed_at").alias("_t")) \
-        .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
-    in_bucket = Window.partitionBy("network_id", "_b").orderBy("_t", "event_id")
-    buckets = ev.groupBy("network_id", "_b").agg(F.max("_t").alias("_bmax"))
-    by_bucket = Window.partitionBy("network_id").orderBy("_b")
-    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket))
-    prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_bmax"))
-    flagged = ev.join(buckets.select("network_id", "_b", "_prev_bmax"), ["network_id", "_b"]) \
-        .withColumn("_start_t", F.when(prev.isNull() | (F.col("_t") - prev >= gap), F.col("_t")))
-    flagged = flagged.withColumn(
-        "_last_start", F.max("_start_t").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = flagged.groupBy("network_id", "_b").agg(F.max("_start_t").alias("_bstart")) \
-        .withColumn("_carry", F.max("_bstart").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-    assigned = flagged.join(starts.select("network_id", "_b", "_carry"), ["network_id", "_b"]) \
-        .withColumn("_burst", F.coalesce(F.col("_last_start"), F.col("_carry")))
-    state = assigned.groupBy("network_id", "_burst").agg(
-        F.min("changed_at").alias("burst_start"), F.max("changed_at").alias("burst_end"),
-        F.count(F.lit(1)).alias("n_events"), F.count_distinct("record_id").alias("n_records"),
-        F.array_sort(F.collect_set("source")).alias("sources"))
-    return state.select(
+    keys = ["network_id", "_bucket"]
+    within = Window.partitionBy(*keys).orderBy("first_at", "last_at")
+    earlier = Window.partitionBy("network_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    rows = spans.withColumn("_bucket", F.floor(F.unix_micros("first_at") / F.lit(bucket_seconds * 1_000_000)))
+
+    ends = rows.groupBy(*keys).agg(F.max("last_at").alias("_end")).select(*keys, F.max("_end").over(earlier).alias("_reached"))
+    before = F.greatest(F.max("last_at").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.col("_reached"))
+    gap = F.unix_micros("first_at") - F.unix_micros(before)
+    rows = rows.join(ends, keys).withColumn(
+        "_start", F.when(before.isNull() | (gap >= gap_seconds * 1_000_000), F.col("first_at")))
+
+    starts = rows.groupBy(*keys).agg(F.max("_start").alias("_last")).select(*keys, F.max("_last").over(earlier).alias("_carried"))
+    # A range frame holds all spans that begin together, whichever of them was marked as the start.
+    latest = F.max("_start").over(Window.partitionBy(*keys).orderBy("first_at").rangeBetween(Window.unboundedPreceding, 0))
+    return rows.join(starts, keys).withColumn("burst_start", F.coalesce(latest, "_carried")) \
+        .select(*spans.columns, "burst_start")
+
+
+def burst_report(rows: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS) -> DataFrame:
+    """One row per burst with its firing time, distinct records and sorted sources."""
+    return rows.groupBy("network_id", "burst_start").agg(
+        F.max("last_at").alias("burst_end"), F.sum("n_events").alias("n_events"),
+        F.count_distinct("record_id").alias("n_records"), F.array_sort(F.collect_set("source")).alias("sources")).select(
         "network_id", "burst_start", "burst_end",
         (F.col("burst_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("fires_at"),
         "n_events", "n_records", "sources")
 
 
+def change_bursts(events: DataFrame, gap_seconds: int = C.BURST_GAP_SECONDS,
+                  bucket_seconds: int = 3600) -> DataFrame:
+    """Batch form: all bursts of a table of change notifications."""
+    return burst_report(assign_bursts(_as_spans(events), gap_seconds, bucket_seconds), gap_seconds)
+
+
 def apply_burst_batch(batch: DataFrame, batch_id: int, table: str,
                       gap_seconds: int = C.BURST_GAP_SECONDS) -> None:
     """Fold one micro-batch of notifications into the burst table."""
-    spark = batch.sparkSession
-    stored = snapshots.read_latest(spark, table, BURST_STATE, before=batch_id)
+    stored = snapshots.read_latest(batch.sparkSession, table, BURST_STATE, before=batch_id)
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    reach = batch.groupBy("network_id").agg((F.min("changed_at") - gap).alias("_lo"),
-                                            (F.max("changed_at") + gap).alias("_hi"))
-    joined = stored.join(reach, "network_id", "left")
-    touched = F.col("_lo").isNotNull() & (F.col("burst_end") >= F.col("_lo")) & (F.col("burst_start") <= F.col("_hi"))
-    keep = joined.where(~F.coalesce(touched, F.lit(False))).select(*BURST_STATE.fieldNames())
-    redo = joined.where(F.coalesce(touched, F.lit(False))).select(*BURST_STATE.fieldNames())
-    merged = merge_intervals(redo.unionByName(_as_intervals(batch)), gap_seconds)
-    snapshots.write_version(keep.unionByName(merged.select(*BURST_STATE.fieldNames())), table, batch_id)
+    reach = batch.groupBy("network_id").agg((F.min("changed_at") - gap).alias("_from"),
+                                            (F.max("changed_at") + gap).alias("_to"))
+    burst = ["network_id", "burst_start"]
+    ends = stored.groupBy(*burst).agg(F.max("last_at").alias("burst_end"))
+    touched = join_spread(ends, reach, "network_id", "burst_start").where(
+        (F.col("burst_end") >= F.col("_from")) & (F.col("burst_start") <= F.col("_to"))).select(*burst)
+    redone = stored.join(touched, burst, "left_semi").drop("burst_start").unionByName(_as_spans(batch))
+    merged = assign_bursts(redone, gap_seconds).groupBy(*burst, "record_id", "source").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_events").alias("n_events"))
+    kept = stored.join(touched, burst, "left_anti")
+    snapshots.write_version(kept.unionByName(merged).select(*BURST_STATE.fieldNames()), table, batch_id)
 
 
 def start_change_bursts(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,

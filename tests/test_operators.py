@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bloomcast.functions import alerts, calendar, text
-from bloomcast.operators import alert_history, fills, imputation, metrics, monthly, selection, thermal, validation
+from bloomcast.operators import alert_history, fills, imputation, metrics, monthly, selection, thermal, validation, weather
 from bloomcast.operators import changes, episodes
 from bloomcast.operators import features as FE
 from bloomcast.runtime import join_spread
@@ -278,6 +278,15 @@ def test_change_bursts_match_brute_force(spark):
         assert got == want
 
 
+def test_every_gauge_with_readings_gets_a_column(spark):
+    rows = [(1, 600, dt.datetime(2021, 3, 4, 12), 2.5), (1, 42, dt.datetime(2021, 3, 5, 12), 4.0), (1, None, dt.datetime(2021, 3, 5, 12), 9.0)]
+    rain = spark.createDataFrame(rows, "network_id long, sensor_id long, observed_at timestamp, rain_mm double")
+    gauges = weather.gauge_ids(rain)
+    assert gauges == [42, 600, 700, 1100, 1300, 1550, 1820]
+    wide = {r.day: (r.rain_42, r.rain_600, r.rain_700) for r in weather.rain_by_gauge(weather.rainfall_3d(rain), gauges).collect()}
+    assert wide == {D(2021, 3, 4): (None, 2.5, None), D(2021, 3, 5): (4.0, None, None)}
+
+
 def test_bloom_episodes_end_with_a_quiet_month(spark):
     classes = {D(2019, 11, 1): 1, D(2019, 12, 1): 2, D(2020, 1, 1): 2, D(2020, 2, 1): 0, D(2020, 3, 1): 1, D(2020, 5, 1): 1, D(2020, 6, 1): None}
     rows = [(1, "Q", "Clorofila", day, level, None if level is None else 10.0 * level) for day, level in classes.items()]

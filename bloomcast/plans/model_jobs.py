@@ -107,6 +107,30 @@ def forecast_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.drop("run_id", "family")
 
 
+def replay(feats: DataFrame, store: DataFrame) -> DataFrame:
+    """Hits and misses of every current bundle over its site's labelled rows, per calendar year.
+
+    The bundle scores each row as it would the latest one; the label is the class that the next row
+    of the series then had. ``n_missed`` counts forecasts below it and ``n_false`` those above.
+    """
+    labels = FE.labelled_rows(feats).where("label is not null").select(
+        "record_id", *model_store.PAIR_KEYS, F.year("sample_date").alias("year"), "label")
+    bundles = model_store.current_bundles(store).select(
+        *model_store.PAIR_KEYS, "bundle_id", "classes", "features", "center", "scale", "coef", "intercept")
+    rows = labels.join(bundles, model_store.PAIR_KEYS).join(feats.select("record_id", *FE.FEATURE_COLUMNS), "record_id")
+    found = model_store.score_bundles(rows, FE.FEATURE_COLUMNS)
+    forecast, label = F.col("alert_class"), F.col("label")
+    return found.groupBy(*model_store.PAIR_KEYS, "year", "bundle_id").agg(
+        F.count("*").alias("n_forecasts"), F.count_if(forecast == label).alias("n_hits"),
+        F.count_if(forecast < label).alias("n_missed"), F.count_if(forecast > label).alias("n_false")) \
+        .withColumn("hit_rate", F.col("n_hits") / F.col("n_forecasts"))
+
+
+def replay_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current model replayed over its site's history, to see where it misses alerts."""
+    return replay(feature_table(spark, base_dir), read_table(spark, base_dir, "model_store"))
+
+
 ALL_SITES, NO_SITE = "Todos", "No se especificó un sitio."
 
 

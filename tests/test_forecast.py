@@ -36,6 +36,27 @@ def test_forecast_classes_match_direct_scoring(spark, medium_dir):
     assert checked > 0
 
 
+def test_replayed_models_match_direct_scoring_of_every_labelled_row(spark, medium_dir):
+    feats = feature_table(spark, medium_dir)
+    store = read_table(spark, medium_dir, "model_store")
+    labels = FE.labelled_rows(feats).where("label is not null").toPandas()
+    rows = feats.toPandas().set_index("record_id")
+    expected = {}
+    for b in model_store.current_bundles(store).toPandas().itertuples():
+        pair = labels[(labels.network_id == b.network_id) & (labels.site == b.site) & (labels.target == b.target)]
+        coef = np.asarray(b.coef).reshape(len(b.classes), len(b.features))
+        for row in pair.itertuples():
+            x = np.array([rows.at[row.record_id, f] if f in rows.columns else 0.0 for f in b.features], dtype=float)
+            found = b.classes[int(np.argmax(np.asarray(b.intercept) + coef @ ((x - b.center) / b.scale)))]
+            counts = expected.setdefault((b.network_id, b.site, b.target, row.sample_date.year, b.bundle_id), [0, 0, 0])
+            counts[0 if found == row.label else 1 if found < row.label else 2] += 1
+    got = model_jobs.replay(feats, store).collect()
+    assert expected and len(got) == len(expected)
+    for r in got:
+        assert [r.n_hits, r.n_missed, r.n_false] == expected[r.network_id, r.site, r.target, r.year, r.bundle_id]
+        assert r.n_forecasts == r.n_hits + r.n_missed + r.n_false and r.hit_rate == r.n_hits / r.n_forecasts
+
+
 def test_every_expected_pair_has_a_status(spark, medium_dir):
     got = model_jobs.forecasts(feature_table(spark, medium_dir), curated(spark, medium_dir),
                                read_table(spark, medium_dir, "model_store")).toPandas()

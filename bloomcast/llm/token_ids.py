@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,16 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(values)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    places, chosen = np.arange(n), np.full(n, ESCAPE, dtype=np.uint8)
-    open_places = np.ones(n, dtype=bool)
-    for selector in [0, *range(2, 16)]:
-        too_large = np.flatnonzero(values >> np.uint64(BITS[selector]))
-        if len(too_large) == n:
-            continue
-        until = _next_place(too_large, n)
-        fits = open_places & (until >= np.minimum(places + COUNTS[selector], n))
+    chosen = np.full(n, ESCAPE, dtype=np.uint8)
+    for selector in [*range(15, 1, -1), 0]:  # from few wide values to many narrow ones
+        count = COUNTS[selector]
+        too_wide = np.zeros(n + count + 1, dtype=np.int32)
+        np.cumsum(values >> np.uint64(BITS[selector]) != 0, out=too_wide[1:n + 1])
+        too_wide[n + 1:] = too_wide[n]
+        fits = too_wide[count:count + n] == too_wide[:n]
+        if not fits.any():  # then nothing narrower fits either
+            break
         chosen[fits] = selector
-        open_places &= ~fits
     steps, heads, i = COUNTS[chosen].astype(np.uint8).tobytes(), [], 0
     while i < n:
         heads.append(i)
@@ -59,21 +60,17 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([values, np.zeros(COUNTS[0], dtype=np.uint64)])
     for selector in np.unique(selectors):
         own = selectors == selector
+        places, first = at[own], heads[own]
         if selector == ESCAPE:
-            words[at[own] + 1] = values[heads[own]]
+            words[places + 1] = values[first]
         elif selector:
+            packed = words[places]
             for k in range(COUNTS[selector]):
-                words[at[own]] |= padded[heads[own] + k] << np.uint64(4 + k * BITS[selector])
+                packed |= padded[first + k] << np.uint64(4 + k * BITS[selector])
+            words[places] = packed
     return words, at[selectors == ESCAPE]
 
 
-def _next_place(marked: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` places the first marked one that is not before it, else ``n``."""
-    until = np.full(n, n)
-    until[marked] = marked
-    return np.minimum.accumulate(until[::-1])[::-1]
-
-
 def unpack(words: np.ndarray, escapes: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` values that ``pack`` stored; all words of a selector are decoded together."""
     whole = np.ones(len(words), dtype=bool)
@@ -85,12 +82,13 @@ def unpack(words: np.ndarray, escapes: np.ndarray, n: int) -> np.ndarray:
     values = np.zeros(counts.sum(), dtype=np.uint64)
     for selector in np.unique(selectors):
         own = selectors == selector
+        first = starts[own]
         if selector == ESCAPE:
-            values[starts[own]] = words[at[own] + 1]
+            values[first] = words[at[own] + 1]
         elif selector:
-            mask = np.uint64((1 << int(BITS[selector])) - 1)
+            packed, mask = words[at[own]], np.uint64((1 << int(BITS[selector])) - 1)
             for k in range(COUNTS[selector]):
-                values[starts[own] + k] = (words[at[own]] >> np.uint64(4 + k * BITS[selector])) & mask
+                values[first + k] = (packed >> np.uint64(4 + k * BITS[selector])) & mask
     return values[:n]
 
 
@@ -120,10 +118,11 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _encode_all(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of each piece. Those from a space to a word's end are encoded as one text and told apart by their bytes."""
-        joined = [piece for piece in pieces if piece[0] == " " and not piece[-1].isspace()]
-        ids = self._encode("".join(joined))
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(piece.encode()) for piece in joined])) + 1
+        """Ids of each piece. Those from white space to a word's end are encoded as one text and told apart by their bytes."""
+        joined = [piece for piece in pieces if piece[0] in " \n\t" and not piece[-1].isspace()]
+        text = "".join(joined)
+        ids, sizes = self._encode(text), list(map(len, joined if text.isascii() else map(str.encode, joined)))
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes)) + 1
         content, found, begin = ids.tobytes(), {}, 0
         for piece, end in zip(joined, ends.tolist()):
             found[piece] = content[4 * begin:4 * end]
@@ -136,20 +135,25 @@ class PieceEncoder:
     def ids(self, text: str) -> np.ndarray:
         """Token ids of the whole text."""
         pieces, known = self.PIECE.findall(text), self.known
-        new = list(set(pieces).difference(known))
+        new = set(pieces).difference(known)
         if new:
-            found = self._encode_all(new)
-            if len(known) < self.REMEMBERED:
-                known.update((piece, ids) for piece, ids in found.items() if len(piece) <= self.LONGEST)
-            ids = [known[piece] if piece in known else found[piece] for piece in pieces]
-        else:
-            ids = [known[piece] for piece in pieces]
-        return np.frombuffer(b"".join(ids), dtype="<u4")
+            known.update(self._encode_all(list(new)))
+        ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4")
+        full = len(known) > self.REMEMBERED
+        for piece in new if full else [piece for piece in new if len(piece) > self.LONGEST]:
+            del known[piece]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps the pieces it knows from one task to the next."""
+    return PieceEncoder(tokenizer_json)
 
 
 def _write_blocks(tokenizer_json: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = PieceEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, shard = _encoder(tokenizer_json), TaskContext.get().partitionId()
         block, start, held, doc_ids = 0, 0, [], []
 
         def flush() -> pa.RecordBatch:

@@ -18,38 +18,53 @@ from bloomcast.runtime import ship_package
 MAX_POSITIVE, MAX_UNLABELLED = 8000, 8000
 #: Classifiers; each sees every toxic example and its own share of the unlabelled text.
 CLASSIFIERS = 4
-#: A word is a feature if at least this many toxic examples, and this share of them, hold it, and if it is
-#: more frequent there than in unlabelled text by this many standard errors.
-MIN_POSITIVE, MIN_SHARE, MIN_DEVIATION = 4, 0.02, 7.0
+#: Words are features, and so are runs of this many characters in them, which rare toxic words with a common stem share.
+RUN = 5
+#: A feature is used if at least this many toxic examples hold it, and if it is more frequent there than in
+#: unlabelled text by this many standard errors.
+MIN_POSITIVE, MIN_DEVIATION = 4, 7.0
 STEPS, LEARNING_RATE, SHRINKAGE = 400, 0.05, 1e-4
 
-_WEIGHTS = "classifier bigint, word bigint, weight double"
-_CELL_BITS = 16
+_WEIGHTS = "classifier bigint, feature bigint, weight double"
+_FEATURE_BITS, _CELL_BITS = 40, 20
+#: A text's runs take many times its bytes of memory, so few texts are worked on at once.
+_CHUNK_BYTES = 1 << 20
 
 
-def _document_words(column: pa.ChunkedArray | pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Document number and hash of every distinct word of each text, or of those in ``known`` only (sorted)."""
-    documents, words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for texts in chunks(column):
-        owner, hashes = _words_of(texts, known)
-        order = np.lexsort([hashes, owner])
-        owner, hashes = owner[order], hashes[order]
-        new = np.ones(len(owner), dtype=bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-        documents.append(owner[new] + texts.first)
-        words.append(hashes[new])
-    return np.concatenate(documents), np.concatenate(words)
+def _document_features(column: pa.ChunkedArray | pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Document number and hash of every distinct feature of each text, or of those in ``known`` only (sorted)."""
+    documents, features = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for texts in chunks(column, chunk_bytes=_CHUNK_BYTES):
+        parts = [_among(owner, hashes >> np.uint64(64 - _FEATURE_BITS), known) for owner, hashes in (_words_of(texts), _runs_of(texts))]
+        held = np.unique(np.concatenate([owner.astype(np.uint64) << np.uint64(_FEATURE_BITS) | hashes for owner, hashes in parts]))
+        documents.append((held >> np.uint64(_FEATURE_BITS)).astype(np.int64) + texts.first)
+        features.append(held & np.uint64((1 << _FEATURE_BITS) - 1))
+    return np.concatenate(documents), np.concatenate(features)
 
 
-def _words_of(texts: Texts, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def _words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = word_bounds(texts, ALPHANUMERIC)
-    hashes = word_hashes(texts.data, starts, ends)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    return np.repeat(np.arange(len(texts)), np.diff(first)), word_hashes(texts.data, starts, ends)
+
+
+def _runs_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``RUN`` characters within a word, where the borders before and after the word count as characters."""
+    data = np.insert(np.where(ALPHANUMERIC[texts.data], texts.data, np.uint8(0)), texts.offsets, 0)
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    borders = np.cumsum(data[characters] == 0)
+    last = max(len(characters) - RUN + 1, 0)
+    begin = np.flatnonzero(borders[:last] == borders[RUN - 2:RUN - 2 + last])
+    starts, ends = characters[begin], np.append(characters, len(data))[begin + RUN]
+    first = np.searchsorted(starts, texts.offsets + np.arange(len(texts.offsets)))
+    return np.repeat(np.arange(len(texts)), np.diff(first)), ~word_hashes(data, starts, ends)
+
+
+def _among(owner: np.ndarray, hashes: np.ndarray, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     if known is None:
         return owner, hashes
-    cells = np.zeros(1 << _CELL_BITS, dtype=bool)  # most words are ruled out by a glance at their cell
-    cells[known >> np.uint64(64 - _CELL_BITS)] = True
-    maybe = np.flatnonzero(cells[hashes >> np.uint64(64 - _CELL_BITS)])
+    cells = np.zeros(1 << _CELL_BITS, dtype=bool)  # most features are ruled out by a glance at their cell
+    cells[known >> np.uint64(_FEATURE_BITS - _CELL_BITS)] = True
+    maybe = np.flatnonzero(cells[hashes >> np.uint64(_FEATURE_BITS - _CELL_BITS)])
     maybe = maybe[np.isin(hashes[maybe], known)]
     return owner[maybe], hashes[maybe]
 
@@ -81,42 +96,40 @@ def fit_positive_unlabelled(rows: np.ndarray, columns: np.ndarray, positive: np.
     return weights
 
 
-def telling_words(words: np.ndarray, positive: np.ndarray, n_positive: int, n_unlabelled: int) -> np.ndarray:
-    """Words clearly more frequent in toxic examples. ``words`` has one entry per document that holds a word, ``positive`` its kind."""
-    held, counts = np.unique(words[positive], return_counts=True)
-    common = counts >= max(MIN_POSITIVE, MIN_SHARE * n_positive)
-    held, share = held[common], counts[common] / n_positive
-    elsewhere = np.sort(words[~positive])
-    seen = np.searchsorted(elsewhere, held, side="right") - np.searchsorted(elsewhere, held)
-    background = (seen + 1) / (n_unlabelled + 2)
-    return held[share - background >= MIN_DEVIATION * np.sqrt(background * (1 - background) / n_positive)]
+def telling_features(toxic: pa.ChunkedArray, unlabelled: pa.ChunkedArray) -> np.ndarray:
+    """Sorted features that clearly more of the ``toxic`` texts hold than of the ``unlabelled`` ones."""
+    held, counts = np.unique(_document_features(toxic)[1], return_counts=True)
+    common = counts >= MIN_POSITIVE
+    held, share = held[common], counts[common] / len(toxic)
+    elsewhere = np.searchsorted(held, _document_features(unlabelled, held)[1])
+    background = (np.bincount(elsewhere, minlength=len(held)) + 1) / (len(unlabelled) + 2)
+    return held[share - background >= MIN_DEVIATION * np.sqrt(background * (1 - background) / len(toxic))]
 
 
 def _fitter(prior: float):
     def fit(key: tuple, examples: pa.Table) -> pa.Table:
-        positive = examples["positive"].to_numpy()
-        documents, words = _document_words(examples["text"])
-        features = telling_words(words, positive[documents], positive.sum(), (~positive).sum())
-        used = np.isin(words, features)
-        weights = fit_positive_unlabelled(documents[used], np.searchsorted(features, words[used]), positive, len(features), prior)
+        text, positive = examples["text"], examples["positive"].to_numpy()
+        features = telling_features(text.filter(pa.array(positive)), text.filter(pa.array(~positive)))
+        documents, held = _document_features(text, features)
+        weights = fit_positive_unlabelled(documents, np.searchsorted(features, held), positive, len(features), prior)
         names = np.append(features, np.uint64(0)).view(np.int64)
-        return pa.table({"classifier": np.full(len(names), key[0].as_py()), "word": names, "weight": weights})
+        return pa.table({"classifier": np.full(len(names), key[0].as_py()), "feature": names, "weight": weights})
 
     return fit
 
 
 @dataclass
 class ToxicityModel:
-    """Sorted word hashes (0 stands for no word) and, per classifier, a weight for each and a bias."""
+    """Sorted hashes of features and, per classifier, a weight for each and a bias."""
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Mean probability over the classifiers, 0 to 1, for each text; a null text scores as an empty one."""
-        documents, words = _document_words(column, self.words)
-        at = np.searchsorted(self.words, words)
+        documents, held = _document_features(column, self.features)
+        at = np.searchsorted(self.features, held)
         totals = np.stack([np.bincount(documents, w[at], minlength=len(column)) for w in self.weights], axis=1) + self.biases
         return (1 / (1 + np.exp(-np.clip(totals, -50, 50)))).mean(axis=1)
 
@@ -139,11 +152,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | Non
     examples = positives.select("text", F.lit(True).alias("positive"), every.alias("classifier")).unionByName(
         documents.join(unlabelled, "doc_id", "left_semi").select("text", F.lit(False).alias("positive"), F.pmod(order, F.lit(CLASSIFIERS)).cast("int").alias("classifier")))
     rows = examples.groupBy("classifier").applyInArrow(_fitter(min(prior, 0.9)), _WEIGHTS).toPandas()
-    biases = rows[rows["word"] == 0].groupby("classifier")["weight"].sum()
-    table = rows[rows["word"] != 0].pivot_table(index="word", columns="classifier", values="weight", fill_value=0.0).reindex(columns=biases.index, fill_value=0.0)
-    words = table.index.to_numpy(dtype=np.int64).view(np.uint64)
-    rank = np.argsort(words)
-    return ToxicityModel(words[rank], table.to_numpy(dtype=np.float64)[rank].T.copy(), biases.to_numpy())
+    biases = rows[rows["feature"] == 0].groupby("classifier")["weight"].sum()
+    table = rows[rows["feature"] != 0].pivot_table(index="feature", columns="classifier", values="weight", fill_value=0.0).reindex(columns=biases.index, fill_value=0.0)
+    features = table.index.to_numpy(dtype=np.int64).view(np.uint64)
+    rank = np.argsort(features)
+    return ToxicityModel(features[rank], table.to_numpy(dtype=np.float64)[rank].T.copy(), biases.to_numpy())
 
 
 def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:

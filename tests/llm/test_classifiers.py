@@ -53,3 +53,21 @@ def test_toxicity(spark):
     assert scores[5000] == scores[5001] < 0.5
     assert fit_toxicity(documents.drop("toxic"), labels.where("toxic = 0")) is None
     assert fit_toxicity(documents.drop("toxic").limit(0), labels.limit(0)) is None
+
+
+def test_toxic_words_of_a_rare_language(spark):
+    """Each toxic word is rare among all toxic examples; only its stem is frequent."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(3000):
+        language, toxic = "de" if i % 6 < 1 else "en", rng.random() < 0.15
+        words = made_up(rng, language, 30).split()
+        if toxic:  # made-up insults
+            words[5:5] = ["quarg" + "".join(rng.choice(SYLLABLES["de"], 2)) for _ in range(2)] if language == "de" else ["blorp", "gnarf"]
+        rows.append((i, " ".join(words), int(toxic), language))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, lang string")
+    learned = documents.where("doc_id % 5 != 0")
+    model = fit_toxicity(learned.select("doc_id", "text"), learned.select("doc_id", "toxic"))
+    unseen = documents.where("doc_id % 5 = 0 and lang = 'de'").select("toxic", toxicity_score(model, F.col("text")).alias("score")).collect()
+    assert np.mean([r["score"] >= 0.5 for r in unseen if r["toxic"]]) > 0.9
+    assert np.mean([r["score"] >= 0.5 for r in unseen if not r["toxic"]]) < 0.05

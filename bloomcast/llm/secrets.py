@@ -15,10 +15,8 @@ BASE_KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Long runs of letters and digits; they count as secrets only if the corpus shows them with a single owner.
+#: Long runs of letters and digits, as bare keys and tokens are.
 OPAQUE_KIND = ("opaque", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}", 0, 20)
-#: A value that so many owners hold is a copied example.
-COPIED_OWNERS = 2
 
 _SPAN = "struct<start: int, kind_order: int, end: int, kind: string, value_hash: string>"
 
@@ -54,8 +52,9 @@ def find_secrets(documents: DataFrame, owner: Column, repository: Column) -> Dat
     """Credentials in every text, with how far each value is spread over the corpus.
 
     Returns, per row of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``base`` (spans of the base kinds) and
-    ``spans`` (those and the opaque values that one owner alone holds), each span with ``owners``,
-    ``repositories`` and ``copied`` in ``spans``. A value counts as copied from ``COPIED_OWNERS`` owners up.
+    ``spans`` (those and the opaque values), each span with ``owners``, ``repositories`` and ``copied`` in ``spans``.
+    A value counts as copied if no single owner has every distinct text that holds it, so copies of one
+    document under other owners do not make its key look like a public example.
     Opaque runs need a letter and a digit and never overlap a base span. A null text is empty and has no
     spans; a null owner or repository counts as one more. Equal rows get equal results.
     """
@@ -71,13 +70,14 @@ def find_secrets(documents: DataFrame, owner: Column, repository: Column) -> Dat
                                      F.filter("runs", lambda run: ~taken(run) & mixed(run)).alias("opaque")))
 
     candidates = found.select("doc_id", "text_key", "owner", "repository", F.explode(F.concat("base", "opaque")).alias("span"))
-    # One row per value, owner and repository is left before values meet, however often one is copied.
-    held = candidates.select(F.col("span.value_hash").alias("value_hash"), F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repository", F.lit("")).alias("repository")).distinct()
-    spread = held.groupBy("value_hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    judged = candidates.withColumn("value_hash", F.col("span.value_hash")).join(spread, "value_hash").where(
-        (F.col("span.kind_order") < len(BASE_KINDS)) | (F.col("owners") < COPIED_OWNERS))
+    # Distinct counts are merged from partial ones, so a value never meets in one task, however often it is copied.
+    held = candidates.select(F.col("span.value_hash").alias("value_hash"), "text_key", F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repository", F.lit("")).alias("repository")).distinct()
+    spread = held.groupBy("value_hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"), F.count_distinct("text_key").alias("texts"))
+    most = held.groupBy("value_hash", "owner").agg(F.count_distinct("text_key").alias("texts")).groupBy("value_hash").agg(F.max("texts").alias("most_of_one_owner"))
+    spread = spread.join(most, "value_hash").withColumn("copied", F.col("most_of_one_owner") < F.col("texts"))
+    judged = candidates.withColumn("value_hash", F.col("span.value_hash")).join(spread, "value_hash")
     spans = judged.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct(
-        "span.start", "span.kind_order", "span.end", "span.kind", "owners", "repositories", (F.col("owners") >= COPIED_OWNERS).alias("copied")))).alias("spans"))
+        "span.start", "span.kind_order", "span.end", "span.kind", "owners", "repositories", "copied"))).alias("spans"))
     left, right = found.alias("l"), spans.alias("r")
     same = F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("l.text_key") == F.col("r.text_key"))
     return left.join(right, same, "left").select("l.doc_id", "l.base", "r.spans")

@@ -167,9 +167,20 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, the one with the smallest ``doc_id``; rows without an id stay."""
-    removed = near_duplicates(documents, shingle_words=shingle_words, percent=percent).where("not kept and doc_id is not null")
-    return documents.join(removed.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of each near-duplicate group, the one with the smallest ``doc_id``; an id comes before none.
+
+    Rows are told apart by id and text, so repeated and missing ids are compared like others. Texts without
+    words are in no group: they stay, but a row delivered again with its id does not.
+    """
+    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(keyed, "_row", shingle_words=shingle_words, percent=percent).distinct()
+    rows = cut_lineage(found.join(keyed.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "_row"))
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    removed = rows.join(first, "_row", "left_anti").select("_row")
+    repeated = rows.where("copies > 1 and (doc_id is not null or n_shingles > 0)").join(first, "_row", "left_semi").select("_row")
+    # Only rows delivered more than once are grouped with their texts.
+    single = keyed.join(removed.unionByName(repeated), "_row", "left_anti")
+    return single.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(*documents.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,5 +69,14 @@ def test_odd_rows(spark, make_documents):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in rows) == [(0, 0), (0, 1), (1, 1), (2, 1), (2, 1), (3, 3), (4, 4)]
     kept = without_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 1, 3, 4]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 3, 4]
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_one_row_of_a_group_stays_whatever_its_ids(make_documents):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))
+    rows = [(7, text), (7, text), (7, near), (None, near), (9, text), (7, other), (None, "alone here"), (None, "alone here"), (None, None), (None, ""), (8, None), (8, None)]
+    kept = [(r["doc_id"], r["text"]) for r in without_near_duplicates(make_documents(rows)).collect()]
+    assert len(kept) == 6 and sum(i == 7 and t in (text, near) for i, t in kept) == 1
+    assert {(7, other), (None, "alone here"), (None, None), (None, ""), (8, None)} < set(kept)

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bloomcast.llm.packing import pack_numbers, unpack_numbers
 from bloomcast.llm.tables import read_corpus_table
 from bloomcast.llm.words import chunks, mix
 from bloomcast.runtime import cut_lineage, ship_package
@@ -34,14 +35,6 @@ _TOTALS = "chunk bigint, radix int, totals binary"
 _RESULT = f"{_DOCUMENT}, n_best bigint, count_sum bigint"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
-
-
-def _unpack(packed: bytes, kind=np.int64) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype=kind)
-
-
 class TokenAligner:
     """Tokens of a text by a byte-level BPE tokenizer (A) and by a sentencepiece model (B), cut where both end.
 
@@ -152,19 +145,19 @@ def _align_chunk(aligner: TokenAligner, texts: list[str | None], radixes: int) -
     records = np.stack([codes[heads] // len(texts), codes[heads] % len(texts), np.diff(heads, append=len(codes))])
     totals = np.zeros(len(pairs), dtype=np.int64)
     np.add.at(totals, records[0], records[2])
-    bounds = np.searchsorted(radix[order], np.arange(radixes + 1))
-    runs = [_pack(np.stack([np.diff(pairs[i:j], prepend=0), totals[i:j]], axis=1)) if j > i else None for i, j in zip(bounds[:-1], bounds[1:])]
-    return per_text, digests, _pack(np.diff(records, axis=1, prepend=0)), runs
+    packer, bounds = zstandard.ZstdCompressor(level=1), np.searchsorted(radix[order], np.arange(radixes + 1))
+    runs = [packer.compress(np.stack([np.diff(pairs[i:j], prepend=0), totals[i:j]], axis=1).tobytes()) if j > i else None for i, j in zip(bounds[:-1], bounds[1:])]
+    return per_text, digests, pack_numbers(np.diff(records, axis=1, prepend=0)), runs
 
 
-def _write_runs(tokenizer_json: str, piece_model: bytes, radixes: int):
+def _write_runs(tokenizer_json: str, piece_model: bytes, radixes: int, chunk_bytes: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, chunk = _aligner(tokenizer_json, piece_model), TaskContext.get().partitionId() << 32
         kinds = pa.schema([("chunk", pa.int64()), ("documents", pa.list_(pa.struct(
             [("doc_id", pa.int64()), *[(name, pa.int64()) for name in _COUNTS], ("groups_sha256", pa.string())]))),
             ("records", pa.binary()), ("runs", pa.list_(pa.binary()))])
         for batch in batches:
-            for part in chunks(batch["text"], lower=False, chunk_bytes=CHUNK_BYTES):
+            for part in chunks(batch["text"], lower=False, chunk_bytes=chunk_bytes):
                 counts, digests, records, runs = _align_chunk(aligner, batch["text"].slice(part.first, len(part)).to_pylist(), radixes)
                 documents = pa.StructArray.from_arrays([batch["doc_id"].slice(part.first, len(part)), *map(pa.array, counts), pa.array(digests, pa.string())],
                                                        fields=list(kinds.field("documents").type.value_type))
@@ -218,22 +211,22 @@ def _merge_runs(table: pa.Table) -> pa.Table:
         for i, pairs, _ in found:
             back[i].append(marked[begin:begin + len(pairs)])
             begin += len(pairs)
-    return pa.table({"chunk": table["chunk"], "radix": table["radix"].cast(pa.int32()), "totals": pa.array([_pack(np.concatenate(b)) for b in back], pa.binary())})
+    return pa.table({"chunk": table["chunk"], "radix": table["radix"].cast(pa.int32()), "totals": pa.array([pack_numbers(np.concatenate(b)) for b in back], pa.binary())})
 
 
 def _contribute(chunk: pa.Table, totals: pa.Table) -> pa.Table:
     """The documents of a chunk with what their pairs' corpus-wide totals add up to."""
     documents = chunk["documents"].combine_chunks().flatten()
-    pair, document, links = np.cumsum(_unpack(chunk["records"][0].as_py()).reshape(3, -1), axis=1)
+    pair, document, links = np.cumsum(unpack_numbers(chunk["records"][0].as_py()).reshape(3, -1), axis=1)
     ordered = totals.sort_by("radix")["totals"]
-    marked = np.concatenate([_unpack(t.as_py()) for t in ordered])[pair] if len(ordered) else np.zeros(0, np.int64)
+    marked = np.concatenate([unpack_numbers(t.as_py()) for t in ordered])[pair] if len(ordered) else np.zeros(0, np.int64)
     n_best, count_sum = np.zeros((2, len(documents)), dtype=np.int64)
     np.add.at(n_best, document, links * (marked & 1))
     np.add.at(count_sum, document, links * (marked >> 1))
     return pa.Table.from_arrays([*documents.flatten(), pa.array(n_best), pa.array(count_sum)], names=[*[f.name for f in documents.type], "n_best", "count_sum"])
 
 
-def align_tokenizers(documents: DataFrame, tokenizer_file: str, piece_file: str) -> DataFrame:
+def align_tokenizers(documents: DataFrame, tokenizer_file: str, piece_file: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """How two tokenizers cut the ``text`` of every row of ``documents`` (``doc_id``, ``text``), and how usual that is.
 
     Returns ``doc_id``; ``n_a`` and ``n_b`` tokens; ``n_groups``, stretches between byte offsets where
@@ -261,7 +254,7 @@ def align_tokenizers(documents: DataFrame, tokenizer_file: str, piece_file: str)
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     radixes = max(spark.sparkContext.defaultParallelism, -(-size // RADIX_BYTES))
-    aligned = cut_lineage(source.mapInArrow(_write_runs(tokenizer_json, piece_model, radixes), _CHUNK))
+    aligned = cut_lineage(source.mapInArrow(_write_runs(tokenizer_json, piece_model, radixes, chunk_bytes), _CHUNK))
     runs = aligned.select("chunk", F.posexplode("runs").alias("radix", "run")).where("run is not null")
     totals = runs.groupBy("radix").applyInArrow(_merge_runs, _TOTALS)
     return aligned.select("chunk", "documents", "records").groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(_contribute, _RESULT)

@@ -11,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from bloomcast.llm import alignment
+from bloomcast.llm.alignment import align_tokenizers
 
 
 @pytest.fixture(scope="module")
@@ -53,20 +53,19 @@ def brute_force(texts, files):
     return rows
 
 
-def test_equals_all_pairs(spark, make_documents, files, monkeypatch):
-    monkeypatch.setattr(alignment, "CHUNK_BYTES", 300)
+def test_equals_all_pairs(spark, make_documents, files):
     rng = np.random.default_rng(3)
     parts = ["the", "token", "izers", "Über", "naïve", "語学", "\U0001f600", "12.5", "don't", " ", "  ", "\n", "\n\n", "\t", "\r", "　", "<s>", "<|endoftext|>", "<0x41>", "xq", "-"]
     texts = ["".join(rng.choice(parts) + " " * int(rng.integers(2)) for _ in range(rng.integers(1, 60))) for _ in range(150)]
     texts += [None, "", " ", "   ", "\n", "a", "a", "a", "a▁b c", "\0", "x" * 3000, "the cat " * 400]
-    rows = align_rows(spark, make_documents(list(enumerate(texts))).withColumnRenamed("lang", "n_a"), files)
+    rows = align_rows(make_documents(list(enumerate(texts))).withColumnRenamed("lang", "n_a"), files)
     assert rows == {i: row for i, row in enumerate(brute_force(texts, files))}
 
 
 def test_empty_table(spark, make_documents, files):
-    assert align_rows(spark, make_documents([]), files) == {}
-    assert align_rows(spark, make_documents([(None, None), (None, "")]), files) == {None: (0, 0, 0, 0, "", 0, 0)}
+    assert align_rows(make_documents([]), files) == {}
+    assert align_rows(make_documents([(None, None), (None, "")]), files) == {None: (0, 0, 0, 0, "", 0, 0)}
 
 
-def align_rows(spark, documents, files):
-    return {r["doc_id"]: tuple(r)[1:] for r in alignment.align_tokenizers(documents, *files).collect()}
+def align_rows(documents, files):
+    return {r["doc_id"]: tuple(r)[1:] for r in align_tokenizers(documents, *files, chunk_bytes=300).collect()}

@@ -199,92 +199,20 @@ def refit_task(pdf: pd.DataFrame) -> pd.DataFrame:
         "coef": [coef], "intercept": [intercept], "model_blob": [blob.getvalue()]})
 
 
-IMPUTE_STATS_SCHEMA = ("network_id long, site string, season string, variable string, n_complete long, "
-                       "median double, mae double, mae_model double, value_range double")
-
-
-IMPUTE_STAT_COLUMNS = ["n_complete", "mae_median", "mae_model", "value_range"]
-
-
-def impute_group_task(variables: list[tuple[str, list[str]]], force_median: bool, with_model_error,
-                      output: str = "rows"):
-    """A grouped task running the imputation chain for one (network, site, season) group.
-
-    For each variable in order: complete rows have the variable and its predictors; with
-    at least five, the median and its in-sample error are computed; the forest's error is
-    the mean of three contiguous folds' errors (ordered by date then record id, larger
-    folds first). A row with the variable missing and all predictors present is filled by
-    the forest when its error is strictly lower, else by the median.
-
-    The forest's error is computed where it decides a fill, and always for the variables in
-    ``with_model_error`` (True for all). Row output carries the group's statistics per
-    variable as ``<variable>_<stat>`` columns.
-    """
-    always = set(v for v, _ in variables) if with_model_error is True else set(with_model_error or ())
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        df = pdf.sort_values(["sample_date", "record_id"]).reset_index(drop=True)
-        first = df.iloc[0]
-        out_stats = []
-        for variable, predictors in variables:
-            preds = predictors
-            if variable == "chlorophyll":
-                preds = C.PHOSPHORUS_PREDICTORS if bool(df["use_phosphorus"].iloc[0]) else C.TEMPERATURE_PREDICTORS
-            target = df[variable]
-            present = df[preds].notna().all(axis=1)
-            complete = present & target.notna()
-            fillable = present & target.isna()
-            method = pd.Series(np.where(target.notna(), "observed", None), dtype=object)
-            n_complete = int(complete.sum())
-            stat = {"variable": variable, "n_complete": n_complete, "median": None, "mae": None,
-                    "mae_model": None, "value_range": None}
-            if n_complete >= C.MIN_COMPLETE_ROWS:
-                yv = target[complete].to_numpy(float)
-                Xc = df.loc[complete, preds].to_numpy(float)
-                med = float(np.median(yv))
-                mae = float(np.mean(np.abs(yv - med)))
-                stat.update(median=med, mae=mae, value_range=float(yv.max() - yv.min()))
-                use_model = False
-                if variable in always or (not force_median and fillable.any()):
-                    sizes = [len(a) for a in np.array_split(np.arange(n_complete), C.FOREST_FOLDS)]
-                    bounds = np.cumsum([0] + sizes)
-                    errs = []
-                    for i in range(C.FOREST_FOLDS):
-                        te = np.arange(bounds[i], bounds[i + 1])
-                        tr = np.setdiff1d(np.arange(n_complete), te)
-                        if len(te) == 0 or len(tr) == 0:
-                            continue
-                        forest = fit_regression_forest(Xc[tr], yv[tr], C.FOREST_TREES,
-                                                       seed_of(first["network_id"], first["site"], first["season"],
-                                                               variable, i))
-                        errs.append(float(np.mean(np.abs(forest.predict(Xc[te])[:, 0] - yv[te]))))
-                    mae_model = float(np.mean(errs))
-                    stat["mae_model"] = mae_model
-                    use_model = (not force_median) and mae_model < mae
-                if fillable.any():
-                    if use_model:
-                        forest = fit_regression_forest(Xc, yv, C.FOREST_TREES,
-                                                       seed_of(first["network_id"], first["site"], first["season"],
-                                                               variable, "final"))
-                        values = forest.predict(df.loc[fillable, preds].to_numpy(float))[:, 0]
-                        df.loc[fillable, variable] = values
-                        method[fillable.to_numpy()] = "modelo"
-                    else:
-                        df.loc[fillable, variable] = med
-                        method[fillable.to_numpy()] = "mediana"
-            df[f"{variable}_method"] = method.to_numpy()
-            df[f"{variable}_n_complete"] = float(n_complete)
-            df[f"{variable}_mae_median"] = stat["mae"]
-            df[f"{variable}_mae_model"] = stat["mae_model"]
-            df[f"{variable}_value_range"] = stat["value_range"]
-            if n_complete >= C.MIN_COMPLETE_ROWS:
-                out_stats.append(stat)
-        if output == "stats":
-            return pd.DataFrame([{"network_id": first["network_id"], "site": first["site"],
-                                  "season": first["season"], **s} for s in out_stats],
-                                columns=[c.split()[0] for c in IMPUTE_STATS_SCHEMA.split(", ")])
-        return df
-    return run
+REGRESSION_SCHEMA = ("network_id long, site string, season string, variable string, fold int, record_id long, "
+                     "truth double, predicted double")
+
+
+def regression_task(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One forest: learn a variable of one group on the rows marked ``train`` and predict the others."""
+    pdf = pdf.sort_values("position")
+    train, test = pdf[pdf["train"]], pdf[~pdf["train"]]
+    key = pdf.iloc[0][["network_id", "site", "season", "variable", "fold"]]
+    forest = fit_regression_forest(np.vstack(train["xs"].to_numpy()).astype(float), train["truth"].to_numpy(float),
+                                   C.FOREST_TREES, seed_of(*key))
+    predicted = forest.predict(np.vstack(test["xs"].to_numpy()).astype(float))[:, 0]
+    return pd.DataFrame({**{name: [value] * len(test) for name, value in key.items()}, "record_id": test["record_id"].to_numpy(),
+                         "truth": test["truth"].to_numpy(), "predicted": predicted})
 
 
 SCORE_SCHEMA = "network_id long, site string, target string, alert_class int"

@@ -13,7 +13,7 @@ from bloomcast.operators import imputation, selection
 from bloomcast.operators import features as FE
 from bloomcast.plans import imputation_models, training
 from bloomcast.plans.feature_jobs import feature_table
-from bloomcast.plans.curation import finish
+from bloomcast.plans.curation import finish, median_chain
 from bloomcast.plans.inputs import sources
 from bloomcast.runtime import cut_lineage, lasting_table_path, scratch_path
 from bloomcast.sources import sinks
@@ -27,57 +27,46 @@ PREDICTION_COLUMNS = [*PAIR, "fold", "record_id", "predicted_class", "probabilit
 def curate_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated table with model-or-median imputation. Writes the table (only when the
     result is non-empty), the imputation audit and the nitrogen diagnostics."""
-    chain = cut_lineage(imputation_models.model_chain(sources(spark, base_dir), diagnose=tuple(C.NITROGEN_VARIABLES)))
+    chain = imputation_models.model_chain(sources(spark, base_dir))
     table = cut_lineage(finish(chain))
     sinks.replace_if_nonempty(table, lasting_table_path(spark, base_dir, "curated_monthly"))
     imputation.imputation_audit(chain).write.parquet(scratch_path(spark, "imputation_audit"))
-    imputation_models.chain_diagnostics(chain, C.NITROGEN_VARIABLES) \
-        .write.parquet(scratch_path(spark, "imputation_diagnostics"))
+    imputation_models.imputation_diagnostics(chain, C.NITROGEN_VARIABLES).write.parquet(scratch_path(spark, "imputation_diagnostics"))
     return table
 
 
-def _model_chain(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cut_lineage(imputation_models.model_chain(sources(spark, base_dir)))
-
-
-def _long_fills(chain: DataFrame, variables: list[str]) -> DataFrame:
-    stack = F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"),
-                                         F.col(f"{v}_method").alias("method")) for v in variables]))
-    return chain.select("record_id", stack.alias("c")).select("record_id", "c.variable", "c.value", "c.method")
+def _fills(spark: SparkSession, base_dir: str, variables: list[str]) -> DataFrame:
+    """Value and method of ``variables`` per record after their steps of the chain; later variables are not computed."""
+    chain = imputation_models.model_chain(sources(spark, base_dir), last=variables[-1])
+    stack = F.inline(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"), F.col(f"{v}_method").alias("method"))
+                               for v in variables]))
+    return chain.select("record_id", stack)
 
 
 def impute_chlorophyll(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model_chain(spark, base_dir).select("record_id", "chlorophyll",
-                                                F.col("chlorophyll_method").alias("method"))
+    return _fills(spark, base_dir, ["chlorophyll"]).select("record_id", F.col("value").alias("chlorophyll"), "method")
 
 
 def impute_phosphorus(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _long_fills(_model_chain(spark, base_dir), ["total_p", "reactive_p"])
+    return _fills(spark, base_dir, ["total_p", "reactive_p"])
 
 
 def impute_nitrogen(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _long_fills(_model_chain(spark, base_dir), C.NITROGEN_VARIABLES)
+    return _fills(spark, base_dir, C.NITROGEN_VARIABLES)
 
 
 def imputation_audit_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit rows of the model-or-median curation: method 'modelo' or 'mediana'."""
-    return imputation.imputation_audit(_model_chain(spark, base_dir))
+    return imputation.imputation_audit(imputation_models.model_chain(sources(spark, base_dir)))
 
 
 def regression_cv_mae(spark: SparkSession, base_dir: str) -> DataFrame:
-    errors = imputation_models.imputation_errors(sources(spark, base_dir))
+    errors = imputation_models.median_chain_errors(sources(spark, base_dir), imputation.IMPUTED_VARIABLES)
     return errors.select("network_id", "site", "season", "variable", "n_complete", "mae_model")
 
 
 def imputation_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
-    errors = imputation_models.imputation_errors(sources(spark, base_dir)) \
-        .where(F.col("variable").isin(C.NITROGEN_VARIABLES))
-    rng = F.col("value_range")
-    return errors.select(
-        "network_id", "site", "season", "variable", "mae_model", F.col("mae").alias("mae_median"),
-        (F.col("mae_model") < F.col("mae")).alias("model_applied"), "value_range",
-        F.when(rng != 0, 100 * F.col("mae_model") / rng).alias("pct_model"),
-        F.when(rng != 0, 100 * F.col("mae") / rng).alias("pct_median"))
+    return imputation_models.imputation_diagnostics(cut_lineage(median_chain(sources(spark, base_dir))), C.NITROGEN_VARIABLES)
 
 
 def _run(spark: SparkSession, base_dir: str) -> training.TrainingRun:

@@ -83,10 +83,9 @@ def test_model_imputation_laws(spark, medium_dir):
                                                       if a.dtype.kind == "f" else False)).all(), c
 
 
-def test_chain_diagnostics_laws(spark, medium_dir):
-    src = sources(spark, medium_dir)
-    chain = imputation_models.model_chain(src, diagnose=tuple(C.NITROGEN_VARIABLES))
-    diag = imputation_models.chain_diagnostics(chain, C.NITROGEN_VARIABLES).toPandas()
+def test_imputation_diagnostics_laws(spark, medium_dir):
+    chain = imputation_models.model_chain(sources(spark, medium_dir))
+    diag = imputation_models.imputation_diagnostics(chain, C.NITROGEN_VARIABLES).toPandas()
     assert len(diag) > 0
     assert not diag.duplicated(["network_id", "site", "season", "variable"]).any()
     assert (diag["model_applied"] == (diag["mae_model"] < diag["mae_median"])).all()
@@ -97,6 +96,57 @@ def test_chain_diagnostics_laws(spark, medium_dir):
     assert ((diag["mae_model"] >= 0) & (diag["mae_model"] <= diag["value_range"] + 1e-9)).all()
 
 
+def test_imputation_follows_folds_and_errors(spark):
+    """Made-up rows: total phosphorus follows its predictors in one group and is noise in the other."""
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from bloomcast.learners.trees import fit_regression_forest
+    from bloomcast.operators.imputation import PREDICTORS, with_nitrate_ug, with_predictor_choice
+
+    rng = np.random.default_rng(4)
+    names = sorted({p for ps in PREDICTORS.values() for p in ps} | set(C.PHOSPHORUS_PREDICTORS) | set(C.TEMPERATURE_PREDICTORS)
+                   | {"total_p", "reactive_p", "chlorophyll", "nh4", "no2", "no3_mg"} - {"no3_ug"})
+    rows = []
+    for site in ("C1", "TAC1", None):
+        for i in range(23):
+            x = rng.random(len(names)) * 10
+            values = dict(zip(names, map(float, x)))
+            if site == "C1":
+                values["total_p"] = 100 * sum(values[p] for p in PREDICTORS["total_p"])
+            if i % 6 == 0:
+                values["total_p"] = None
+            rows.append((len(rows), 1, site, "Verano", f"2020-01-{i + 1:02d}", *[values[n] for n in names]))
+    table = spark.createDataFrame(rows, "record_id long, network_id long, site string, season string, sample_date string, "
+                                  + ", ".join(f"{n} double" for n in names)).withColumn("sample_date", F.to_date("sample_date"))
+    start = with_nitrate_ug(with_predictor_choice(table))
+    filled = imputation_models.impute_with_models(start, last="total_p").toPandas().set_index("record_id").sort_index()
+    given = table.toPandas().set_index("record_id").sort_index()
+    assert (filled.total_p[given.total_p.notna()] == given.total_p.dropna()).all()
+    assert set(filled.total_p_method[(filled.site == "C1") & given.total_p.isna()]) == {"modelo"}
+    assert filled.total_p[filled.site.isna() & given.total_p.isna()].isna().all()
+
+    errors = imputation_models.imputation_errors(filled_table(spark, start, "total_p"), ["total_p"]).toPandas().set_index("site")
+    for site in ("C1", "TAC1"):
+        complete = given[(given.site == site) & given.total_p.notna()]
+        y, X = complete.total_p.to_numpy(), complete[PREDICTORS["total_p"]].to_numpy()
+        assert np.isclose(errors.mae_median[site], np.abs(y - np.median(y)).mean())
+        folds = np.array_split(np.arange(len(y)), C.FOREST_FOLDS)
+        expected = np.mean([np.abs(fit_regression_forest(np.delete(X, f, 0), np.delete(y, f), C.FOREST_TREES, 0).predict(X[f])[:, 0] - y[f]).mean()
+                            for f in folds])
+        assert abs(errors.mae_model[site] - expected) < 0.25 * expected
+        missing = filled[(filled.site == site) & given.total_p.isna()]
+        if errors.mae_model[site] >= errors.mae_median[site]:
+            assert np.allclose(missing.total_p, np.median(y)) and set(missing.total_p_method) == {"mediana"}
+
+
+def filled_table(spark, rows, variable):
+    """``rows`` as the chain leaves them where nothing was filled."""
+    from pyspark.sql import functions as F
+
+    return rows.withColumn(f"{variable}_method", F.when(F.col(variable).isNotNull(), "observed"))
+
+
 def test_store_bundles_keeps_pairs_not_retrained(spark):
     import tempfile
 

@@ -19,6 +19,8 @@ CELLS = 1 << 13
 #: Predictions below this score are flagged as ambiguous.
 AMBIGUOUS_BELOW = 0.6
 UNKNOWN = "und"
+#: A very long text is counted in pieces of this many bytes.
+PIECE_BYTES = 1 << 20
 
 _PREDICTION = "struct<language: string, score: double>"
 
@@ -55,13 +57,18 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Language number and score of each document."""
-        cells, starts = gram_cells(texts)
-        counts = np.diff(starts)
-        margins = np.zeros((len(texts), self.code.shape[1]))
-        some = counts > 0
-        if some.any():
-            margins[some] = np.add.reduceat(self.weights[cells], starts[:-1][some], axis=0)
+        """Language number and score of each document. A single one, which may be very long, is counted piece by piece."""
+        if len(texts) == 1:
+            pieces = [texts.data[i:i + PIECE_BYTES + 2] for i in range(0, len(texts.data), PIECE_BYTES)]
+            totals = sum((np.bincount(gram_cells(Texts(0, p, np.array([0, len(p)])))[0], minlength=CELLS) for p in pieces), np.zeros(CELLS, np.int64))
+            counts, margins = np.array([totals.sum()]), (totals @ self.weights.astype(np.float64))[None]
+        else:
+            cells, starts = gram_cells(texts)
+            counts = np.diff(starts)
+            margins = np.zeros((len(texts), self.code.shape[1]))
+            some = counts > 0
+            if some.any():
+                margins[some] = np.add.reduceat(self.weights[cells], starts[:-1][some], axis=0)
         margins /= np.sqrt(np.maximum(counts, 1))[:, None]
         losses = np.logaddexp(0, -margins[:, None, :] * self.code[None]).sum(axis=2)
         likely = np.exp(losses.min(axis=1, keepdims=True) - losses)

@@ -84,24 +84,43 @@ def _sketcher(shingle_words: int, permutations: int, band_rows: int):
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Group number of each set, where sets with 100 * intersection >= percent * union are linked, directly or in a chain.
 
-    Every pair is compared unless its sets are in one group already or differ too much in size.
+    Linked sets share one of their rarest shingles: with all shingles in one order from rare to frequent, the first
+    ones of each set, one more than it may lack, have one in common. An index of these first shingles names the sets
+    to compare; those in one group already, or too different in size, are left out.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    distinct, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    _, flat, frequency = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(frequency), dtype=np.int64)
+    rank[np.argsort(frequency, kind="stable")] = np.arange(len(frequency))
+    flat = np.sort(np.repeat(np.arange(n), sizes) * len(rank) + rank[flat]) % max(len(rank), 1)  # each set from rare to frequent
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    group, marks = np.arange(n), np.zeros(len(distinct), dtype=np.int32)
+    first = np.arange(len(flat)) - np.repeat(starts[:-1], sizes) <= np.repeat(sizes * (100 - percent) // 100, sizes)
+    indexed, members = flat[first], np.repeat(np.arange(n), sizes)[first]
+    by_shingle = np.argsort(indexed, kind="stable")
+    members, indexed = members[by_shingle], indexed[by_shingle]
+    bounds = np.searchsorted(indexed, np.arange(len(rank) + 1))
+    group, marks = np.arange(n), np.zeros(len(rank), dtype=np.int32)
     for i in range(n - 1):
-        own, later = flat[starts[i]:starts[i + 1]], slice(i + 1, n)
-        open_pairs = (group[later] != group[i]) & (100 * np.minimum(sizes[later], sizes[i]) >= percent * np.maximum(sizes[later], sizes[i]))
+        open_pairs = (group != group[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+        open_pairs[:i] = False
         if not open_pairs.any():
             continue
+        own = flat[starts[i]:starts[i + 1]]
+        rare = own[:sizes[i] * (100 - percent) // 100 + 1]
+        shared = rare[bounds[rare + 1] - bounds[rare] > 1]
+        named = np.zeros(n, dtype=bool)
+        for begin, end in zip(bounds[shared].tolist(), bounds[shared + 1].tolist()):
+            named[members[begin:end]] = True
+        others = np.flatnonzero(named & open_pairs)
+        if not len(others):
+            continue
         marks[own] = 1
-        common = np.add.reduceat(marks[flat[starts[i + 1]:]], starts[i + 1:n] - starts[i + 1])
+        common = np.array([marks[flat[starts[j]:starts[j + 1]]].sum() for j in others])
         marks[own] = 0
-        linked = open_pairs & (100 * common >= percent * (sizes[later] + sizes[i] - common))
-        if linked.any():
-            group[np.isin(group, group[later][linked])] = group[i]
+        linked = others[100 * common >= percent * (sizes[others] + sizes[i] - common)]
+        if len(linked):
+            group[np.isin(group, group[linked])] = group[i]
     return group
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,20 +37,24 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     chosen = np.full(n, ESCAPE, dtype=np.uint8)
+    widths = np.zeros(n + COUNTS[0], dtype=np.uint8)
+    widths[:n] = np.frexp(values.astype(np.float64))[1]  # bits of each value
+    widest, reach = widths[:n].copy(), 1  # most bits among the next ``reach`` values
     for selector in [*range(15, 1, -1), 0]:  # from few wide values to many narrow ones
-        count = COUNTS[selector]
-        too_wide = np.zeros(n + count + 1, dtype=np.int32)
-        np.cumsum(values >> np.uint64(BITS[selector]) != 0, out=too_wide[1:n + 1])
-        too_wide[n + 1:] = too_wide[n]
-        fits = too_wide[count:count + n] == too_wide[:n]
+        for reach in range(reach, COUNTS[selector]):
+            np.maximum(widest, widths[reach:reach + n], out=widest)
+        reach = COUNTS[selector]
+        fits = widest <= BITS[selector]
         if not fits.any():  # then nothing narrower fits either
             break
         chosen[fits] = selector
-    steps, heads, i = COUNTS[chosen].astype(np.uint8).tobytes(), [], 0
-    while i < n:
-        heads.append(i)
-        i += steps[i]
-    heads = np.array(heads)
+    # The first value of every word: each round doubles the heads known and the words that ``jump`` leaps over.
+    jump = np.append(np.minimum(np.arange(n) + COUNTS[chosen], n), n).astype(np.int32)
+    heads = more = np.zeros(1, dtype=np.int32)
+    while len(more):
+        more = jump[heads]
+        more = more[more < n]
+        heads, jump = np.concatenate([heads, more]), jump[jump]
     selectors = chosen[heads]
     widths = 1 + (selectors == ESCAPE)
     at = np.cumsum(widths) - widths
@@ -145,15 +148,9 @@ class PieceEncoder:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    """The encoder of this Python worker, which keeps the pieces it knows from one task to the next."""
-    return PieceEncoder(tokenizer_json)
-
-
 def _write_blocks(tokenizer_json: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = _encoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, shard = PieceEncoder(tokenizer_json), TaskContext.get().partitionId()
         block, start, held, doc_ids = 0, 0, [], []
 
         def flush() -> pa.RecordBatch:

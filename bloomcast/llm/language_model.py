@@ -17,8 +17,8 @@ from bloomcast.llm.tables import read_corpus_table
 from bloomcast.llm.words import NOT_SPACE, Texts, chunks, mix, shingle_hashes, word_bounds, word_hashes
 from bloomcast.runtime import cut_lineage, ship_package
 
-#: Text that is counted in one go, and text whose words or pairs one task adds up.
-CHUNK_BYTES, RADIX_BYTES = 8 << 20, 256 << 20
+#: Text that is counted in one go, and text whose words and pairs make up one range, which a task adds up.
+CHUNK_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 #: A larger filter is not sent to every worker; its parts then meet the pairs that ask for them.
 BROADCAST_BYTES = 256 << 20
 #: Bits set for each entry of the filter; a pair that was never seen is taken for one with probability 2 ** -PROBES.
@@ -31,7 +31,8 @@ PRIOR = 30.0
 END = np.uint64(0x9D39247E33776D41)
 
 _CHUNK = ("chunk bigint, documents array<struct<doc_id: bigint, learned: boolean, n_tokens: bigint>>, learned_tokens bigint, "
-          "tokens binary, words binary, word_runs array<struct<keys: binary, counts: binary>>, pair_runs array<struct<keys: binary, counts: binary>>")
+          "tokens binary, words binary")
+_RUNS = "chunk bigint, radix int, run struct<keys: binary, counts: binary>"
 _ANSWER = "chunk bigint, kind string, radix int, answer binary, distinct bigint"
 _SCORE = "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -67,32 +68,48 @@ def _keys(run: pa.Scalar) -> np.ndarray:
     return np.cumsum(unpack_numbers(run["keys"].as_py(), np.uint64), dtype=np.uint64)
 
 
-def _count_chunks(bits: int, radixes: int, chunk_bytes: int):
+def _number_words(chunk_bytes: int):
     documents = pa.struct([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64())])
-    runs = pa.list_(pa.struct([("keys", pa.binary()), ("counts", pa.binary())]))
-    names = ["chunk", "documents", "learned_tokens", "tokens", "words", "word_runs", "pair_runs"]
-    kinds = [pa.int64(), pa.list_(documents), pa.int64(), pa.binary(), pa.binary(), runs, runs]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chunks of texts as the numbers of their tokens among the chunk's distinct words."""
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for texts in chunks(batch["text"], chunk_bytes=chunk_bytes):
                 ids, learned = (batch[name].slice(texts.first, len(texts)) for name in ("doc_id", "learned"))
                 tokens, begins = token_hashes(texts)
                 lengths = np.diff(begins, append=len(tokens))
-                counted = np.repeat(learned.to_numpy(zero_copy_only=False), lengths)
-                words, number = np.unique(tokens, return_inverse=True)
-                pairs, of_pair = np.unique(pair_keys(tokens, bits), return_inverse=True)
+                words, place = np.unique(tokens, return_inverse=True)
                 rows = pa.StructArray.from_arrays([ids, learned, pa.array(lengths)], fields=list(documents))
-                cells = [chunk, None, int(counted.sum()), pack_numbers(number), pack_numbers(np.diff(words, prepend=np.uint64(0))),
-                         _runs(words, np.bincount(number[counted], minlength=len(words)), 64, radixes),
-                         _runs(pairs, np.bincount(of_pair[counted], minlength=len(pairs)), bits, radixes)]
-                columns = [pa.array([c], kind) for c, kind in zip(cells, kinds)]
-                columns[1] = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-                yield pa.record_batch(columns, names=names)
+                yield pa.record_batch([pa.array([chunk]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                                       pa.array([int(lengths[learned.to_numpy(zero_copy_only=False)].sum())]),
+                                       pa.array([pack_numbers(place)], pa.binary()), pa.array([pack_numbers(np.diff(words, prepend=np.uint64(0)))], pa.binary())],
+                                      names=["chunk", "documents", "learned_tokens", "tokens", "words"])
                 chunk += 1
 
-    return count
+    return number
+
+
+def _tokens(chunk: pa.Table | pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each token of a chunk, and the hashes of its distinct words."""
+    return unpack_numbers(chunk["tokens"][row].as_py()), np.cumsum(unpack_numbers(chunk["words"][row].as_py(), np.uint64), dtype=np.uint64)
+
+
+def _write_runs(pair_bits: int | None, radixes: int):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A chunk's distinct words, or with ``pair_bits`` its pairs, with their counts in learned texts: one run for each range."""
+        for batch in batches:
+            for row in range(len(batch)):
+                place, keys = _tokens(batch, row)
+                documents = batch["documents"][row].values
+                counted = np.repeat(documents.field("learned").to_numpy(zero_copy_only=False), documents.field("n_tokens").to_numpy())
+                if pair_bits:
+                    keys, place = np.unique(pair_keys(keys[place], pair_bits), return_inverse=True)
+                runs = _runs(keys, np.bincount(place[counted], minlength=len(keys)), pair_bits or 64, radixes)
+                yield pa.record_batch([pa.array([batch["chunk"][row].as_py()] * radixes), pa.array(np.arange(radixes, dtype=np.int32)),
+                                       pa.array(runs, pa.struct([("keys", pa.binary()), ("counts", pa.binary())]))], names=["chunk", "radix", "run"])
+
+    return write
 
 
 def _add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -116,60 +133,60 @@ def _total_words(table: pa.Table) -> pa.Table:
     return _answers("words", table, [totals[p] for p in places], int((totals > 0).sum()))
 
 
+def _bit_places(hashes: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """Bit number, under ``size`` < 2 ** 32, that a probe looks at; the two halves of a hash give all its probes."""
+    low, high = hashes & np.uint64(2**32 - 1), hashes >> np.uint64(32) | np.uint64(1)
+    return ((low + np.uint64(probe) * high & np.uint64(2**32 - 1)) * np.uint64(size)) >> np.uint64(32)
+
+
+def _level_hashes(keys: np.ndarray, level: int) -> np.ndarray:
+    return mix(keys + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64))
+
+
+def filter_range(keys: np.ndarray, counts: np.ndarray, probes: int) -> np.ndarray:
+    """Bits of one range of the filter for ``keys`` with positive ``counts``, so many that half of them are set."""
+    levels = np.searchsorted(LEVELS, counts, side="right")
+    marks = np.zeros(8 * max(1, math.ceil(levels.sum() * probes / math.log(2) / 8)), dtype=bool)
+    for level in range(levels.max(initial=0)):
+        hashes = _level_hashes(keys[levels > level], level)
+        for probe in range(probes):
+            marks[_bit_places(hashes, probe, len(marks))] = True
+    return np.packbits(marks, bitorder="little")
+
+
 @dataclass
 class CountFilter:
     """Bloom filter over (key, level): a key is entered once for each level that its count reaches.
 
-    ``ranges`` are the filter's parts by key range; each part has its own number of bits.
+    ``ranges`` are its parts by key range, so that ascending keys are looked up in one small part after another.
     """
 
     key_bits: int
     probes: int
     ranges: list[np.ndarray]
 
-    def __post_init__(self) -> None:
-        self.sizes = np.array([8 * len(r) for r in self.ranges], dtype=np.uint64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bits = np.concatenate(self.ranges) if self.ranges else np.zeros(0, np.uint8)
-
-    @staticmethod
-    def places(keys: np.ndarray, level: int, probe: int, size: np.ndarray) -> np.ndarray:
-        """Bit number, under ``size``, of a key's ``level`` in one of the probes."""
-        step = np.uint64((64 * level + probe + 1) * 0x9E3779B97F4A7C15 % 2**64)
-        return mix(keys + step) % size
-
-    @classmethod
-    def build_range(cls, keys: np.ndarray, counts: np.ndarray, probes: int) -> np.ndarray:
-        """One range's bits for ``keys`` with positive ``counts``, sized for half of them to be set."""
-        levels = np.searchsorted(LEVELS, counts, side="right")
-        size = 8 * max(1, math.ceil(levels.sum() * probes / math.log(2) / 8))
-        marks = np.zeros(size, dtype=bool)
-        for level in range(levels.max(initial=0)):
-            own = keys[levels > level]
-            for probe in range(probes):
-                marks[cls.places(own, level, probe, np.uint64(size))] = True
-        return np.packbits(marks, bitorder="little")
-
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, rounded down to a level: levels are probed in turn until one is missing."""
-        part = _range_of(keys, self.key_bits, len(self.ranges))
-        reached, open_keys = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-        for level in range(len(LEVELS)):
-            for probe in range(self.probes):
-                own = part[open_keys]
-                at = self.starts[own] + self.places(keys[open_keys], level, probe, self.sizes[own])
-                open_keys = open_keys[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-            if not len(open_keys):
-                break
-            reached[open_keys] = level + 1
-        return np.concatenate([[0], LEVELS])[reached]
+        """The count of each of the ascending ``keys``, rounded down to a level: levels are probed in turn until one is missing."""
+        bounds = np.searchsorted(_range_of(keys, self.key_bits, len(self.ranges)), np.arange(len(self.ranges) + 1))
+        reached = np.zeros(len(keys), dtype=np.int64)
+        for bits, begin, end in zip(self.ranges, bounds[:-1], bounds[1:]):
+            found, level = np.arange(begin, end), 0
+            while len(found):
+                hashes = _level_hashes(keys[found], level)
+                for probe in range(self.probes):
+                    at = _bit_places(hashes, probe, 8 * len(bits))
+                    there = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    found, hashes = found[there], hashes[there]
+                level += 1
+                reached[found] = level
+        return np.concatenate([[0], LEVELS])[np.minimum(reached, len(LEVELS))]
 
 
 def _build_filter(probes: int):
     def build(table: pa.Table) -> pa.Table:
         """The part of the filter for one range of pairs."""
         keys, totals, _ = _add_up(table)
-        bits = CountFilter.build_range(keys[totals > 0], totals[totals > 0], probes)
+        bits = filter_range(keys[totals > 0], totals[totals > 0], probes)
         return pa.table({"radix": table["radix"][:1].cast(pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
     return build
@@ -193,16 +210,12 @@ def _score_chunk(key_bits: int, n: int, distinct: int, prior: float, sent_filter
         def counts(kind: str) -> np.ndarray:
             return np.concatenate([unpack_numbers(a.as_py()) for a, k in zip(answers["answer"], answers["kind"]) if k.as_py() == kind])
 
-        number = unpack_numbers(chunk["tokens"][0].as_py())
-        words, totals = np.cumsum(unpack_numbers(chunk["words"][0].as_py(), np.uint64), dtype=np.uint64), counts("words")
-        tokens, seen = words[number], totals[number]
+        (place, words), totals = _tokens(chunk, 0), counts("words")
+        seen = totals[place]
         before = np.concatenate([[totals[np.searchsorted(words, END)]], seen[:-1]])
-        keys = pair_keys(tokens, key_bits)
-        if sent_filter:
-            together = sent_filter.value.counts(keys)
-        else:
-            together = counts("pairs")[np.unique(keys, return_inverse=True)[1]]
-        together = np.minimum(together, np.minimum(seen, before))
+        pairs, of_token = np.unique(pair_keys(words[place], key_bits), return_inverse=True)
+        together = sent_filter.value.counts(pairs) if sent_filter else counts("pairs")
+        together = np.minimum(together[of_token], np.minimum(seen, before))
         alone = (seen + 0.5) / (n + 0.5 * (distinct + 1))
         likely = (together + prior * alone) / (before + prior)
         lengths = documents.field("n_tokens").to_numpy()
@@ -214,7 +227,7 @@ def _score_chunk(key_bits: int, n: int, distinct: int, prior: float, sent_filter
 
 
 def score_texts(documents: DataFrame, learned: Column, prior: float = PRIOR, probes: int = PROBES, broadcast_bytes: int = BROADCAST_BYTES,
-                chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+                chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Log10 probability of every ``text`` of ``documents`` (``doc_id``, ``text``) under a model of the rows where ``learned`` holds.
 
     Tokens are words between white space with A-Z lower-cased, then one end. Returns ``doc_id``, ``learned``,
@@ -222,12 +235,15 @@ def score_texts(documents: DataFrame, learned: Column, prior: float = PRIOR, pro
     words' own smoothed frequencies) and ``score``, where a token's probability is
     (c(before, token) + prior * own frequency) / (c(before) + prior).
 
-    1. Tasks count the distinct words and word pairs of chunks of text, so each crosses the network once per chunk.
+    1. Texts become chunks of numbered words. A chunk's distinct words and pairs are counted first and cross the network once.
     2. Ranges of words are added up exactly, and every chunk gets its words' totals back.
     3. Ranges of pairs become parts of a Bloom filter over (pair, level) for all levels that a pair's count reaches.
        It grows with the distinct pairs. Up to ``broadcast_bytes`` it is sent to all workers, which probe level after
        level; beyond, each part meets the pairs of its range in a task and answers the chunks. Both ways give equal scores.
 
+    Every chunk has a run for every range. On executors with more memory, let both grow with the corpus
+    (``chunk_bytes``, ``range_bytes``), so that runs do not become many and short.
+
     Rounding counts down keeps a word's followers from adding up to more than 1. Pairs are told apart by as many bits
     as keep chance matches under one in 6,000. A null text is an empty one and is scored for its end alone. Where
     nothing is learned, all tokens are unknown. Repeated rows count and appear once each. An empty table gives an empty result.
@@ -236,22 +252,19 @@ def score_texts(documents: DataFrame, learned: Column, prior: float = PRIOR, pro
     ship_package(spark)
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    radixes = max(spark.sparkContext.defaultParallelism, -(-size // RADIX_BYTES))
+    radixes = max(spark.sparkContext.defaultParallelism, -(-size // range_bytes))
     key_bits = min(64, max(32, size.bit_length() + 10))
-    counted = cut_lineage(source.mapInArrow(_count_chunks(key_bits, radixes, chunk_bytes), _CHUNK))
-
-    def runs(kind: str) -> DataFrame:
-        return counted.select("chunk", F.posexplode(kind).alias("radix", "run"))
-
-    answers = cut_lineage(runs("word_runs").groupBy("radix").applyInArrow(_total_words, _ANSWER))
+    counted = cut_lineage(source.mapInArrow(_number_words(chunk_bytes), _CHUNK))
+    word_runs, pair_runs = (counted.mapInArrow(_write_runs(bits, radixes), _RUNS) for bits in (None, key_bits))
+    answers = cut_lineage(word_runs.groupBy("radix").applyInArrow(_total_words, _ANSWER))
     distinct = answers.groupBy("radix").agg(F.first("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
     train_tokens = counted.agg(F.sum("learned_tokens")).first()[0] or 0
-    parts = cut_lineage(runs("pair_runs").groupBy("radix").applyInArrow(_build_filter(probes), "radix int, bits binary"))
+    parts = cut_lineage(pair_runs.groupBy("radix").applyInArrow(_build_filter(probes), "radix int, bits binary"))
     sent_filter = None
     if (parts.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= broadcast_bytes:
         sent_filter = spark.sparkContext.broadcast(CountFilter(key_bits, probes, [np.frombuffer(r["bits"], np.uint8) for r in parts.orderBy("radix").collect()]))
     else:
-        answers = answers.unionByName(parts.groupBy("radix").cogroup(runs("pair_runs").groupBy("radix")).applyInArrow(_ask_filter(key_bits, probes), _ANSWER))
+        answers = answers.unionByName(parts.groupBy("radix").cogroup(pair_runs.groupBy("radix")).applyInArrow(_ask_filter(key_bits, probes), _ANSWER))
     scored = counted.select("chunk", "documents", "tokens", "words").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _score_chunk(key_bits, train_tokens, distinct, prior, sent_filter), _SCORE)
     return scored.select("doc_id", "learned", "n_tokens", "n_known", F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bloomcast.llm.language_model import LEVELS, CountFilter, score_texts
+from bloomcast.llm.language_model import LEVELS, CountFilter, filter_range, score_texts
 from tests.llm.conftest import random_text
 
 PRIOR = 5.0
@@ -49,11 +49,11 @@ def test_equals_exact_counts(spark, make_documents, broadcast_bytes):
 
 def test_filter_rounds_down_and_rarely_errs():
     rng = np.random.default_rng(2)
-    keys, counts = rng.integers(0, 2**48, 20000).astype(np.uint64), rng.zipf(1.5, 20000).clip(max=10**12)
-    part = CountFilter(48, 8, [CountFilter.build_range(keys, counts, 8)])
+    keys, counts = np.sort(rng.integers(0, 2**48, 20000)).astype(np.uint64), rng.zipf(1.5, 20000).clip(max=10**12)
+    part = CountFilter(48, 8, [filter_range(keys[keys < 2**47], counts[keys < 2**47], 8), filter_range(keys[keys >= 2**47], counts[keys >= 2**47], 8)])
     found, rounded = part.counts(keys), LEVELS[np.searchsorted(LEVELS, counts, side="right") - 1]
     assert (found >= rounded).all() and (found == rounded).mean() > 0.99
-    assert (part.counts(rng.integers(0, 2**48, 20000).astype(np.uint64)) > 0).mean() < 0.01
+    assert (part.counts(np.sort(rng.integers(0, 2**48, 20000)).astype(np.uint64)) > 0).mean() < 0.01
 
 
 def test_nothing_to_learn_from(spark, make_documents):

@@ -17,8 +17,9 @@ from bloomcast.plans.feature_jobs import feature_table
 from bloomcast.plans.inputs import curated
 from bloomcast.runtime import cut_lineage, lasting_table_path, scratch_path
 from bloomcast.sources import sinks
+from bloomcast.sources.keyed_table import KeyedTable
+from bloomcast.sources.schemas import ALERT_HISTORY
 from bloomcast.sources.tables import read_table
-from bloomcast.streaming import snapshots
 
 log = logging.getLogger(__name__)
 
@@ -89,12 +90,8 @@ def _log_forecasts(spark: SparkSession, base_dir: str, result: DataFrame) -> Non
         writes = result.where(F.col("status") == C.STATUS_OK).select(
             F.abs(key).alias("write_id"), run_at.alias("run_at"), "network_id", "site",
             "forecast_date", "target", "alert_class", "label")
-        table = lasting_table_path(spark, base_dir, "alert_history")
-        version = snapshots.latest(spark, table)
-        history = read_table(spark, base_dir, "alert_history")
-        if version is not None:
-            history = snapshots.read_latest(spark, table, history.schema)
-        snapshots.write_version(alert_history.upsert_alert_history(history, writes), table, (version or 0) + 1)
+        table = KeyedTable(spark, lasting_table_path(spark, base_dir, "alert_history"), ALERT_HISTORY, alert_history.KEY)
+        table.merge(writes, alert_history.upsert_alert_history, start=read_table(spark, base_dir, "alert_history"))
     except Exception as exc:
         log.error("alert history upsert failed: %s", exc)
 
@@ -153,8 +150,8 @@ def forecast_on_request(spark: SparkSession, base_dir: str,
 
 def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast rows with the model's name, rounded cross-validated metrics and parameters."""
-    fc = forecasts(feature_table(spark, base_dir), curated(spark, base_dir),
-                   read_table(spark, base_dir, "model_store")).where(F.col("status") == C.STATUS_OK)
+    cur = curated(spark, base_dir)
+    fc = forecasts(FE.build_features(cur), cur, read_table(spark, base_dir, "model_store")).where(F.col("status") == C.STATUS_OK)
     trials = selection.without_nan(read_table(spark, base_dir, "model_trials"))
     first = trials.groupBy("run_id", "network_id", "site", "target", "model").agg(
         F.min("trial_id").alias("trial_id"))
@@ -169,12 +166,11 @@ def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the write batch into the stored history and write the new snapshot."""
-    merged = alert_history.upsert_alert_history(read_table(spark, base_dir, "alert_history"),
-                                                read_table(spark, base_dir, "alert_writes"))
-    path = scratch_path(spark, "alert_history")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    """Merge the write batch into the stored history and return the new version."""
+    table = KeyedTable(spark, scratch_path(spark, "alert_history"), ALERT_HISTORY, alert_history.KEY)
+    table.merge(read_table(spark, base_dir, "alert_writes"), alert_history.upsert_alert_history,
+                start=read_table(spark, base_dir, "alert_history"))
+    return table.read()
 
 
 def forecast_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:

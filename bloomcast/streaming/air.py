@@ -2,7 +2,7 @@
 
 The streaming aggregation keeps one state row per network and day (bounded by the
 calendar) with no watermark, so a reading that arrives after later days still updates
-its own day. Each micro-batch's updated rows replace their keys in a snapshot table.
+its own day. Each micro-batch's updated rows replace their keys in a bucketed table.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bloomcast.operators.weather import daily_air_extremes
+from bloomcast.sources.keyed_table import KeyedTable, replace_rows
 from bloomcast.sources.schemas import AIR_READINGS
-from bloomcast.streaming import snapshots
 
 DAILY_AIR = T.StructType([
     T.StructField("network_id", T.LongType()), T.StructField("day", T.DateType()),
@@ -23,12 +23,9 @@ KEY = ["network_id", "day"]
 
 
 def apply_air_batch(updated: DataFrame, batch_id: int, table: str) -> None:
-    """Replace the updated (network, day) rows in the snapshot table."""
-    spark = updated.sparkSession
-    stored = snapshots.read_latest(spark, table, DAILY_AIR, before=batch_id)
+    """Replace the updated (network, day) rows in the table."""
     fresh = updated.select(*DAILY_AIR.fieldNames())
-    merged = stored.join(fresh.select(*KEY), KEY, "left_anti").unionByName(fresh)
-    snapshots.write_version(merged, table, batch_id)
+    KeyedTable(updated.sparkSession, table, DAILY_AIR, KEY).merge(fresh, replace_rows(KEY), version=batch_id)
 
 
 def start_daily_air(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
@@ -43,4 +40,4 @@ def start_daily_air(spark: SparkSession, landing_dir: str, table: str, checkpoin
 
 
 def read_daily_air(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read_latest(spark, table, DAILY_AIR)
+    return KeyedTable(spark, table, DAILY_AIR, KEY).read()

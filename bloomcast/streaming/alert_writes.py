@@ -3,7 +3,7 @@
 Per key the table remembers the first and the last write seen so far, ordered by
 (run_at, write_id). Folding a micro-batch takes the least first and the greatest last,
 so writes take effect in run_at order whatever batch carries them, and replaying a batch
-changes nothing.
+changes nothing. A micro-batch rewrites only the buckets of the keys it writes to.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bloomcast.operators.alert_history import HISTORY_COLUMNS, KEY
+from bloomcast.sources.keyed_table import KeyedTable
 from bloomcast.sources.schemas import ALERT_HISTORY, ALERT_WRITES
-from bloomcast.streaming import snapshots
 
 _FIRST = T.StructType([T.StructField("run_at", T.TimestampType()), T.StructField("write_id", T.LongType())])
 _LAST = T.StructType([T.StructField("run_at", T.TimestampType()), T.StructField("write_id", T.LongType()),
@@ -51,12 +51,7 @@ def current_history(state: DataFrame) -> DataFrame:
 
 
 def apply_writes_batch(batch: DataFrame, batch_id: int, table: str, history: DataFrame) -> None:
-    spark = batch.sparkSession
-    if snapshots.latest(spark, table, before=batch_id) is None:
-        state = initial_state(history)
-    else:
-        state = snapshots.read_latest(spark, table, STATE, before=batch_id)
-    snapshots.write_version(fold_writes(state, batch).select(*STATE.fieldNames()), table, batch_id)
+    KeyedTable(batch.sparkSession, table, STATE, KEY).merge(batch, fold_writes, version=batch_id, start=initial_state(history))
 
 
 def start_alert_writes(spark: SparkSession, landing_dir: str, history: DataFrame, table: str, checkpoint: str,
@@ -70,4 +65,4 @@ def start_alert_writes(spark: SparkSession, landing_dir: str, history: DataFrame
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    return current_history(snapshots.read_latest(spark, table, STATE))
+    return current_history(KeyedTable(spark, table, STATE, KEY).read())

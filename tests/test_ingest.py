@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+
+import pytest
 import tempfile
 
 from bloomcast.sources import ingest
 from bloomcast.sources.tables import read_table
+from bloomcast.streaming import snapshots
 
 
 def test_clean_and_quarantine_partition_the_readings(spark, data_root):
@@ -72,7 +75,22 @@ def test_replace_if_nonempty_keeps_table_on_empty_result(spark):
     rows = spark.createDataFrame([(1, "C1")], "record_id long, site string")
     assert sinks.replace_if_nonempty(rows, path)
     assert not sinks.replace_if_nonempty(rows.limit(0), path)
-    assert spark.read.parquet(path).count() == 1
+    assert snapshots.read_latest(spark, path, rows.schema).count() == 1
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark):
+    import tempfile as tf
+
+    from pyspark.sql import functions as F
+
+    from bloomcast.sources import sinks
+    path = os.path.join(tf.mkdtemp(prefix="replace-"), "curated")
+    rows = spark.range(100).select(F.col("id").alias("record_id"))
+    sinks.replace_if_nonempty(rows, path)
+    failing = rows.select(F.when(F.col("record_id") == 99, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("record_id")).cast("long").alias("record_id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        sinks.replace_if_nonempty(failing, path)
+    assert snapshots.read_latest(spark, path, rows.schema).count() == 100
 
 
 def test_stream_batches_count_each_reading_once(spark, data_root):

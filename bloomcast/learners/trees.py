@@ -34,6 +34,15 @@ class Forest:
         return self.value[node].mean(axis=0)
 
 
+    def as_arrays(self) -> dict:
+        """The nodes as plain lists, with the class shares node by node and the most steps from a root to a leaf."""
+        depth, level = 0, self.roots
+        while len(level := level[self.feature[level] >= 0]):
+            depth, level = depth + 1, np.concatenate([self.left[level], self.right[level]])
+        return {"depth": depth, "roots": self.roots.tolist(), "feature": self.feature.tolist(), "threshold": self.threshold.tolist(),
+                "left": self.left.tolist(), "right": self.right.tolist(), "shares": self.value.ravel().tolist()}
+
+
 def _grow(X: np.ndarray, target: np.ndarray, weight: np.ndarray, tree_of: np.ndarray, n_trees: int,
           impurity: str, max_depth: int | None, max_features: int, rng: np.random.Generator) -> Forest:
     """Grow ``n_trees`` trees; row entry m belongs to tree ``tree_of[m]`` with ``weight[m]``

@@ -21,6 +21,7 @@ from bloomcast import config as C
 from bloomcast.learners.logistic import fit_logistic
 from bloomcast.learners.mlp import fit_mlp
 from bloomcast.learners.trees import fit_classification_forest, fit_regression_forest
+from bloomcast.operators.model_scoring import FOREST, NETWORK
 
 PREDICTION_SCHEMA = ("network_id long, site string, target string, n_splits int, fold int, model string, "
                      "params string, record_id long, truth int, predicted_class int, "
@@ -169,14 +170,11 @@ def score_features_task(names: list[str]):
 
 REFIT_SCHEMA = ("network_id long, site string, target string, family string, params string, "
                 "classes array<int>, features array<string>, center array<double>, scale array<double>, "
-                "coef array<double>, intercept array<double>, model_blob binary")
+                f"coef array<double>, intercept array<double>, forest {FOREST}, network {NETWORK}")
 
 
 def refit_task(pdf: pd.DataFrame) -> pd.DataFrame:
     """Refit the champion of one pair on all its labelled rows and describe the bundle."""
-    import io
-    import pickle
-
     rows = pdf.sort_values("position")
     first = rows.iloc[0]
     X = np.vstack(rows["xs"].to_numpy()).astype(float)
@@ -190,13 +188,13 @@ def refit_task(pdf: pd.DataFrame) -> pd.DataFrame:
     coef = intercept = None
     if first["family"] == "logistic":
         coef, intercept = model.coef.ravel().tolist(), model.intercept.tolist()
-    blob = io.BytesIO()
-    pickle.dump(model, blob)
     return pd.DataFrame({
         "network_id": [first["network_id"]], "site": [first["site"]], "target": [first["target"]],
         "family": [first["family"]], "params": [first["params"]], "classes": [classes.astype(int).tolist()],
         "features": [list(first["selected"])], "center": [center.tolist()], "scale": [scale.tolist()],
-        "coef": [coef], "intercept": [intercept], "model_blob": [blob.getvalue()]})
+        "coef": [coef], "intercept": [intercept],
+        "forest": [model.as_arrays() if first["family"] == "forest" else None],
+        "network": [model.as_layers() if first["family"] == "network" else None]})
 
 
 REGRESSION_SCHEMA = ("network_id long, site string, season string, variable string, fold int, record_id long, "
@@ -213,26 +211,3 @@ def regression_task(pdf: pd.DataFrame) -> pd.DataFrame:
     predicted = forest.predict(np.vstack(test["xs"].to_numpy()).astype(float))[:, 0]
     return pd.DataFrame({**{name: [value] * len(test) for name, value in key.items()}, "record_id": test["record_id"].to_numpy(),
                          "truth": test["truth"].to_numpy(), "predicted": predicted})
-
-
-SCORE_SCHEMA = "network_id long, site string, target string, alert_class int"
-
-
-def score_trained_rows(names: list[str]):
-    """A map-in-Pandas body scoring each row with its own stored model: the bundle's
-    features are taken by name from the row's feature values (0 when absent), scaled by the
-    bundle's centre and scale, and the most probable class wins (first on ties)."""
-    import pickle
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                values = dict(zip(names, r["x"]))
-                x = np.array([[values.get(f, 0.0) for f in r["features"]]], dtype=float)
-                z = (x - np.asarray(r["center"], dtype=float)) / np.asarray(r["scale"], dtype=float)
-                model = pickle.loads(r["model_blob"])
-                proba = model.predict_proba(z)[0]
-                out.append((r["network_id"], r["site"], r["target"], int(np.asarray(r["classes"])[int(np.argmax(proba))])))
-            yield pd.DataFrame(out, columns=["network_id", "site", "target", "alert_class"])
-    return run

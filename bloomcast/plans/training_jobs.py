@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bloomcast import config as C
 from bloomcast.operators import imputation, selection
 from bloomcast.operators import features as FE
+from bloomcast.operators.model_scoring import score_models
 from bloomcast.plans import imputation_models, training
 from bloomcast.plans.feature_jobs import feature_table
 from bloomcast.plans.curation import finish, median_chain
@@ -134,8 +135,8 @@ def store_bundles(bundles: DataFrame, table: str, run_id: int) -> DataFrame:
     reloaded from the new version.
 
     Rows carry the model-table columns: logistic bundles are linear scorers (status 'ok')
-    that ``model_store.latest_models`` and the forecast job read; forest and network
-    bundles keep their fitted model in ``model_blob`` (status 'not_linear').
+    that ``model_store.latest_models`` and the forecast job read; forests and networks are
+    kept as arrays in ``forest`` and ``network`` (status 'not_linear').
     """
     spark = bundles.sparkSession
     stamped = bundles.withColumn("run_id", F.lit(run_id).cast("long")) \
@@ -148,7 +149,7 @@ def store_bundles(bundles: DataFrame, table: str, run_id: int) -> DataFrame:
     merged = fresh
     if previous is not None:
         stored = spark.read.parquet(snapshots.version_path(table, previous))
-        merged = stored.join(fresh.select(*PAIR), PAIR, "left_anti").unionByName(fresh)
+        merged = stored.join(fresh.select(*PAIR), PAIR, "left_anti").unionByName(fresh, allowMissingColumns=True)
     snapshots.write_version(merged, table, version)
     return spark.read.parquet(snapshots.version_path(table, version))
 
@@ -212,26 +213,20 @@ def forecast_trained(spark: SparkSession, base_dir: str) -> DataFrame:
     Statuses and labels follow the forecast job."""
     from bloomcast.functions import alerts
     from bloomcast.plans.inputs import curated
-    from bloomcast.plans.model_fits import SCORE_SCHEMA, score_trained_rows
-    from bloomcast.runtime import ship_package
 
     table = model_table_path(spark, base_dir)
     if snapshots.latest(spark, table) is None:
         train_all(spark, base_dir)
     bundles = spark.read.parquet(snapshots.version_path(table, snapshots.latest(spark, table)))
-    feats = feature_table(spark, base_dir)
     cur = curated(spark, base_dir)
+    feats = FE.build_features(cur)
     expected = cur.select("network_id").distinct() \
         .withColumn("site", F.explode(F.array(*[F.lit(s) for s in C.MODELLED_SITES]))) \
         .withColumn("target", F.explode(F.array(*[F.lit(t) for t in C.TARGETS])))
     latest = FE.latest_rows(feats).select("network_id", "site", "record_id", "forecast_date")
-    x = F.array(*[F.col(c) for c in FE.FEATURE_COLUMNS]).alias("x")
-    to_score = latest.join(bundles.select(*PAIR, "bundle_id", "classes", "features", "center", "scale",
-                                          "model_blob"), ["network_id", "site"]) \
-        .join(feats.select("record_id", x), "record_id")
-    ship_package(spark)
-    scored = to_score.select(*PAIR, "x", "features", "center", "scale", "classes", "model_blob") \
-        .mapInPandas(score_trained_rows(FE.FEATURE_COLUMNS), SCORE_SCHEMA)
+    to_score = latest.join(bundles.select(*PAIR, "classes", "features", "center", "scale", "coef", "intercept", "forest", "network"),
+                           ["network_id", "site"]).join(feats.select("record_id", *FE.FEATURE_COLUMNS), "record_id")
+    scored = score_models(to_score, FE.FEATURE_COLUMNS).select(*PAIR, "alert_class")
     rows = expected.join(latest, ["network_id", "site"], "left") \
         .join(bundles.select(*PAIR, "bundle_id", "family"), PAIR, "left").join(scored, PAIR, "left")
     has_rows, has_model = F.col("record_id").isNotNull(), F.col("bundle_id").isNotNull()

@@ -154,11 +154,11 @@ def test_store_bundles_keeps_pairs_not_retrained(spark):
     from bloomcast.plans.training_jobs import store_bundles
     schema = ("network_id long, site string, target string, family string, params string, classes array<int>, "
               "features array<string>, center array<double>, scale array<double>, coef array<double>, "
-              "intercept array<double>, model_blob binary")
+              "intercept array<double>")
     # Made-up bundles: two pairs in the first run, one of them again in the second.
     first = spark.createDataFrame([
-        (1, "C1", "Clorofila", "logistic", '{"C": 1.0}', [0, 1], ["month"], [6.0], [3.0], [0.5, -0.5], [0.0, 0.0], b""),
-        (1, "TAC1", "Clorofila", "forest", "{}", [0, 1], ["month"], [6.0], [3.0], None, None, b"")], schema)
+        (1, "C1", "Clorofila", "logistic", '{"C": 1.0}', [0, 1], ["month"], [6.0], [3.0], [0.5, -0.5], [0.0, 0.0]),
+        (1, "TAC1", "Clorofila", "forest", "{}", [0, 1], ["month"], [6.0], [3.0], None, None)], schema)
     table = tempfile.mkdtemp(prefix="bundles-")
     store_bundles(first, table, 1)
     second = store_bundles(first.where("site = 'C1'"), table, 2).toPandas()

@@ -74,7 +74,10 @@ def start_debounced(spark: SparkSession, landing_dir: str, table: str, checkpoin
         if on_burst is not None and not fired.isEmpty():
             on_burst(fired)
 
-    stream = spark.readStream.schema(SOURCE_CHANGES).parquet(landing_dir)
+    # Timers run out in micro-batches, and after a restart Spark plans one only for new data: a clock provides it.
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load().where("value < 0")
+    stream = spark.readStream.schema(SOURCE_CHANGES).parquet(landing_dir).unionByName(
+        clock.select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in SOURCE_CHANGES]))
     return fired_bursts(stream, gap_seconds).writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
         .trigger(processingTime="1 second").foreachBatch(fire).start()
 

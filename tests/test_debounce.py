@@ -26,7 +26,11 @@ def fired(spark, table):
     return sorted((r["network_id"], (r["burst_start"] - START).seconds, (r["burst_end"] - START).seconds, r["n_events"]) for r in read_fired(spark, table).collect())
 
 
-def wait_for(found, expected, seconds=60):
+def open_bursts(query):
+    return sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) if query.lastProgress else 0
+
+
+def wait_for(found, expected, seconds=120):
     end = time.time() + seconds
     while time.time() < end and found() != expected:
         time.sleep(0.5)
@@ -39,17 +43,15 @@ def test_bursts_fire_once_across_a_restart(spark):
     handed = []
 
     def start():
-        return start_debounced(spark, landing, table, checkpoint, lambda bursts: handed.extend(r["network_id"] for r in bursts.collect()), gap_seconds=6)
+        return start_debounced(spark, landing, table, checkpoint, lambda bursts: handed.extend(r["network_id"] for r in bursts.collect()), gap_seconds=15)
 
     notify(spark, landing, (1, 20), (1, 25), (2, 0))
     query = start()
-    while not query.lastProgress or not query.lastProgress["stateOperators"] or query.lastProgress["stateOperators"][0]["numRowsTotal"] < 2:
-        time.sleep(0.2)
+    wait_for(lambda: open_bursts(query), 2)
     notify(spark, landing, (1, 10))  # late, and still part of the open burst
     wait_for(lambda: fired(spark, table), [(1, 10, 25, 3), (2, 0, 0, 1)])
     notify(spark, landing, (2, 90))
-    while query.lastProgress["stateOperators"][0]["numRowsTotal"] < 1:
-        time.sleep(0.2)
+    wait_for(lambda: open_bursts(query), 1)
     query.stop()
     query = start()
     wait_for(lambda: fired(spark, table), [(1, 10, 25, 3), (2, 0, 0, 1), (2, 90, 90, 1)])

@@ -7,7 +7,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from bloomcast.llm.words import chunks, mix
 from bloomcast.runtime import cut_lineage, ship_package
 
 #: Text that is counted in one go; its pairs leave the task as one set of runs.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Text whose pairs one merge task counts.
 RADIX_BYTES = 256 << 20
 #: Records that the merge reads from a run at a time.
@@ -45,11 +45,13 @@ class TokenAligner:
     SPACE = "▁"
     STRETCH = re.compile(r"(?<=\S)(?= )")
     SPACED = re.compile(r"\s ")
+    BATCH = 20_000
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every task has a core of its own
         self.a, self.b = Tokenizer.from_str(tokenizer_json), SentencePieceProcessor(model_proto=piece_model)
         self.a.encode_special_tokens = True  # their strings in a text are plain text
         vocabulary = self.a.get_vocab()
@@ -59,6 +61,7 @@ class TokenAligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_tokens = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(self.SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.b_bytes = np.array([len(t) for t in self.b_tokens], dtype=np.int64)
+        self.written = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(pieces))) for sign in ",|;"]
         self.by_stretch = not any(re.search(f"[^{self.SPACE}]{self.SPACE}", p) for p in pieces)
 
     def cut(self, text: str | None) -> list[str]:
@@ -76,13 +79,15 @@ class TokenAligner:
 
         A link is kept as B id << 32 | A id. A stretch that B does not give back byte for byte has the counts -1.
         """
-        a_ids = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
+        a_ids = [e.ids for i in range(0, len(stretches), self.BATCH) for e in self.a.encode_batch_fast(stretches[i:i + self.BATCH], add_special_tokens=False)]
         b_ids = self.b.encode([s[1:] for s in stretches], num_threads=1)  # puts the first space back, unless nothing follows it
         b_ids = [ids or [self.b.piece_to_id(self.SPACE)] for ids in b_ids]
-        same = [b"".join(map(self.b_tokens.__getitem__, ids)) == s.encode() for ids, s in zip(b_ids, stretches)]
-        kept_a, kept_b = [x if ok else [] for x, ok in zip(a_ids, same)], [x if ok else [] for x, ok in zip(b_ids, same)]
-        n_a, n_b = (np.array([len(x) for x in ids], dtype=np.int64) for ids in (kept_a, kept_b))
-        a, b = (np.fromiter((i for x in ids for i in x), dtype=np.int64) for ids in (kept_a, kept_b))
+        same = np.ones(len(stretches), dtype=bool)
+        if b"".join(map(self.b_tokens.__getitem__, chain.from_iterable(b_ids))) != "".join(stretches).encode():
+            same[:] = [b"".join(map(self.b_tokens.__getitem__, ids)) == s.encode() for ids, s in zip(b_ids, stretches)]
+            a_ids, b_ids = ([x if ok else [] for x, ok in zip(ids, same)] for ids in (a_ids, b_ids))
+        n_a, n_b = (np.array(list(map(len, ids)), dtype=np.int64) for ids in (a_ids, b_ids))
+        a, b = (np.array(list(chain.from_iterable(ids)), dtype=np.int64) for ids in (a_ids, b_ids))
         # Every stretch has as many bytes in A as in B, so one axis holds them all. Between two
         # neighbouring token ends lies exactly one pair of overlapping tokens.
         a_ends, b_ends = np.cumsum(self.a_bytes[a]), np.cumsum(self.b_bytes[b])
@@ -94,24 +99,19 @@ class TokenAligner:
         last_link = np.searchsorted(in_a, last_token)
         last_group = np.searchsorted(both, last_link)
         counts = np.stack([n_a, n_b, np.diff(last_group, prepend=0), np.diff(last_link, prepend=0)])
-        counts[:, ~np.array(same, dtype=bool)] = -1
-        a_text, b_text, groups, at_a, at_b = list(map(str, a.tolist())), list(map(str, b.tolist())), [], 0, 0
-        for end_a, end_b in zip((in_a[both] + 1).tolist(), (in_b[both] + 1).tolist()):
-            groups.append(f"{','.join(a_text[at_a:end_a])}|{','.join(b_text[at_b:end_b])}")
-            at_a, at_b = end_a, end_b
-        texts, begin = [], 0
-        for end in last_group.tolist():
-            texts.append(";".join(groups[begin:end]))
-            begin = end
+        counts[:, ~same] = -1
+
+        # A group is written as its A ids, then its B ids; each id comes with the sign that follows it.
+        group_a, group_b = np.searchsorted(ends[both], a_ends), np.searchsorted(ends[both], b_ends)
+        part = np.concatenate([2 * group_a, 2 * group_b + 1])
+        order = np.argsort(part, kind="stable")
+        last = np.diff(part[order], append=-1) != 0
+        written = list(map(self.written.__getitem__, (3 * np.concatenate([a, b])[order] + np.where(last, 1 + part[order] % 2, 0)).tolist()))
+        stops = (last_token + np.cumsum(n_b)).tolist()
+        texts = ["".join(written[begin:end])[:-1] for begin, end in zip([0, *stops], stops)]
         return counts, links, last_link, texts
 
 
-@lru_cache(maxsize=1)
-def _aligner(tokenizer_json: str, piece_model: bytes) -> TokenAligner:
-    """The aligner of this Python worker, kept from one task to the next."""
-    return TokenAligner(tokenizer_json, piece_model)
-
-
 def _align_chunk(aligner: TokenAligner, texts: list[str | None], radixes: int) -> tuple[np.ndarray, list[str], bytes, list[bytes | None]]:
     """Counts and group digest of each text, and the chunk's records of (pair, document, links) with one run of pair counts per radix."""
     numbers: dict[str, int] = {}
@@ -152,7 +152,7 @@ def _align_chunk(aligner: TokenAligner, texts: list[str | None], radixes: int) -
 
 def _write_runs(tokenizer_json: str, piece_model: bytes, radixes: int, chunk_bytes: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, chunk = _aligner(tokenizer_json, piece_model), TaskContext.get().partitionId() << 32
+        aligner, chunk = TokenAligner(tokenizer_json, piece_model), TaskContext.get().partitionId() << 32
         kinds = pa.schema([("chunk", pa.int64()), ("documents", pa.list_(pa.struct(
             [("doc_id", pa.int64()), *[(name, pa.int64()) for name in _COUNTS], ("groups_sha256", pa.string())]))),
             ("records", pa.binary()), ("runs", pa.list_(pa.binary()))])

@@ -69,23 +69,31 @@ def rolling_stats(curated: DataFrame) -> DataFrame:
     return series_rows(curated).select("record_id", *rolling_columns())
 
 
+def unusable(c: Column) -> Column:
+    """True for NULL, NaN and infinities."""
+    return c.isNull() | F.isnan(c) | (c == float("inf")) | (c == float("-inf"))
+
+
 def zero_filled(c: Column) -> Column:
     """NULL, NaN and infinities become 0."""
-    bad = c.isNull() | F.isnan(c) | (c == float("inf")) | (c == float("-inf"))
-    return F.when(bad, F.lit(0.0)).otherwise(c.cast("double"))
+    return F.when(unusable(c), F.lit(0.0)).otherwise(c.cast("double"))
 
 
-def build_features(curated: DataFrame) -> DataFrame:
-    """The feature table: keys plus every numeric feature, zero filled."""
+def raw_features(curated: DataFrame) -> DataFrame:
+    """Keys plus every numeric feature as measured, gaps included."""
     rows = series_rows(curated)
     state = F.coalesce(F.col("thermal_state"), F.lit(C.THERMAL_UNKNOWN))
     thermal = [(state == F.lit(s)).cast("double").alias(f"thermal_{s}")
                for s in C.THERMAL_STATES + [C.THERMAL_UNKNOWN]]
     month = F.col("month").cast("double")
-    raw = rows.select(*KEY_COLUMNS, month.alias("month"), month_sin(month).alias("month_sin"),
-                      month_cos(month).alias("month_cos"), *thermal, *CURRENT_COLUMNS,
-                      *lag_columns(), *rolling_columns())
-    return raw.select(*KEY_COLUMNS, *[zero_filled(F.col(c)).alias(c) for c in FEATURE_COLUMNS])
+    return rows.select(*KEY_COLUMNS, month.alias("month"), month_sin(month).alias("month_sin"),
+                       month_cos(month).alias("month_cos"), *thermal, *CURRENT_COLUMNS,
+                       *lag_columns(), *rolling_columns())
+
+
+def build_features(curated: DataFrame) -> DataFrame:
+    """The feature table: keys plus every numeric feature, zero filled."""
+    return raw_features(curated).select(*KEY_COLUMNS, *[zero_filled(F.col(c)).alias(c) for c in FEATURE_COLUMNS])
 
 
 def labelled_rows(features: DataFrame) -> DataFrame:

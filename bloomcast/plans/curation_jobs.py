@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomcast import config as C
-from bloomcast.functions import alerts
-from bloomcast.operators import changes, episodes, fills, imputation, monthly, records, thermal, weather
+from bloomcast.operators import changes, episodes, fills, imputation, levels, monthly, records, thermal, weather
 from bloomcast.plans import curation
 from bloomcast.plans.inputs import clean_lab, curated, dated_table, sources
 from bloomcast.runtime import cut_lineage, lasting_table_path, scratch_path
@@ -150,21 +149,12 @@ def export_curated_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_levels_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed alert class and label per monthly record and target; nothing imputed."""
-    monthly_rows = curation.monthly_from_dated(dated_table(spark, base_dir))
-    rows = monthly_rows.select("network_id", "site", F.trunc("sample_date", "month").alias("month_start"),
-                               "record_id", "chlorophyll", "cyano_total", "algae_total")
-    dominance = fills.dominance_pct(F.col("cyano_total"), F.col("algae_total"))
-    per_target = F.array(
-        F.struct(F.lit("Clorofila").alias("target"), F.col("chlorophyll").alias("value")),
-        F.struct(F.lit("Cianobacterias").alias("target"), (F.col("cyano_total") / F.lit(1000.0)).alias("value")),
-        F.struct(F.lit("Dominancia").alias("target"), dominance.alias("value")))
-    long = rows.select("network_id", "site", "month_start", "record_id", F.explode(per_target).alias("t")) \
-        .select("network_id", "site", "month_start", "record_id", "t.target", "t.value")
-    cls = (F.when(F.col("target") == "Clorofila", alerts.chlorophyll_class(F.col("value")))
-           .when(F.col("target") == "Cianobacterias", alerts.cyano_class(F.col("value")))
-           .otherwise(alerts.dominance_class(F.col("value"))))
-    return long.withColumn("alert_class", cls.cast("int")) \
-        .withColumn("label", alerts.alert_label(F.col("target"), F.col("alert_class")))
+    return levels.observed_levels(curation.monthly_from_dated(dated_table(spark, base_dir)))
+
+
+def corrected_alert_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly alert levels that rest on a lab value corrected later, and the level the correction gives."""
+    return levels.corrected_levels(curation.monthly_from_dated(dated_table(spark, base_dir)), clean_lab(spark, base_dir))
 
 
 def site_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -241,6 +241,15 @@ FROM (
 )"""
 ALERT_LEVELS_MONTHLY_SQL = with_curated(ALERT_LEVELS_SELECT)
 
+# The same statement over the last value of each parameter in place of the first.
+_LAST_LEVELS = "WITH" + CLEAN_LAB_CTE + CURATED_CTE.replace("arg_min(value, reading_id)", "arg_max(value, (loaded_at, reading_id))") \
+    + ALERT_LEVELS_SELECT
+CORRECTED_ALERT_LEVELS_SQL = f"""
+SELECT record_id, target, f.network_id, f.site, f.month_start, f.value AS value_first, f.alert_class AS class_first,
+       l.value AS value_last, l.alert_class AS class_last
+FROM ({ALERT_LEVELS_MONTHLY_SQL}) f JOIN ({_LAST_LEVELS}) l USING (record_id, target)
+WHERE f.alert_class IS DISTINCT FROM l.alert_class"""
+
 
 FORECAST_HIT_RATE_SQL = with_curated(", levels AS (" + ALERT_LEVELS_SELECT + """)
 SELECT h.network_id, h.site, h.target, count(*) AS n_matched,

@@ -4,6 +4,7 @@ the curated CTE chain, for comparing results in tests."""
 from bloomcast import config as C
 from bloomcast.operators.features import CURRENT_COLUMNS, FEATURE_COLUMNS, LAG_COLUMNS, ROLLING_COLUMNS
 from bloomcast.plans.curation_sql import with_curated
+from bloomcast.plans.model_sql import LATEST_MODELS_SQL
 
 _W = "PARTITION BY network_id, site ORDER BY sample_date, record_id"
 _LAGS = ",\n  ".join(f"lag({c}, {k}) OVER ({_W}) AS {c}_lag{k}" for c in C.TREND_COLUMNS for k in C.LAGS)
@@ -144,3 +145,30 @@ wins AS (
 SELECT c.network_id, c.site, c.n_pos, c.n_neg,
        CASE WHEN c.n_pos > 0 AND c.n_neg > 0 THEN w.w / (c.n_pos * c.n_neg) END AS auc
 FROM counts c LEFT JOIN wins w USING (network_id, site)""")
+
+_UNPIVOTED = "\n  UNION ALL ".join(f"SELECT network_id, site, '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM recent" for c in FEATURE_COLUMNS)
+CHECK_MODEL_INPUTS_SQL = with_features(f"""
+, models AS ({LATEST_MODELS_SQL}),
+entries AS (
+  SELECT m.network_id, m.site, m.target, m.bundle_id, CAST(p.i AS INTEGER) AS position, s.features[p.i] AS feature,
+         s.center[p.i] AS center, s.scale[p.i] AS scale
+  FROM models m JOIN model_store s USING (bundle_id), LATERAL (SELECT unnest(range(1, len(s.features) + 1)) AS i) p
+),
+recent AS (
+  SELECT * FROM raw_features
+  QUALIFY row_number() OVER (PARTITION BY network_id, site ORDER BY sample_date DESC, record_id DESC) <= 12
+),
+sizes AS (SELECT network_id, site, count(*) AS n_rows FROM recent GROUP BY ALL),
+long AS (
+  {_UNPIVOTED}
+),
+stats AS (
+  SELECT network_id, site, feature, count(*) FILTER (WHERE x IS NULL OR NOT isfinite(x)) AS n_missing,
+         avg(CASE WHEN isfinite(x) THEN x ELSE 0.0 END) AS mean
+  FROM long GROUP BY ALL
+)
+SELECT e.network_id, e.site, e.target, e.bundle_id, e.position, e.feature,
+       coalesce(e.feature IN ({", ".join(f"'{c}'" for c in FEATURE_COLUMNS)}), false) AS is_known,
+       coalesce(n.n_rows, 0) AS n_rows, coalesce(t.n_missing, n.n_rows, 0) AS n_missing,
+       CASE WHEN n.n_rows > 0 AND e.scale <> 0 THEN (coalesce(t.mean, 0.0) - e.center) / e.scale END AS mean_z
+FROM entries e LEFT JOIN sizes n USING (network_id, site) LEFT JOIN stats t USING (network_id, site, feature)""")

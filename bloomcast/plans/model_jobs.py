@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from bloomcast import config as C
 from bloomcast.functions import alerts
-from bloomcast.operators import alert_history, model_store, selection
+from bloomcast.operators import alert_history, model_inputs, model_store, selection
 from bloomcast.operators import features as FE
-from bloomcast.plans import curation_jobs
+from bloomcast.plans import curation_jobs, shared_model
 from bloomcast.plans.feature_jobs import feature_table
 from bloomcast.plans.inputs import curated
 from bloomcast.runtime import cut_lineage, lasting_table_path, scratch_path
@@ -128,6 +128,16 @@ def replay_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay(feature_table(spark, base_dir), read_table(spark, base_dir, "model_store"))
 
 
+def check_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inputs of the current models that no longer arrive or have drifted since training."""
+    return model_inputs.check_model_inputs(FE.raw_features(curated(spark, base_dir)), read_table(spark, base_dir, "model_store"))
+
+
+def forecast_all_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's alert class at every site, also those too short for a model of their own."""
+    return shared_model.forecast_all_sites(feature_table(spark, base_dir))
+
+
 ALL_SITES, NO_SITE = "Todos", "No se especificó un sitio."
 
 

@@ -56,6 +56,15 @@ class KeyedTable:
         """All rows of the newest version; none before the first merge."""
         return self._read(list(self.folders().values()))
 
+    def read_rows(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose keys are in ``wanted``; reads only the buckets that can hold them."""
+        wanted = wanted.select(*self.keys).distinct()
+        touched = self._buckets_of(wanted)
+        return self._read([folder for bucket, folder in self.folders().items() if bucket in touched]).join(wanted, self.keys, "left_semi")
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}
+
     def merge(self, changes: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None,
               start: DataFrame | None = None) -> int:
         """Write a new version in which ``fold(stored rows, changes)`` replaces the buckets that hold keys of ``changes``.
@@ -68,7 +77,7 @@ class KeyedTable:
         if first and start is not None:
             stored = start
         else:
-            touched = {r[0] for r in changes.select(self._bucket()).distinct().collect()}
+            touched = self._buckets_of(changes)
             stored = self._read([folder for bucket, folder in kept.items() if bucket in touched])
             kept = {bucket: folder for bucket, folder in kept.items() if bucket not in touched}
         target = os.path.join(self.path, "data", uuid.uuid4().hex)

@@ -36,6 +36,7 @@ CASES = [
     (cj.median_baseline, curation_sql.MEDIAN_BASELINE_SQL),
     (cj.imputation_audit, curation_sql.IMPUTATION_AUDIT_SQL),
     (cj.alert_levels_monthly, curation_sql.ALERT_LEVELS_MONTHLY_SQL),
+    (cj.corrected_alert_levels, curation_sql.CORRECTED_ALERT_LEVELS_SQL),
     (cj.site_history, curation_sql.SITE_HISTORY_SQL),
     (cj.default_thermal_state, curation_sql.DEFAULT_THERMAL_STATE_SQL),
     (model_jobs.select_champion, model_sql.SELECT_CHAMPION_SQL),
@@ -44,6 +45,7 @@ CASES = [
     (model_jobs.metric_history, model_sql.METRIC_HISTORY_SQL),
     (model_jobs.latest_models, model_sql.LATEST_MODELS_SQL),
     (model_jobs.missing_models, model_sql.MISSING_MODELS_SQL),
+    (model_jobs.check_model_inputs, feature_sql.CHECK_MODEL_INPUTS_SQL),
     (model_jobs.upsert_alert_history, model_sql.UPSERT_ALERT_HISTORY_SQL),
     (model_jobs.forecast_hit_rate, curation_sql.FORECAST_HIT_RATE_SQL),
     (feature_jobs.build_features, feature_sql.BUILD_FEATURES_SQL),

@@ -36,12 +36,14 @@ def with_candidates(df: DataFrame, family_params: list[tuple[str, dict]]) -> Dat
 
 
 class TrainingData:
-    """Labelled rows of eligible pairs with their feature arrays, and the eligibility."""
+    """Labelled rows of eligible pairs with their feature arrays, and the eligibility.
 
-    def __init__(self, features: DataFrame):
+    ``labels`` replaces the labels that follow from ``features``, for example by those known at some date."""
+
+    def __init__(self, features: DataFrame, labels: DataFrame | None = None):
         ship_package(features.sparkSession)
         self.features = features
-        self.labels = FE.labelled_rows(features)
+        self.labels = FE.labelled_rows(features) if labels is None else labels
         self.eligibility = cut_lineage(validation.training_eligibility(self.labels))
         x = F.array(*[F.col(c) for c in FE.FEATURE_COLUMNS])
         feats = features.select("record_id", x.alias("x"))
@@ -204,9 +206,9 @@ def refit(data: TrainingData, selected: DataFrame, champions: DataFrame) -> Data
 class TrainingRun:
     """All stages of one training run, computed once and shared."""
 
-    def __init__(self, features: DataFrame, run_id: int = 0):
+    def __init__(self, features: DataFrame, run_id: int = 0, labels: DataFrame | None = None):
         self.run_id = run_id
-        self.data = TrainingData(features)
+        self.data = TrainingData(features, labels)
         self.selection = cut_lineage(select_features(self.data))
         self.selected = cut_lineage(selected_lists(self.selection))
 

@@ -12,7 +12,7 @@ from bloomcast import config as C
 from bloomcast.operators import imputation, selection
 from bloomcast.operators import features as FE
 from bloomcast.operators.model_scoring import score_models
-from bloomcast.plans import imputation_models, training
+from bloomcast.plans import backtest, imputation_models, training
 from bloomcast.plans.feature_jobs import feature_table
 from bloomcast.plans.curation import finish, median_chain
 from bloomcast.plans.inputs import sources
@@ -181,6 +181,12 @@ def train_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return train(spark, base_dir, feature_table(spark, base_dir))
 
 
+def backtest_training(spark: SparkSession, base_dir: str,
+                      cutoffs: tuple[str, ...] = ("2014-01-01", "2018-01-01", "2022-01-01")) -> DataFrame:
+    """How the champions that training would have chosen at past dates did in the months that followed."""
+    return backtest.backtest_training(feature_table(spark, base_dir), cutoffs)
+
+
 def refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the curated table from its sources, retrain every model and make both current.
 

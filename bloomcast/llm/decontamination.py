@@ -16,7 +16,7 @@ from bloomcast.runtime import cut_lineage, ship_package
 #: Benchmark text sent to the tasks at once; a larger benchmark is searched block by block.
 BENCHMARK_BYTES = 32 << 20
 #: Training text under one suffix array.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 _FOUND = ("struct<n_words: bigint, hit_words: array<int>, "
           "matches: array<struct<item_id: bigint, item_word: int, document_word: int, words: int>>>")

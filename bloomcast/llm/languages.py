@@ -19,7 +19,7 @@ CELLS = 1 << 13
 #: Predictions below this score are flagged as ambiguous.
 AMBIGUOUS_BELOW = 0.6
 UNKNOWN = "und"
-#: A very long text is counted in pieces of this many bytes.
+#: Texts are counted in runs of this many bytes, a longer one in pieces.
 PIECE_BYTES = 1 << 20
 
 _PREDICTION = "struct<language: string, score: double>"
@@ -38,6 +38,16 @@ def gram_cells(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return cells[inside], np.concatenate([[0], np.cumsum(lengths)])
 
 
+def in_pieces(texts: Texts) -> Iterator[Texts]:
+    """``texts`` as they are, or a single very long text in pieces that share no three bytes and miss none."""
+    if len(texts) > 1 or len(texts.data) <= PIECE_BYTES:
+        yield texts
+        return
+    for begin in range(0, len(texts.data), PIECE_BYTES):
+        piece = texts.data[begin:begin + PIECE_BYTES + 2]
+        yield Texts(texts.first, piece, np.array([0, len(piece)]))
+
+
 def codewords(classes: int, bits: int = 31) -> np.ndarray:
     """A row of +1 and -1 per class. Up to six classes use every way to split them in two; more use spread-out random splits."""
     if classes <= 6:
@@ -59,8 +69,7 @@ class LanguageModel:
     def predict(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Language number and score of each document. A single one, which may be very long, is counted piece by piece."""
         if len(texts) == 1:
-            pieces = [texts.data[i:i + PIECE_BYTES + 2] for i in range(0, len(texts.data), PIECE_BYTES)]
-            totals = sum((np.bincount(gram_cells(Texts(0, p, np.array([0, len(p)])))[0], minlength=CELLS) for p in pieces), np.zeros(CELLS, np.int64))
+            totals = sum((np.bincount(gram_cells(piece)[0], minlength=CELLS) for piece in in_pieces(texts)), np.zeros(CELLS, np.int64))
             counts, margins = np.array([totals.sum()]), (totals @ self.weights.astype(np.float64))[None]
         else:
             cells, starts = gram_cells(texts)
@@ -80,7 +89,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         languages = np.array(batch["lang"].to_pylist(), dtype=object)
-        for texts in chunks(batch["text"]):
+        for texts in (piece for run in chunks(batch["text"], chunk_bytes=PIECE_BYTES) for piece in in_pieces(run)):
             cells, starts = gram_cells(texts)
             names, numbers = np.unique(languages[texts.first:texts.first + len(texts)].astype(str), return_inverse=True)
             counted = np.bincount(np.repeat(numbers, np.diff(starts)) * CELLS + cells, minlength=len(names) * CELLS)
@@ -115,7 +124,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     """Predicted ``language`` and ``score`` (0 to 1) of a text; ``und`` with score 0 where it is null, has no letter or nothing was learned."""
     @F.arrow_udf(_PREDICTION)
     def predict(column: pa.Array) -> pa.Array:
-        parts = [model.predict(texts) for texts in chunks(column, chunk_bytes=1 << 20)]
+        parts = [model.predict(texts) for texts in chunks(column, chunk_bytes=PIECE_BYTES)]
         best = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, dtype=np.int64)
         scores = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0)
         return pa.StructArray.from_arrays([pa.array(model.languages, pa.string()).take(pa.array(best)), pa.array(scores)], names=["language", "score"])

@@ -18,6 +18,8 @@ from bloomcast.runtime import cut_lineage, ship_package
 PERMUTATIONS = 80
 #: Signature values in a band. With 32 bands of five, a pair of similarity 0.8 is missed with probability 3e-6.
 BAND_ROWS = 5
+#: Texts are hashed in runs of about so many bytes.
+SKETCH_BYTES = 1 << 20
 #: Largest block of a candidate group that one task holds: bytes of text, and documents.
 BLOCK_BYTES, BLOCK_DOCS = 4 << 20, 4096
 
@@ -68,7 +70,7 @@ def _sketcher(shingle_words: int, permutations: int, band_rows: int):
     def sketch(text: pa.Array) -> pa.Array:
         factors = _permutations(permutations)
         sizes, digests, bands = [], [], []
-        for part in chunks(text):
+        for part in chunks(text, chunk_bytes=SKETCH_BYTES):
             for shingles in shingle_sets(part, shingle_words):
                 some = len(shingles) > 0
                 sizes.append(len(shingles))

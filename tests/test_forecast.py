@@ -57,6 +57,16 @@ def test_replayed_models_match_direct_scoring_of_every_labelled_row(spark, mediu
         assert r.n_forecasts == r.n_hits + r.n_missed + r.n_false and r.hit_rate == r.n_hits / r.n_forecasts
 
 
+def test_features_are_standardised_once_per_scored_row(spark):
+    row = (["a", "b"], [0, 1], [1.0, 1.0], [2.0, 2.0], [0.0, 0.0, 1.0, 1.0], [0.5, 0.0], 3.0, 5.0)
+    rows = spark.createDataFrame([row], "features array<string>, classes array<int>, center array<double>, scale array<double>, "
+                                        "coef array<double>, intercept array<double>, a double, b double")
+    scored = model_store.score_bundles(rows, ["a", "b"])
+    assert scored.first().alert_class == 1
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("map_from_arrays") < plan.index("aggregate(")  # not inside the sum over features
+
+
 def test_every_expected_pair_has_a_status(spark, medium_dir):
     got = model_jobs.forecasts(feature_table(spark, medium_dir), curated(spark, medium_dir),
                                read_table(spark, medium_dir, "model_store")).toPandas()

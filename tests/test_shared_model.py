@@ -44,3 +44,21 @@ def test_one_class_is_certain_and_no_labels_give_no_rows(spark, features):
     assert rows and all(r["probabilities"] == [1.0] and r["alert_class"] == 0 for r in rows)
     single = features.join(FE.latest_rows(features).select("record_id"), "record_id", "left_semi")
     assert shared_model.forecast_all_sites(single).count() == 0
+
+
+def test_features_that_say_nearly_the_same_need_few_passes(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(300, 4))
+    x = np.hstack([base, base + 0.01 * rng.normal(size=(300, 4)), np.zeros((300, 1))])
+    y = (x[:, 0] + rng.normal(size=300) > 0).astype(int) + (x[:, 1] > 1)  # made-up classes 0 to 2
+    names = [f"f{i}" for i in range(x.shape[1])]
+    rows = spark.createDataFrame([(int(label), *map(float, row)) for label, row in zip(y, x)], "label int, " + ", ".join(f"{n} double" for n in names))
+    scaling = spark.createDataFrame([(n, 0.0, 1.0) for n in names], "feature string, center double, scale double")
+    train = shared_model.standardised_rows(rows.withColumn("no", F.monotonically_increasing_id()), scaling, names)
+    spark.sparkContext.setJobGroup("few-passes", "fit")
+    found = shared_model.class_probabilities(train, train).orderBy("no").collect()
+    spark.sparkContext.setJobGroup("other", "other")
+    classes, counts = np.unique(y, return_counts=True)
+    exact = fit_logistic(x, y, classes, (len(y) / (len(classes) * counts))[y], C=1.0)
+    assert np.abs(np.array([r["probabilities"] for r in found]) - exact.predict_proba(x)).max() < 1e-4
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-passes")) < 30

@@ -3,8 +3,6 @@ its result as a DataFrame."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,6 +169,9 @@ def bloom_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def curated_changes(spark: SparkSession, base_dir: str, since: str = "2025-07-01T00:00:00Z") -> DataFrame:
     """Months of the curated table that lab results loaded from ``since`` on have added, removed or revised."""
-    after = sources(spark, base_dir)
-    before = replace(after, lab=after.lab.where(F.col("loaded_at") < F.lit(since).cast("timestamp")))
-    return changes.curated_changes(*[cut_lineage(curation.curate_monthly_median(src)) for src in (before, after)])
+    src = sources(spark, base_dir)
+    early = ingest.valid_lab_rows(src.lab).withColumn("early", F.col("loaded_at") < F.lit(since).cast("timestamp"))
+    # The long lab rows are read and aggregated once for both versions.
+    variants = cut_lineage(records.record_variants(early, "early"))
+    dated = [cut_lineage(curation.dated_records(records.rows_of_variants(part))) for part in (variants.where("early"), variants)]
+    return changes.curated_changes(*[cut_lineage(curation.curate_monthly_median(src, rows)) for rows in dated])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bloomcast.functions import alerts, calendar, text
 from bloomcast.operators import alert_history, fills, imputation, metrics, monthly, selection, thermal, validation, weather
-from bloomcast.operators import changes, episodes
+from bloomcast.operators import changes, episodes, records
 from bloomcast.operators import features as FE
 from bloomcast.runtime import join_spread
 from bloomcast.sources.schemas import CURATED
@@ -50,6 +50,13 @@ def test_strict_dates(spark):
     assert got == [None, None, None, D(2021, 2, 28), None]
 
 
+def test_dates_are_cast_instead_of_parsed_by_a_pattern(spark):
+    df = spark.createDataFrame([("2021-02-28",), ("2021-02-28\n",), ("2021-02-8 ",), ("2021-02-8T",)], "s string")
+    dates = df.select(calendar.strict_iso_date(F.col("s")).alias("d"))
+    assert [r.d for r in dates.collect()] == [D(2021, 2, 28), None, None, None]
+    assert "gettimestamp" not in dates._jdf.queryExecution().toString()
+
+
 def test_level_fill_takes_the_nearest_record_of_the_day(spark):
     # Network 7: one day with gaps on both sides of its readings, and a day without any.
     levels = {11: None, 12: 41.5, 13: None, 14: 38.0, 15: None}
@@ -308,3 +315,18 @@ def test_curated_changes_name_the_columns(spark):
     got = {r.month_start.month: (r.change, r.record_before, r.record_after, r.changed_columns) for r in changes.curated_changes(before, after).collect()}
     assert got == {2: ("changed", 11, 20, ["ph", "record_id"]), 3: ("removed", 12, None, []), 4: ("changed", 13, 13, ["season"]),
                    5: ("added", None, 14, [])}
+
+
+def test_shared_variants_give_the_records_of_a_part_of_the_readings(spark):
+    day, other = D(2020, 5, 4), D(2020, 5, 5)
+    # Two records; the second has only late readings, and the first gets a late header and a late correction.
+    rows = [(1, 10, 1, "K", day, None, None, "pH", None, True), (2, 10, 1, "K", day, "M", None, "pH", 7.5, True),
+            (3, 10, 1, "L", other, "E", "x", "pH", 8.0, False), (4, 10, 1, "L", other, "E", "x", "Microcystis", 90.0, False),
+            (5, 11, 1, "K", day, None, None, "pH", 6.0, False)]
+    clean = spark.createDataFrame(rows, "reading_id long, record_id long, network_id long, site string, sample_date date, thermal_state string, "
+                                        "stratification_note string, parameter string, value double, early boolean")
+    variants = records.record_variants(clean, "early")
+    for part in ("early", "true"):
+        expected = records.record_rows(clean.where(part)).orderBy("record_id").collect()
+        assert records.rows_of_variants(variants.where(part)).orderBy("record_id").collect() == expected
+        assert len(expected) == (1 if part == "early" else 2)
